@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import deviation_pct
 from pulseboard.functions.time import MINUTE_MICROS, bucket_start
+from pulseboard.operators.buckets import ALERT_SERIES_HISTORY_SQL, ALERT_SERIES_SQL
 from pulseboard.operators.periods import alert_window, tick
 
 DEFAULT_KEYS = ("source", "metric")
@@ -248,3 +249,110 @@ def metric_histogram(
     return counts.select(*keys, F.explode(cells).alias("c")).select(
         *keys, "c.bin", "c.lower", "c.upper", "c.count"
     )
+
+
+# Reference SQL (DuckDB) over a series CTE ``series(source, metric, bucket,
+# value)``. The latest point keeps a NULL value (``arg_max_null``). The
+# backtest is written as a brute-force range join of every 15-minute tick
+# of history with the buckets of its window.
+
+
+def profile_sql(series_sql: str, keys: str = "source, metric") -> str:
+    """Per-series profile at ``{as_of}`` of the given series SQL."""
+    return f"""
+WITH series AS ({series_sql}),
+s AS (
+  SELECT {keys}, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+         max(bucket) AS bucket, arg_max_null(value, bucket) AS value
+  FROM series GROUP BY {keys})
+SELECT {keys}, n, mean, std, bucket, value,
+       round_even((value - mean) / nullif(mean, 0) * 100, 2) AS deviation_pct
+FROM s
+"""
+
+
+def check_sql(series_sql: str, keys: str = "source, metric", k: float = 3.0) -> str:
+    """Three-sigma check at ``{as_of}`` of the given series SQL."""
+    return f"""
+WITH p AS ({profile_sql(series_sql, keys)})
+SELECT {keys}, n, bucket, value, mean, std, deviation_pct,
+       mean - {k} * std AS lower, mean + {k} * std AS upper,
+       coalesce(value > mean + {k} * std OR value < mean - {k} * std, false) AS is_anomaly,
+       bucket < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{{as_of}}') - INTERVAL 15 MINUTE AS is_stale
+FROM p
+"""
+
+
+def histogram_sql(series_sql: str, keys: str = "source, metric") -> str:
+    """Ten equal-width bins per series; each value falls in the one bin whose range holds it."""
+    return f"""
+WITH v AS (SELECT * FROM ({series_sql}) WHERE value IS NOT NULL),
+r AS (
+  SELECT {keys},
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+         CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+  FROM v GROUP BY {keys}),
+bins AS (
+  SELECT r.*, CAST(b AS INTEGER) AS bin,
+         lo + (b - 1) * ((hi - lo) / 10.0) AS lower, lo + b * ((hi - lo) / 10.0) AS upper
+  FROM r, range(1, 11) t(b))
+SELECT {', '.join('bins.' + k.strip() for k in keys.split(','))}, bin, lower, upper,
+       count(v.value) AS count
+FROM bins LEFT JOIN v
+  ON {' AND '.join(f'v.{k.strip()} IS NOT DISTINCT FROM bins.{k.strip()}' for k in keys.split(','))}
+ AND v.value >= bins.lower AND (bins.bin = 10 OR v.value < bins.upper)
+GROUP BY ALL
+"""
+
+
+def backtest_sql(series_sql: str, keys: str = "source, metric", k: float = 3.0) -> str:
+    """The check at every tick whose 24-hour window holds a bucket of the series."""
+    return f"""
+WITH series AS ({series_sql}),
+span AS (SELECT min(bucket) AS lo, max(bucket) AS hi FROM series),
+ticks AS (
+  SELECT unnest(generate_series(lo + INTERVAL 15 MINUTE, hi + INTERVAL 24 HOUR, INTERVAL 15 MINUTE)) AS tick
+  FROM span),
+w AS (
+  SELECT t.tick, s.* FROM ticks t JOIN series s
+    ON s.bucket >= t.tick - INTERVAL 24 HOUR AND s.bucket < t.tick),
+p AS (
+  SELECT tick, {keys}, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+         max(bucket) AS bucket, arg_max_null(value, bucket) AS value
+  FROM w GROUP BY tick, {keys})
+SELECT tick, {keys}, n, bucket, value, mean, std,
+       round_even((value - mean) / nullif(mean, 0) * 100, 2) AS deviation_pct,
+       mean - {k} * std AS lower, mean + {k} * std AS upper,
+       coalesce(value > mean + {k} * std OR value < mean - {k} * std, false) AS is_anomaly,
+       bucket < tick - INTERVAL 15 MINUTE AS is_stale
+FROM p
+"""
+
+
+def k_sweep_sql(series_sql: str, keys: str = "source, metric") -> str:
+    """Fresh alert counts of the backtest for each band width."""
+    return f"""
+WITH b AS ({backtest_sql(series_sql, keys)}),
+ks AS (SELECT unnest([2.0, 2.5, 3.0, 3.5, 4.0]) AS k)
+SELECT ks.k, {keys}, count(*) AS ticks,
+       count(*) FILTER (WHERE NOT is_stale AND coalesce(value > mean + ks.k * std OR value < mean - ks.k * std, false)) AS alerts
+FROM b, ks GROUP BY ks.k, {keys}
+"""
+
+
+def alert_counts_sql(series_sql: str, keys: str = "source, metric") -> str:
+    return f"""
+WITH b AS ({backtest_sql(series_sql, keys)})
+SELECT {keys}, count(*) AS ticks,
+       count(*) FILTER (WHERE is_anomaly AND NOT is_stale) AS alerts,
+       count(*) FILTER (WHERE is_anomaly AND is_stale) AS stale_alerts
+FROM b GROUP BY {keys}
+"""
+
+
+METRIC_PROFILE_SQL = profile_sql(ALERT_SERIES_SQL)
+SIGMA_CHECK_SQL = check_sql(ALERT_SERIES_SQL)
+METRIC_HISTOGRAM_SQL = histogram_sql(ALERT_SERIES_SQL)
+SIGMA_BACKTEST_SQL = backtest_sql(ALERT_SERIES_HISTORY_SQL)
+ALERT_COUNTS_SQL = alert_counts_sql(ALERT_SERIES_HISTORY_SQL)
+SIGMA_K_SWEEP_SQL = k_sweep_sql(ALERT_SERIES_HISTORY_SQL)

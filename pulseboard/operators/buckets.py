@@ -139,3 +139,92 @@ def silent_buckets(events: DataFrame, source: str, bucket_minutes: int = 15) ->
         F.timestamp_micros("next_b").alias("gap_end"),
         ((F.col("next_b") - F.col("b")) / F.lit(width) - 1).cast("long").alias("buckets"),
     )
+
+
+# Reference SQL (DuckDB). Buckets are UTC wall-clock 15-minute starts; the
+# alert window is [T - 24 hours, T) with T the evaluation instant floored.
+
+FEED_BUCKET_HISTORY_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS bucket,
+       count(DISTINCT user_id) AS active_users,
+       count(user_id) FILTER (WHERE action = 'like') AS likes,
+       count(user_id) FILTER (WHERE action = 'view') AS views,
+       round_even(CAST(count(user_id) FILTER (WHERE action = 'like') AS DOUBLE)
+                  / nullif(count(user_id) FILTER (WHERE action = 'view'), 0), 3) AS ctr
+FROM feed_actions
+GROUP BY 1
+"""
+
+MESSENGER_BUCKET_HISTORY_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS bucket,
+       count(DISTINCT user_id) AS active_users,
+       count(user_id) AS messages_sent
+FROM message_actions
+GROUP BY 1
+"""
+
+FEED_BUCKET_METRICS_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS bucket,
+       count(DISTINCT user_id) AS active_users,
+       count(user_id) FILTER (WHERE action = 'like') AS likes,
+       count(user_id) FILTER (WHERE action = 'view') AS views,
+       round_even(CAST(count(user_id) FILTER (WHERE action = 'like') AS DOUBLE)
+                  / nullif(count(user_id) FILTER (WHERE action = 'view'), 0), 3) AS ctr
+FROM feed_actions
+WHERE timezone('UTC', time) >= time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{as_of}') - INTERVAL 24 HOUR
+  AND timezone('UTC', time) < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{as_of}')
+GROUP BY 1
+"""
+
+MESSENGER_BUCKET_METRICS_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS bucket,
+       count(DISTINCT user_id) AS active_users,
+       count(user_id) AS messages_sent
+FROM message_actions
+WHERE timezone('UTC', time) >= time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{as_of}') - INTERVAL 24 HOUR
+  AND timezone('UTC', time) < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{as_of}')
+GROUP BY 1
+"""
+
+FEED_BUCKET_BY_SEGMENT_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS bucket, os,
+       count(DISTINCT user_id) AS active_users,
+       count(user_id) FILTER (WHERE action = 'like') AS likes,
+       count(user_id) FILTER (WHERE action = 'view') AS views,
+       round_even(CAST(count(user_id) FILTER (WHERE action = 'like') AS DOUBLE)
+                  / nullif(count(user_id) FILTER (WHERE action = 'view'), 0), 3) AS ctr
+FROM feed_actions
+WHERE timezone('UTC', time) >= time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{as_of}') - INTERVAL 24 HOUR
+  AND timezone('UTC', time) < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{as_of}')
+GROUP BY 1, 2
+"""
+
+
+def _long_sql(feed_sql: str, messenger_sql: str) -> str:
+    return f"""
+WITH fb AS ({feed_sql}), mb AS ({messenger_sql})
+SELECT 'feed' AS source, 'active_users' AS metric, bucket, CAST(active_users AS DOUBLE) AS value FROM fb
+UNION ALL SELECT 'feed', 'likes', bucket, CAST(likes AS DOUBLE) FROM fb
+UNION ALL SELECT 'feed', 'views', bucket, CAST(views AS DOUBLE) FROM fb
+UNION ALL SELECT 'feed', 'ctr', bucket, ctr FROM fb
+UNION ALL SELECT 'messenger', 'active_users', bucket, CAST(active_users AS DOUBLE) FROM mb
+UNION ALL SELECT 'messenger', 'messages_sent', bucket, CAST(messages_sent AS DOUBLE) FROM mb
+"""
+
+
+ALERT_SERIES_SQL = _long_sql(FEED_BUCKET_METRICS_SQL, MESSENGER_BUCKET_METRICS_SQL)
+ALERT_SERIES_HISTORY_SQL = _long_sql(FEED_BUCKET_HISTORY_SQL, MESSENGER_BUCKET_HISTORY_SQL)
+
+SILENT_BUCKETS_SQL = """
+WITH present AS (
+  SELECT DISTINCT 'feed' AS source, time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS b
+  FROM feed_actions
+  UNION
+  SELECT DISTINCT 'messenger', time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time))
+  FROM message_actions),
+nxt AS (
+  SELECT source, b, lead(b) OVER (PARTITION BY source ORDER BY b) AS next_b FROM present)
+SELECT source, b + INTERVAL 15 MINUTE AS gap_start, next_b AS gap_end,
+       CAST(epoch(next_b - b) / 900 - 1 AS BIGINT) AS buckets
+FROM nxt WHERE next_b > b + INTERVAL 15 MINUTE
+"""

@@ -170,3 +170,120 @@ def audience_overlap_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+# Reference SQL (DuckDB). Times are read as UTC wall clock.
+
+FEED_DAILY_HISTORY_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS date,
+       count(DISTINCT user_id) AS dau,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
+FROM feed_actions
+GROUP BY 1
+"""
+
+FEED_DAILY_METRICS_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS date,
+       count(DISTINCT user_id) AS dau,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
+FROM feed_actions
+WHERE timezone('UTC', time) >= CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 7 DAY
+  AND timezone('UTC', time) < CAST(TIMESTAMP '{as_of}' AS DATE)
+GROUP BY 1
+"""
+
+FEED_DAILY_BY_SEGMENT_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS date, os, source,
+       count(DISTINCT user_id) AS dau,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
+FROM feed_actions
+GROUP BY 1, 2, 3
+"""
+
+MESSENGER_DAILY_HISTORY_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS date,
+       count(user_id) AS messages_sent,
+       count(DISTINCT user_id) AS senders,
+       count(DISTINCT reciever_id) AS receivers
+FROM message_actions
+GROUP BY 1
+"""
+
+MESSENGER_DAILY_METRICS_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS date,
+       count(user_id) AS messages_sent,
+       count(DISTINCT user_id) AS senders,
+       count(DISTINCT reciever_id) AS receivers
+FROM message_actions
+WHERE timezone('UTC', time) >= CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 7 DAY
+  AND timezone('UTC', time) < CAST(TIMESTAMP '{as_of}' AS DATE)
+GROUP BY 1
+"""
+
+MESSENGER_DAILY_BY_SEGMENT_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS date, os, source,
+       count(user_id) AS messages_sent,
+       count(DISTINCT user_id) AS senders,
+       count(DISTINCT reciever_id) AS receivers
+FROM message_actions
+GROUP BY 1, 2, 3
+"""
+
+AUDIENCE_RATIO_SQL = """
+WITH f AS (
+  SELECT CAST(timezone('UTC', time) AS DATE) AS date, count(DISTINCT user_id) AS feed_users
+  FROM feed_actions
+  WHERE timezone('UTC', time) >= CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 7 DAY
+    AND timezone('UTC', time) < CAST(TIMESTAMP '{as_of}' AS DATE)
+  GROUP BY 1),
+m AS (
+  SELECT CAST(timezone('UTC', time) AS DATE) AS date, count(DISTINCT user_id) AS messenger_users
+  FROM message_actions
+  WHERE timezone('UTC', time) >= CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 7 DAY
+    AND timezone('UTC', time) < CAST(TIMESTAMP '{as_of}' AS DATE)
+  GROUP BY 1)
+SELECT date, feed_users, messenger_users,
+       round_even(CAST(feed_users AS DOUBLE) / nullif(messenger_users, 0), 2) AS ratio
+FROM f JOIN m USING (date)
+"""
+
+AUDIENCE_RATIO_HISTORY_SQL = """
+WITH f AS (
+  SELECT CAST(timezone('UTC', time) AS DATE) AS date, count(DISTINCT user_id) AS feed_users
+  FROM feed_actions GROUP BY 1),
+m AS (
+  SELECT CAST(timezone('UTC', time) AS DATE) AS date, count(DISTINCT user_id) AS messenger_users
+  FROM message_actions GROUP BY 1)
+SELECT date, feed_users, messenger_users,
+       round_even(CAST(feed_users AS DOUBLE) / nullif(messenger_users, 0), 2) AS ratio
+FROM f JOIN m USING (date)
+"""
+
+AUDIENCE_OVERLAP_DAILY_SQL = """
+WITH f AS (
+  SELECT DISTINCT CAST(timezone('UTC', time) AS DATE) AS date, user_id
+  FROM feed_actions WHERE user_id IS NOT NULL),
+m AS (
+  SELECT DISTINCT CAST(timezone('UTC', time) AS DATE) AS date, user_id
+  FROM message_actions WHERE user_id IS NOT NULL),
+u AS (
+  SELECT coalesce(f.date, m.date) AS date,
+         f.user_id IS NOT NULL AS in_feed, m.user_id IS NOT NULL AS in_messenger
+  FROM f FULL OUTER JOIN m ON f.date = m.date AND f.user_id = m.user_id)
+SELECT date,
+       count(*) FILTER (WHERE in_feed AND in_messenger) AS both,
+       count(*) FILTER (WHERE in_feed AND NOT in_messenger) AS feed_only,
+       count(*) FILTER (WHERE in_messenger AND NOT in_feed) AS messenger_only,
+       round_even(CAST(count(*) FILTER (WHERE in_feed) AS DOUBLE)
+                  / nullif(count(*) FILTER (WHERE in_messenger), 0), 2) AS ratio
+FROM u GROUP BY date
+"""

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.operators.buckets import FEED_BUCKET_METRICS_SQL
+from pulseboard.operators.users import RETENTION_COHORTS_SQL
+
 
 def series_head(df: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows ordered by ``keys``."""
@@ -20,3 +23,14 @@ def series_head(df: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
 def series_tail(df: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
     """The last ``n`` rows by ``keys``, returned in ascending order."""
     return df.orderBy(*[F.desc(k) for k in keys]).limit(n).orderBy(*keys)
+
+
+# Reference SQL (DuckDB).
+
+SERIES_HEAD_SQL = f"""
+SELECT * FROM ({RETENTION_COHORTS_SQL}) ORDER BY start_day, day LIMIT 10
+"""
+
+SERIES_TAIL_SQL = f"""
+SELECT * FROM ({FEED_BUCKET_METRICS_SQL}) ORDER BY bucket DESC LIMIT 10
+"""

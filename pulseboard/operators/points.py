@@ -108,3 +108,40 @@ def points_alert_context(
     fired = checks.where("is_anomaly").select("series_id")
     window = anomaly.within(clean_points(points), as_of, bucket_minutes, lookback_minutes)
     return window.join(fired, "series_id", "left_semi").select("series_id", "bucket", "value")
+
+
+# Reference SQL (DuckDB). Points are distinct rows (repeats are exact
+# copies) with NaN read as missing.
+
+POINTS_SQL = """
+SELECT DISTINCT series_id, source, metric, segment, timezone('UTC', bucket) AS bucket,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+FROM metric_points
+"""
+
+POINTS_WINDOW_SQL = f"""
+SELECT * FROM ({POINTS_SQL})
+WHERE bucket >= time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{{as_of}}') - INTERVAL 24 HOUR
+  AND bucket < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{{as_of}}')
+"""
+
+_POINT_KEYS = "series_id, source, metric, segment"
+
+POINTS_PROFILE_SQL = anomaly.profile_sql(POINTS_WINDOW_SQL, _POINT_KEYS)
+POINTS_SIGMA_CHECK_SQL = anomaly.check_sql(POINTS_WINDOW_SQL, _POINT_KEYS)
+POINTS_HISTOGRAM_SQL = anomaly.histogram_sql(POINTS_WINDOW_SQL, "series_id")
+POINTS_BACKTEST_SQL = f"""
+SELECT tick, series_id, n, bucket, value, mean, std, deviation_pct, is_anomaly, is_stale
+FROM ({anomaly.backtest_sql(POINTS_SQL, "series_id")})
+"""
+POINTS_ALERT_COUNTS_SQL = f"""
+WITH c AS ({anomaly.alert_counts_sql(POINTS_SQL, "series_id")}),
+a AS (SELECT DISTINCT series_id, source, metric, segment FROM metric_points)
+SELECT series_id, source, metric, segment, ticks, alerts, stale_alerts FROM c JOIN a USING (series_id)
+"""
+POINTS_K_SWEEP_SQL = anomaly.k_sweep_sql(POINTS_SQL, "series_id")
+POINTS_ALERT_CONTEXT_SQL = f"""
+WITH c AS ({POINTS_SIGMA_CHECK_SQL})
+SELECT series_id, bucket, value FROM ({POINTS_WINDOW_SQL})
+WHERE series_id IN (SELECT series_id FROM c WHERE is_anomaly)
+"""

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.functions.text import fixed_or_na, whole_number
+from pulseboard.operators.anomaly import SIGMA_CHECK_SQL
+from pulseboard.operators.buckets import ALERT_SERIES_SQL
+from pulseboard.operators.daily import FEED_DAILY_METRICS_SQL, MESSENGER_DAILY_METRICS_SQL
 from pulseboard.operators.periods import report_day
 
 FEED_TREND_METRICS = ("dau", "views", "likes", "ctr")
@@ -142,3 +145,41 @@ def points_alert_messages(checks: DataFrame) -> DataFrame:
         "series_id", "source", "metric", "segment", "bucket", "value", "deviation_pct",
         text.alias("text"),
     )
+
+
+# Reference SQL (DuckDB) of the report tables, built on the daily queries.
+
+
+FEED_DAILY_SUMMARY_SQL = f"""
+WITH d AS ({FEED_DAILY_METRICS_SQL})
+SELECT date, dau, views, likes, round_even(ctr, 2) AS ctr,
+       'Feed metrics for ' || strftime(date, '%Y-%m-%d') || chr(10)
+       || 'DAU: ' || dau || chr(10) || 'Views: ' || views || chr(10) || 'Likes: ' || likes || chr(10)
+       || 'CTR: ' || coalesce(printf('%.2f', round_even(ctr, 2)), 'n/a') AS text
+FROM d WHERE date = CAST(TIMESTAMP '{{as_of}}' AS DATE) - INTERVAL 1 DAY
+"""
+
+FEED_WEEKLY_TREND_SQL = f"""
+WITH d AS ({FEED_DAILY_METRICS_SQL}),
+l AS (
+  SELECT date, 'dau' AS metric, CAST(dau AS DOUBLE) AS value FROM d
+  UNION ALL SELECT date, 'views', CAST(views AS DOUBLE) FROM d
+  UNION ALL SELECT date, 'likes', CAST(likes AS DOUBLE) FROM d
+  UNION ALL SELECT date, 'ctr', ctr FROM d)
+SELECT date, metric, value,
+       (SELECT min(date) FROM d) AS period_start, (SELECT max(date) FROM d) AS period_end
+FROM l
+"""
+
+MESSENGER_DAILY_LONG_SQL = f"""
+WITH d AS ({MESSENGER_DAILY_METRICS_SQL})
+SELECT date, 'Messages sent' AS metric, messages_sent AS value FROM d
+UNION ALL SELECT date, 'Senders', senders FROM d
+UNION ALL SELECT date, 'Receivers', receivers FROM d
+"""
+
+ALERT_CONTEXT_SQL = f"""
+WITH c AS ({SIGMA_CHECK_SQL})
+SELECT s.source, s.metric, s.bucket, s.value FROM ({ALERT_SERIES_SQL}) s
+WHERE EXISTS (SELECT 1 FROM c WHERE c.is_anomaly AND c.source = s.source AND c.metric = s.metric)
+"""

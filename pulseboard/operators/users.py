@@ -145,3 +145,86 @@ def user_active_days(feed: DataFrame) -> DataFrame:
             F.count_if(F.col("action") == LIKE).alias("likes"),
         )
     )
+
+
+# Reference SQL (DuckDB), written in join form: first-seen dates from one
+# scan, active days from another, joined on the user.
+
+RETENTION_COHORTS_SQL = """
+WITH events AS (
+  SELECT user_id, CAST(timezone('UTC', time) AS DATE) AS day
+  FROM feed_actions
+  WHERE user_id IS NOT NULL AND timezone('UTC', time) < TIMESTAMP '{as_of}'),
+first_seen AS (
+  SELECT user_id, min(day) AS start_day FROM events GROUP BY user_id
+  HAVING min(day) >= CAST(TIMESTAMP '{as_of}' AS DATE) - INTERVAL 15 DAY
+     AND min(day) < CAST(TIMESTAMP '{as_of}' AS DATE)),
+active AS (SELECT DISTINCT user_id, day FROM events)
+SELECT CAST(start_day AS DATE) AS start_day, day,
+       CAST(datediff('day', start_day, day) AS BIGINT) AS day_n,
+       count(*) AS users
+FROM first_seen JOIN active USING (user_id)
+GROUP BY 1, 2, 3
+"""
+
+RETENTION_RATES_SQL = f"""
+WITH c AS ({RETENTION_COHORTS_SQL})
+SELECT c.start_day, c.day_n,
+       CAST(c.users AS DOUBLE) / z.users AS retention,
+       CAST(CAST(round_even(CAST(c.users AS DOUBLE) / z.users * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS label
+FROM c JOIN c AS z ON z.start_day = c.start_day AND z.day_n = 0
+"""
+
+RETENTION_MATRIX_SQL = f"""
+WITH r AS ({RETENTION_RATES_SQL})
+SELECT start_day,
+""" + ",\n".join(
+    f"       max(retention) FILTER (WHERE day_n = {n}) AS d{n}" for n in range(16)
+) + """
+FROM r GROUP BY start_day
+"""
+
+RETENTION_ALL_COHORTS_SQL = """
+WITH events AS (
+  SELECT user_id, CAST(timezone('UTC', time) AS DATE) AS day
+  FROM feed_actions WHERE user_id IS NOT NULL),
+first_seen AS (SELECT user_id, min(day) AS start_day FROM events GROUP BY user_id),
+active AS (SELECT DISTINCT user_id, day FROM events),
+cells AS (
+  SELECT start_day, CAST(datediff('day', start_day, day) AS BIGINT) AS day_n, count(*) AS users
+  FROM first_seen JOIN active USING (user_id) GROUP BY 1, 2),
+sizes AS (SELECT start_day, count(*) AS cohort_size FROM first_seen GROUP BY 1)
+SELECT start_day, day_n, users, cohort_size, CAST(users AS DOUBLE) / cohort_size AS retention
+FROM cells JOIN sizes USING (start_day)
+"""
+
+FIRST_SEEN_USERS_SQL = """
+SELECT user_id,
+       min(CAST(timezone('UTC', time) AS DATE)) AS first_day,
+       max(CAST(timezone('UTC', time) AS DATE)) AS last_day,
+       count(DISTINCT CAST(timezone('UTC', time) AS DATE)) AS active_days,
+       count(*) AS actions
+FROM feed_actions WHERE user_id IS NOT NULL
+GROUP BY user_id
+"""
+
+NEW_USERS_DAILY_SQL = """
+WITH events AS (
+  SELECT DISTINCT user_id, CAST(timezone('UTC', time) AS DATE) AS date
+  FROM feed_actions WHERE user_id IS NOT NULL),
+first_seen AS (SELECT user_id, min(date) AS first_day FROM events GROUP BY user_id)
+SELECT date, count(*) AS active_users,
+       count(*) FILTER (WHERE date = first_day) AS new_users,
+       count(*) FILTER (WHERE date <> first_day) AS returning_users
+FROM events JOIN first_seen USING (user_id)
+GROUP BY date
+"""
+
+USER_ACTIVE_DAYS_SQL = """
+SELECT user_id, CAST(timezone('UTC', time) AS DATE) AS date,
+       count(*) AS actions,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes
+FROM feed_actions WHERE user_id IS NOT NULL
+GROUP BY 1, 2
+"""

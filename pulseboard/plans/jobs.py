@@ -209,3 +209,34 @@ def run_points_alerts(
     checks = _write_run(checks, out, "points_checks", POINT_CHECKS, run_id).drop("run_id")
     alerts = reports.points_alert_messages(checks)
     return _write_run(alerts, out, "points_outbox", POINT_OUTBOX, run_id, job="points_alerts")
+
+
+# Reference SQL (DuckDB) of what the jobs return. The second report run of
+# the rerun check is ``{as_of_next}``.
+
+_RUN_DAY = "strftime(CAST(TIMESTAMP '{as_of}' AS DATE), '%Y-%m-%d')"
+
+FEED_REPORT_JOB_SQL = f"""
+SELECT 'feed_report' AS job, {_RUN_DAY} AS run_id, text FROM ({reports.FEED_DAILY_SUMMARY_SQL})
+"""
+
+APP_REPORT_JOB_SQL = f"""
+SELECT 'app_report' AS job, {_RUN_DAY} AS run_id, 'messenger' AS part,
+       (SELECT count(*) FROM ({reports.MESSENGER_DAILY_LONG_SQL})) AS rows
+UNION ALL
+SELECT 'app_report', {_RUN_DAY}, 'retention', (SELECT count(*) FROM ({users.RETENTION_MATRIX_SQL}))
+UNION ALL
+SELECT 'app_report', {_RUN_DAY}, 'audience', (SELECT count(*) FROM ({daily.AUDIENCE_RATIO_SQL}))
+"""
+
+ALERT_BACKFILL_JOB_SQL = f"""
+SELECT tick, source, metric, bucket, value, mean, std, deviation_pct
+FROM ({anomaly.SIGMA_BACKTEST_SQL}) WHERE is_anomaly AND NOT is_stale
+"""
+
+REPORT_TABLES_WRITE_SQL = f"""
+SELECT {_RUN_DAY} AS run_id, * FROM ({daily.FEED_DAILY_METRICS_SQL})
+UNION ALL
+SELECT {_RUN_DAY.replace("{as_of}", "{as_of_next}")}, *
+FROM ({daily.FEED_DAILY_METRICS_SQL.replace("{as_of}", "{as_of_next}")})
+"""

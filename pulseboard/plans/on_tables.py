@@ -25,6 +25,7 @@ from pulseboard.operators import (
     peek,
     points,
     reports,
+    segments,
     users,
 )
 from pulseboard.operators.selection import method_selection
@@ -215,16 +216,7 @@ def alert_context(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFr
 
 def segment_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    by = ["os"]
-    series = buckets.alert_series(
-        buckets.feed_bucket_by_segment(t.feed(), as_of, by),
-        buckets.messenger_bucket_by_segment(t.messages(), as_of, by),
-        by,
-    )
-    return anomaly.sigma_check(series, as_of, ["source", "metric", "os"]).select(
-        "source", "metric", "os", "n", "bucket", "value", "mean", "std", "deviation_pct",
-        "is_anomaly", "is_stale",
-    )
+    return segments.segment_sigma_check(t.feed(), t.messages(), as_of)
 
 
 # Backtests over all history

@@ -40,3 +40,18 @@ def ingest_feed_actions(spark: SparkSession, src: str, out: str, src_fmt: str =
 def ingest_message_actions(spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet", **options) -> DataFrame:
     """Validate raw message files, map ``reciever_id`` to ``receiver_id``, write by date."""
     return _ingest(read_source(spark, src, src_fmt, **options), MESSAGE_SPEC, out, fmt)
+
+
+# Reference SQL (DuckDB): the rows come back unchanged, with their date.
+
+FEED_ACTIONS_INGEST_SQL = """
+SELECT user_id, post_id, action, timezone('UTC', time) AS time, os, source,
+       CAST(timezone('UTC', time) AS DATE) AS event_date
+FROM feed_actions
+"""
+
+MESSAGE_ACTIONS_INGEST_SQL = """
+SELECT user_id, reciever_id AS receiver_id, timezone('UTC', time) AS time, os, source,
+       CAST(timezone('UTC', time) AS DATE) AS event_date
+FROM message_actions
+"""

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import clean_double, deviation_pct, round_half_even, safe_ratio
 from pulseboard.operators import anomaly
-from pulseboard.operators.buckets import FEED_METRICS, MESSENGER_METRICS
-from pulseboard.operators.daily import LIKE, VIEW
+from pulseboard.operators.anomaly import SIGMA_BACKTEST_SQL
+from pulseboard.operators.buckets import ALERT_SERIES_HISTORY_SQL, FEED_METRICS, MESSENGER_METRICS
+from pulseboard.operators.daily import FEED_DAILY_HISTORY_SQL, LIKE, VIEW
+from pulseboard.operators.points import POINTS_BACKTEST_SQL
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, POINT_SPEC, TableSpec, conform
 
 DELAY = "30 minutes"
@@ -209,3 +211,40 @@ def stream_folders(base: str, name: str) -> tuple[str, str]:
 FEED_STREAM_SPEC = FEED_SPEC
 MESSAGE_STREAM_SPEC = MESSAGE_SPEC
 POINT_STREAM_SPEC = POINT_SPEC
+
+
+# Reference SQL (DuckDB): what a drained stream holds. W is each table's
+# greatest time minus the 30-minute delay; a bucket, day or tick is final
+# once its end is at or before W.
+
+_LIMITS_SQL = """
+SELECT 'feed' AS source, max(timezone('UTC', time)) - INTERVAL 30 MINUTE AS w FROM feed_actions
+UNION ALL
+SELECT 'messenger', max(timezone('UTC', time)) - INTERVAL 30 MINUTE FROM message_actions
+"""
+
+STREAM_BUCKET_METRICS_SQL = f"""
+SELECT s.source, s.metric, s.bucket, s.value
+FROM ({ALERT_SERIES_HISTORY_SQL}) s JOIN ({_LIMITS_SQL}) l USING (source)
+WHERE s.bucket + INTERVAL 15 MINUTE <= l.w
+"""
+
+STREAM_SIGMA_CHECK_SQL = f"""
+SELECT b.* FROM ({SIGMA_BACKTEST_SQL}) b JOIN ({_LIMITS_SQL}) l USING (source)
+WHERE b.tick <= l.w
+"""
+
+ALERT_STREAM_JOB_SQL = f"""
+SELECT tick, source, metric, bucket, value, mean, std, deviation_pct
+FROM ({STREAM_SIGMA_CHECK_SQL}) WHERE is_anomaly AND NOT is_stale
+"""
+
+STREAM_POINTS_SIGMA_CHECK_SQL = f"""
+SELECT * FROM ({POINTS_BACKTEST_SQL})
+WHERE tick <= (SELECT max(timezone('UTC', bucket)) - INTERVAL 30 MINUTE FROM metric_points)
+"""
+
+STREAM_FEED_DAILY_METRICS_SQL = f"""
+SELECT * FROM ({FEED_DAILY_HISTORY_SQL})
+WHERE date + INTERVAL 1 DAY <= (SELECT max(timezone('UTC', time)) - INTERVAL 30 MINUTE FROM feed_actions)
+"""
