@@ -38,8 +38,9 @@ DEFAULT_KEYS = ("source", "metric")
 K_SWEEP = (2.0, 2.5, 3.0, 3.5, 4.0)
 
 
-def _stats(grouped_by: Sequence[str | Column], df: DataFrame) -> DataFrame:
+def _stats(grouped_by: Sequence[str | Column], df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*grouped_by).agg(
+        *[F.max(c).alias(c) for c in carry],
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -68,10 +69,17 @@ def metric_profile(
     keys: Sequence[str] = DEFAULT_KEYS,
     bucket_minutes: int = 15,
     lookback_minutes: int = 1440,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Per series: n, mean, std and the latest point with its percent deviation."""
-    stats = _stats(keys, within(series, as_of, bucket_minutes, lookback_minutes))
-    return _finish(stats).select(*keys, "n", "mean", "std", "bucket", "value", "deviation_pct")
+    """Per series: n, mean, std and the latest point with its percent deviation.
+
+    ``carry`` names attribute columns constant within a series; each is
+    returned as its non-null value (the greatest, if several).
+    """
+    stats = _stats(keys, within(series, as_of, bucket_minutes, lookback_minutes), carry)
+    return _finish(stats).select(
+        *keys, *carry, "n", "mean", "std", "bucket", "value", "deviation_pct"
+    )
 
 
 def band(df: DataFrame, k: float | Column = 3.0) -> DataFrame:
@@ -92,6 +100,7 @@ def sigma_check(
     bucket_minutes: int = 15,
     lookback_minutes: int = 1440,
     thresholds: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Three-sigma test of each series' latest bucket against its own baseline.
 
@@ -100,10 +109,10 @@ def sigma_check(
     table), broadcast to the profiles. Series without an entry use ``k``.
     """
     t = tick(as_of, bucket_minutes)
-    prof = metric_profile(series, as_of, keys, bucket_minutes, lookback_minutes)
+    prof = metric_profile(series, as_of, keys, bucket_minutes, lookback_minutes, carry)
     width: float | Column = k
     if thresholds is not None:
-        on = [c for c in keys if c in thresholds.columns]
+        on = [c for c in (*keys, *carry) if c in thresholds.columns]
         conf = F.broadcast(thresholds.select(*on, F.col("k").cast("double").alias("_k")))
         prof = prof.join(conf, on, "left")
         width = F.coalesce(F.col("_k"), F.lit(float(k)))
@@ -112,7 +121,7 @@ def sigma_check(
         band(prof, width)
         .withColumn("is_stale", F.col("bucket") < stale_before)
         .select(
-            *keys, "n", "bucket", "value", "mean", "std", "deviation_pct",
+            *keys, *carry, "n", "bucket", "value", "mean", "std", "deviation_pct",
             "lower", "upper", "is_anomaly", "is_stale",
         )
     )
@@ -257,25 +266,28 @@ def metric_histogram(
 # of history with the buckets of its window.
 
 
-def profile_sql(series_sql: str, keys: str = "source, metric") -> str:
+def profile_sql(series_sql: str, keys: str = "source, metric", carry: str = "") -> str:
     """Per-series profile at ``{as_of}`` of the given series SQL."""
+    carried = "".join(f"max({c.strip()}) AS {c.strip()}, " for c in carry.split(",") if c.strip())
+    keys_out = keys + "".join(f", {c.strip()}" for c in carry.split(",") if c.strip())
     return f"""
 WITH series AS ({series_sql}),
 s AS (
-  SELECT {keys}, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+  SELECT {keys}, {carried}count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
          max(bucket) AS bucket, arg_max_null(value, bucket) AS value
   FROM series GROUP BY {keys})
-SELECT {keys}, n, mean, std, bucket, value,
+SELECT {keys_out}, n, mean, std, bucket, value,
        round_even((value - mean) / nullif(mean, 0) * 100, 2) AS deviation_pct
 FROM s
 """
 
 
-def check_sql(series_sql: str, keys: str = "source, metric", k: float = 3.0) -> str:
+def check_sql(series_sql: str, keys: str = "source, metric", k: float = 3.0, carry: str = "") -> str:
     """Three-sigma check at ``{as_of}`` of the given series SQL."""
+    keys_out = keys + "".join(f", {c.strip()}" for c in carry.split(",") if c.strip())
     return f"""
-WITH p AS ({profile_sql(series_sql, keys)})
-SELECT {keys}, n, bucket, value, mean, std, deviation_pct,
+WITH p AS ({profile_sql(series_sql, keys, carry)})
+SELECT {keys_out}, n, bucket, value, mean, std, deviation_pct,
        mean - {k} * std AS lower, mean + {k} * std AS upper,
        coalesce(value > mean + {k} * std OR value < mean - {k} * std, false) AS is_anomaly,
        bucket < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{{as_of}}') - INTERVAL 15 MINUTE AS is_stale

@@ -3,9 +3,9 @@
 A point is a distinct ``(series_id, bucket)``; repeated rows of a point are
 exact copies and count once. NULL and NaN values are missing. Source, metric
 and segment are attributes of a series, so the statistics are grouped by
-``series_id`` alone and the attributes are attached afterwards from one row
-per series; long segment strings never ride through the tick copies of the
-backtest.
+``series_id`` alone and each attribute is the series' non-null value (a
+stray NULL on some rows does not split a series). Long segment strings never
+ride through the tick copies of the backtest.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ def clean_points(points: DataFrame) -> DataFrame:
 
 
 def series_attributes(points: DataFrame) -> DataFrame:
-    """One row per series: its source, metric and segment."""
-    return points.groupBy("series_id").agg(*[F.first(a).alias(a) for a in ATTRS])
+    """One row per series: its non-null source, metric and segment."""
+    return points.groupBy("series_id").agg(*[F.max(a).alias(a) for a in ATTRS])
 
 
 def points_profile(points: DataFrame, as_of, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:
     """Per series: n, mean, std and latest point over the last 24 hours."""
     window = anomaly.within(clean_points(points), as_of, bucket_minutes, lookback_minutes)
-    prof = anomaly.metric_profile(window, as_of, KEYS + ATTRS, bucket_minutes, lookback_minutes)
+    prof = anomaly.metric_profile(window, as_of, KEYS, bucket_minutes, lookback_minutes, ATTRS)
     return prof.select(
         "series_id", *ATTRS, "n", "mean", "std", "bucket", "value", "deviation_pct"
     )
@@ -54,7 +54,9 @@ def points_sigma_check(
     points, so grouping by the series and its attributes is bounded.
     """
     window = anomaly.within(clean_points(points), as_of, bucket_minutes, lookback_minutes)
-    checks = anomaly.sigma_check(window, as_of, KEYS + ATTRS, k, bucket_minutes, lookback_minutes)
+    checks = anomaly.sigma_check(
+        window, as_of, KEYS, k, bucket_minutes, lookback_minutes, carry=ATTRS
+    )
     return checks.select(
         "series_id", *ATTRS, "n", "bucket", "value", "mean", "std", "deviation_pct",
         "lower", "upper", "is_anomaly", "is_stale",
@@ -114,9 +116,10 @@ def points_alert_context(
 # copies) with NaN read as missing.
 
 POINTS_SQL = """
-SELECT DISTINCT series_id, source, metric, segment, timezone('UTC', bucket) AS bucket,
-       CASE WHEN isnan(value) THEN NULL ELSE value END AS value
-FROM metric_points
+SELECT series_id, max(source) AS source, max(metric) AS metric, max(segment) AS segment,
+       timezone('UTC', bucket) AS bucket,
+       max(CASE WHEN isnan(value) THEN NULL ELSE value END) AS value
+FROM metric_points GROUP BY series_id, bucket
 """
 
 POINTS_WINDOW_SQL = f"""
@@ -125,10 +128,10 @@ WHERE bucket >= time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{{as_of}}') - INTERVA
   AND bucket < time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{{as_of}}')
 """
 
-_POINT_KEYS = "series_id, source, metric, segment"
+_ATTRS = "source, metric, segment"
 
-POINTS_PROFILE_SQL = anomaly.profile_sql(POINTS_WINDOW_SQL, _POINT_KEYS)
-POINTS_SIGMA_CHECK_SQL = anomaly.check_sql(POINTS_WINDOW_SQL, _POINT_KEYS)
+POINTS_PROFILE_SQL = anomaly.profile_sql(POINTS_WINDOW_SQL, "series_id", _ATTRS)
+POINTS_SIGMA_CHECK_SQL = anomaly.check_sql(POINTS_WINDOW_SQL, "series_id", carry=_ATTRS)
 POINTS_HISTOGRAM_SQL = anomaly.histogram_sql(POINTS_WINDOW_SQL, "series_id")
 POINTS_BACKTEST_SQL = f"""
 SELECT tick, series_id, n, bucket, value, mean, std, deviation_pct, is_anomaly, is_stale
@@ -136,7 +139,8 @@ FROM ({anomaly.backtest_sql(POINTS_SQL, "series_id")})
 """
 POINTS_ALERT_COUNTS_SQL = f"""
 WITH c AS ({anomaly.alert_counts_sql(POINTS_SQL, "series_id")}),
-a AS (SELECT DISTINCT series_id, source, metric, segment FROM metric_points)
+a AS (SELECT series_id, max(source) AS source, max(metric) AS metric, max(segment) AS segment
+      FROM metric_points GROUP BY series_id)
 SELECT series_id, source, metric, segment, ticks, alerts, stale_alerts FROM c JOIN a USING (series_id)
 """
 POINTS_K_SWEEP_SQL = anomaly.k_sweep_sql(POINTS_SQL, "series_id")
