@@ -44,17 +44,23 @@ def _stats(grouped_by: Sequence[str | Column], df: DataFrame, carry: Sequence[st
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
-        F.max(F.struct("bucket", "value")).alias("latest"),
+        *latest_point(),
     )
 
 
+def latest_point() -> list[Column]:
+    """The newest bucket and its value, NULL values included.
+
+    ``max_by`` keeps the value of the row with the greatest bucket even when
+    that value is NULL; buckets are unique within a series and window, so
+    the pick is deterministic. Both buffers are fixed-width, which keeps the
+    aggregate hash-based (a struct ``max`` would force a sort).
+    """
+    return [F.max("bucket").alias("bucket"), F.max_by("value", "bucket").alias("value")]
+
+
 def _finish(stats: DataFrame) -> DataFrame:
-    return (
-        stats.withColumn("bucket", F.col("latest.bucket"))
-        .withColumn("value", F.col("latest.value"))
-        .drop("latest")
-        .withColumn("deviation_pct", deviation_pct("value", "mean"))
-    )
+    return stats.withColumn("deviation_pct", deviation_pct("value", "mean"))
 
 
 def within(series: DataFrame, as_of, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:

@@ -117,13 +117,11 @@ def _sliding_checks(df: DataFrame, time_col: str, keys: Sequence[str], k: float,
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
-        F.max(F.struct("bucket", "value")).alias("latest"),
+        *anomaly.latest_point(),
     )
     stale = F.col("bucket") < F.col("tick") - F.expr(f"INTERVAL {bucket_minutes} MINUTES")
     out = (
         stats.withColumn("tick", F.col("w.end"))
-        .withColumn("bucket", F.col("latest.bucket"))
-        .withColumn("value", F.col("latest.value"))
         .withColumn("deviation_pct", deviation_pct("value", "mean"))
         .withColumn("is_stale", stale)
     )
