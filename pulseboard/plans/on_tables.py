@@ -28,7 +28,7 @@ from pulseboard.operators import (
     segments,
     users,
 )
-from pulseboard.operators.selection import method_selection
+from pulseboard.operators.selection import method_selection, seasonal_check
 from pulseboard.plans import jobs
 from pulseboard.session import fresh_dir
 from pulseboard.sources import ingest
@@ -219,6 +219,17 @@ def segment_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) ->
     return segments.segment_sigma_check(t.feed(), t.messages(), as_of)
 
 
+def seasonal_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The latest bucket of each monitored series against the same slot on the previous week."""
+    t = Tables(spark, folder)
+    eight_days = 8 * 1440
+    series = buckets.alert_series(
+        buckets.feed_bucket_metrics(t.feed(), as_of, lookback_minutes=eight_days),
+        buckets.messenger_bucket_metrics(t.messages(), as_of, lookback_minutes=eight_days),
+    )
+    return seasonal_check(series, as_of)
+
+
 # Backtests over all history
 
 

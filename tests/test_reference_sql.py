@@ -9,7 +9,17 @@ import os
 import pytest
 
 from pulseboard.functions.sql import bind
-from pulseboard.operators import anomaly, buckets, daily, peek, points, reports, segments, users
+from pulseboard.operators import (
+    anomaly,
+    buckets,
+    daily,
+    peek,
+    points,
+    reports,
+    segments,
+    selection,
+    users,
+)
 from pulseboard.plans import jobs, on_tables
 from pulseboard.sources import ingest
 from pulseboard.streaming import continuous
@@ -53,6 +63,7 @@ CASES = [
     (on_tables.sigma_check, bind(anomaly.SIGMA_CHECK_SQL, as_of=A)),
     (on_tables.alert_context, bind(reports.ALERT_CONTEXT_SQL, as_of=A)),
     (on_tables.segment_sigma_check, bind(segments.SEGMENT_SIGMA_CHECK_SQL, as_of=A)),
+    (on_tables.seasonal_sigma_check, bind(selection.SEASONAL_SIGMA_CHECK_SQL, as_of=A)),
     (on_tables.sigma_backtest, anomaly.SIGMA_BACKTEST_SQL),
     (on_tables.alert_counts, anomaly.ALERT_COUNTS_SQL),
     (on_tables.sigma_k_sweep, anomaly.SIGMA_K_SWEEP_SQL),
