@@ -124,7 +124,11 @@ def alert_context(series: DataFrame, checks: DataFrame, keys: Sequence[str] = ("
 
 
 def points_alert_messages(checks: DataFrame) -> DataFrame:
-    """One alert text per anomalous segmented series."""
+    """One alert text per anomalous segmented series.
+
+    The value is printed as stored (``123.0``, ``0.261``), since a segmented
+    feed can carry any metric; a NULL segment reads ``all``.
+    """
     fired = checks.where("is_anomaly")
     deviation = F.coalesce(F.format_string("%+.2f%%", "deviation_pct"), F.lit("n/a"))
     text = F.concat(
@@ -134,7 +138,7 @@ def points_alert_messages(checks: DataFrame) -> DataFrame:
         F.lit(" ["),
         F.coalesce(F.col("segment"), F.lit("all")),
         F.lit("] is "),
-        F.coalesce(F.format_string("%.2f", "value"), F.lit("n/a")),
+        F.coalesce(F.col("value").cast("string"), F.lit("n/a")),
         F.lit(", "),
         deviation,
         F.lit(" from its 24-hour mean, at "),
