@@ -38,9 +38,8 @@ DEFAULT_KEYS = ("source", "metric")
 K_SWEEP = (2.0, 2.5, 3.0, 3.5, 4.0)
 
 
-def _stats(grouped_by: Sequence[str | Column], df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def _stats(grouped_by: Sequence[str | Column], df: DataFrame) -> DataFrame:
     return df.groupBy(*grouped_by).agg(
-        *[F.max(c).alias(c) for c in carry],
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -75,17 +74,20 @@ def metric_profile(
     keys: Sequence[str] = DEFAULT_KEYS,
     bucket_minutes: int = 15,
     lookback_minutes: int = 1440,
-    carry: Sequence[str] = (),
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Per series: n, mean, std and the latest point with its percent deviation.
 
-    ``carry`` names attribute columns constant within a series; each is
-    returned as its non-null value (the greatest, if several).
+    ``attributes`` optionally holds one row per series (``keys`` plus
+    descriptive columns such as a segment); they are joined to the profile
+    after aggregation, so the statistics group by the keys alone.
     """
-    stats = _stats(keys, within(series, as_of, bucket_minutes, lookback_minutes), carry)
-    return _finish(stats).select(
-        *keys, *carry, "n", "mean", "std", "bucket", "value", "deviation_pct"
-    )
+    stats = _finish(_stats(keys, within(series, as_of, bucket_minutes, lookback_minutes)))
+    extra: list[str] = []
+    if attributes is not None:
+        extra = [c for c in attributes.columns if c not in keys]
+        stats = stats.join(attributes, list(keys), "left")
+    return stats.select(*keys, *extra, "n", "mean", "std", "bucket", "value", "deviation_pct")
 
 
 def band(df: DataFrame, k: float | Column = 3.0) -> DataFrame:
@@ -106,19 +108,21 @@ def sigma_check(
     bucket_minutes: int = 15,
     lookback_minutes: int = 1440,
     thresholds: DataFrame | None = None,
-    carry: Sequence[str] = (),
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Three-sigma test of each series' latest bucket against its own baseline.
 
     ``thresholds`` optionally gives a per-series band width: a configuration
     table with some of ``keys`` and a ``k`` column (for example the monitor
     table), broadcast to the profiles. Series without an entry use ``k``.
+    ``attributes`` is passed to ``metric_profile``.
     """
     t = tick(as_of, bucket_minutes)
-    prof = metric_profile(series, as_of, keys, bucket_minutes, lookback_minutes, carry)
+    prof = metric_profile(series, as_of, keys, bucket_minutes, lookback_minutes, attributes)
+    extra = [c for c in attributes.columns if c not in keys] if attributes is not None else []
     width: float | Column = k
     if thresholds is not None:
-        on = [c for c in (*keys, *carry) if c in thresholds.columns]
+        on = [c for c in (*keys, *extra) if c in thresholds.columns]
         conf = F.broadcast(thresholds.select(*on, F.col("k").cast("double").alias("_k")))
         prof = prof.join(conf, on, "left")
         width = F.coalesce(F.col("_k"), F.lit(float(k)))
@@ -127,7 +131,7 @@ def sigma_check(
         band(prof, width)
         .withColumn("is_stale", F.col("bucket") < stale_before)
         .select(
-            *keys, *carry, "n", "bucket", "value", "mean", "std", "deviation_pct",
+            *keys, *extra, "n", "bucket", "value", "mean", "std", "deviation_pct",
             "lower", "upper", "is_anomaly", "is_stale",
         )
     )

@@ -32,14 +32,22 @@ def clean_points(points: DataFrame) -> DataFrame:
 
 
 def series_attributes(points: DataFrame) -> DataFrame:
-    """One row per series: its non-null source, metric and segment."""
-    return points.groupBy("series_id").agg(*[F.max(a).alias(a) for a in ATTRS])
+    """One row per series: its non-null source, metric and segment.
+
+    The distinct attribute rows come first (a hash aggregate with a map-side
+    stage); only those few rows per series are then reduced to one.
+    """
+    distinct = points.select("series_id", *ATTRS).distinct()
+    return distinct.groupBy("series_id").agg(*[F.max(a).alias(a) for a in ATTRS])
 
 
 def points_profile(points: DataFrame, as_of, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:
     """Per series: n, mean, std and latest point over the last 24 hours."""
-    window = anomaly.within(clean_points(points), as_of, bucket_minutes, lookback_minutes)
-    prof = anomaly.metric_profile(window, as_of, KEYS, bucket_minutes, lookback_minutes, ATTRS)
+    window = anomaly.within(points, as_of, bucket_minutes, lookback_minutes)
+    prof = anomaly.metric_profile(
+        clean_points(window).select("series_id", "bucket", "value"), as_of, KEYS,
+        bucket_minutes, lookback_minutes, series_attributes(window),
+    )
     return prof.select(
         "series_id", *ATTRS, "n", "mean", "std", "bucket", "value", "deviation_pct"
     )
@@ -53,9 +61,10 @@ def points_sigma_check(
     Within one lookback window a series has at most ``lookback / step``
     points, so grouping by the series and its attributes is bounded.
     """
-    window = anomaly.within(clean_points(points), as_of, bucket_minutes, lookback_minutes)
+    window = anomaly.within(points, as_of, bucket_minutes, lookback_minutes)
     checks = anomaly.sigma_check(
-        window, as_of, KEYS, k, bucket_minutes, lookback_minutes, carry=ATTRS
+        clean_points(window).select("series_id", "bucket", "value"), as_of, KEYS, k,
+        bucket_minutes, lookback_minutes, attributes=series_attributes(window),
     )
     return checks.select(
         "series_id", *ATTRS, "n", "bucket", "value", "mean", "std", "deviation_pct",

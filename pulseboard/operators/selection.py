@@ -117,21 +117,26 @@ def _cycle_strength(series: DataFrame, bucket_minutes: int = 15) -> DataFrame:
 
 
 def method_selection(
-    monitored: DataFrame,
-    metric_points: DataFrame | None = None,
+    series: DataFrame,
     ks: Sequence[float] = anomaly.K_SWEEP,
     alerts_per_day: float = 1.0,
     bucket_minutes: int = 15,
 ) -> DataFrame:
     """One row per (series, method, k) with its backtest alert rate; ``chosen`` marks the pick.
 
+    ``series`` is the output of ``study_series``; it is read several times
+    (two backtests, the cycle strength and the attributes), so pass a
+    written table rather than a plan over the raw events.
+
     The pick is the candidate with the most fresh alerts within the budget
     (``alerts_per_day`` per 96 tested buckets); if none fits, the one with
     the fewest. Ties go to the seasonal method when the time of day explains
     over half the variance, else to the rolling band, then to the larger k.
     """
-    series = study_series(monitored, metric_points)
-    attrs = series.groupBy("series").agg(*[F.first(c).alias(c) for c in ("source", "metric", "segment")])
+    attrs = (
+        series.select("series", "source", "metric", "segment").distinct()
+        .groupBy("series").agg(*[F.max(c).alias(c) for c in ("source", "metric", "segment")])
+    )
     per_day = 24 * 60 // bucket_minutes
     cells = F.array(
         *[F.struct(F.lit(float(k)).alias("k"), F.col(f"a{i}").alias("alerts")) for i, k in enumerate(ks)]

@@ -201,10 +201,11 @@ def run_points_alerts(
     pts = conform(metric_points, POINT_SPEC)
     monitors = conform(monitors, MONITOR_SPEC)
     run_id = run_id_for_tick(as_of, bucket_minutes)
-    window = anomaly.within(points.clean_points(pts), as_of, bucket_minutes, lookback_minutes)
+    window = anomaly.within(pts, as_of, bucket_minutes, lookback_minutes)
     checks = anomaly.sigma_check(
-        window, as_of, points.KEYS, k, bucket_minutes, lookback_minutes,
-        thresholds=monitors, carry=points.ATTRS,
+        points.clean_points(window).select("series_id", "bucket", "value"), as_of, points.KEYS, k,
+        bucket_minutes, lookback_minutes, thresholds=monitors,
+        attributes=points.series_attributes(window),
     ).select(*[f.name for f in POINT_CHECKS.fields if f.name != "run_id"])
     checks = _write_run(checks, out, "points_checks", POINT_CHECKS, run_id).drop("run_id")
     alerts = reports.points_alert_messages(checks)

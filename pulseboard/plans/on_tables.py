@@ -28,7 +28,7 @@ from pulseboard.operators import (
     segments,
     users,
 )
-from pulseboard.operators.selection import method_selection, seasonal_check
+from pulseboard.operators.selection import method_selection, seasonal_check, study_series
 from pulseboard.plans import jobs
 from pulseboard.session import fresh_dir
 from pulseboard.sources import ingest
@@ -277,11 +277,17 @@ def points_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return points.points_k_sweep(Tables(spark, folder).points())
 
 
-def anomaly_method_selection(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_method_selection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Backtest both detectors on every series and pick one per series.
+
+    The study series (the six monitored series and every segmented series)
+    is written once under the shared folder and read back, since the study
+    reads it several times.
+    """
     t = Tables(spark, folder)
-    return method_selection(
-        jobs.alert_series_history(t.feed(), t.messages()), t.points()
-    )
+    path = out or fresh_dir(spark, "method_study")
+    study_series(jobs.alert_series_history(t.feed(), t.messages()), t.points()).write.parquet(path)
+    return method_selection(spark.read.parquet(path))
 
 
 # Jobs and sinks
