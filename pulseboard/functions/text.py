@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import round_half_even
+from pulseboard.functions.time import DAY_MICROS, MINUTE_MICROS, utc_date
 
 
 def _col(c: str | Column) -> Column:
@@ -30,3 +31,16 @@ def fixed_or_na(c: str | Column, places: int, na: str = "n/a") -> Column:
 def whole_percent(c: str | Column) -> Column:
     """A share as a whole percent with a sign, such as ``'37%'``."""
     return F.format_string("%d%%", F.rint(_col(c) * F.lit(100.0)).cast("long"))
+
+
+def utc_minute(c: str | Column) -> Column:
+    """A timestamp as ``YYYY-MM-DD HH:mm`` in UTC, whatever the session time zone."""
+    ts = _col(c)
+    of_day = F.pmod(F.unix_micros(ts), F.lit(DAY_MICROS))
+    minutes = (of_day / F.lit(MINUTE_MICROS)).cast("long")
+    return F.format_string(
+        "%s %02d:%02d",
+        F.date_format(utc_date(ts), "yyyy-MM-dd"),
+        (minutes / 60).cast("int"),
+        F.pmod(minutes, F.lit(60)).cast("int"),
+    )

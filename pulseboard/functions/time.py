@@ -67,6 +67,29 @@ def utc_date(col: str | Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+PARTITION_DATE = "event_date"
+
+
+def in_period(df, start: datetime | None, end: datetime | None, col: str = "time"):
+    """Rows of ``df`` with ``start <= time < end``.
+
+    The predicate is on the raw time column, so it reaches the Parquet scan.
+    When the table also carries the ``event_date`` partition column (the
+    UTC date of ``time``, as the ingest jobs write it), the matching date
+    range is added too, so whole partitions outside the period are never
+    listed or read.
+    """
+    out = df.where(time_range(col, start, end))
+    if PARTITION_DATE in df.columns:
+        d = F.col(PARTITION_DATE)
+        if start is not None:
+            out = out.where(d >= F.lit(start.astimezone(timezone.utc).date()))
+        if end is not None:
+            last = (end - timedelta(microseconds=1)).astimezone(timezone.utc).date()
+            out = out.where(d <= F.lit(last))
+    return out
+
+
 def time_range(col: str | Column, start: datetime | None, end: datetime | None) -> Column:
     """Predicate ``start <= col < end`` with either side optional."""
     c = F.col(col) if isinstance(col, str) else col

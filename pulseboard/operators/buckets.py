@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import round_half_even, safe_ratio
-from pulseboard.functions.time import MINUTE_MICROS, bucket_start, time_range
+from pulseboard.functions.time import MINUTE_MICROS, bucket_start, in_period
 from pulseboard.operators.daily import LIKE, VIEW
 from pulseboard.operators.periods import alert_window
 
@@ -55,7 +55,7 @@ def messenger_buckets(
 
 def _in_window(df: DataFrame, as_of, bucket_minutes: int, lookback_minutes: int) -> DataFrame:
     w = alert_window(as_of, bucket_minutes, lookback_minutes)
-    return df.where(time_range("time", w.start, w.end))
+    return in_period(df, w.start, w.end)
 
 
 def feed_bucket_metrics(

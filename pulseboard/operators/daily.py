@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import round_half_even, safe_ratio
-from pulseboard.functions.time import time_range, utc_date
+from pulseboard.functions.time import in_period, utc_date
 from pulseboard.operators.periods import report_week
 
 VIEW = "view"
@@ -47,7 +47,7 @@ def feed_daily(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def feed_daily_metrics(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Daily feed metrics for the ``days`` complete days before ``as_of``'s date."""
     week = report_week(as_of, days)
-    return feed_daily(feed.where(time_range("time", week.start, week.end)))
+    return feed_daily(in_period(feed, week.start, week.end))
 
 
 def feed_daily_history(feed: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def messenger_daily(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def messenger_daily_metrics(messages: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Daily messenger metrics for the report week before ``as_of``'s date."""
     week = report_week(as_of, days)
-    return messenger_daily(messages.where(time_range("time", week.start, week.end)))
+    return messenger_daily(in_period(messages, week.start, week.end))
 
 
 def messenger_daily_history(messages: DataFrame) -> DataFrame:
@@ -116,8 +116,8 @@ def audience_ratio(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -
     broadcast.
     """
     week = report_week(as_of, days)
-    f = _daily_users(feed.where(time_range("time", week.start, week.end)), "feed_users")
-    m = _daily_users(messages.where(time_range("time", week.start, week.end)), "messenger_users")
+    f = _daily_users(in_period(feed, week.start, week.end), "feed_users")
+    m = _daily_users(in_period(messages, week.start, week.end), "messenger_users")
     return _ratio(f, m, broadcast=True).select("date", "feed_users", "messenger_users", "ratio")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import round_half_even
-from pulseboard.functions.text import fixed_or_na, whole_number
+from pulseboard.functions.text import fixed_or_na, utc_minute, whole_number
 from pulseboard.operators.anomaly import SIGMA_CHECK_SQL
 from pulseboard.operators.buckets import ALERT_SERIES_SQL
 from pulseboard.operators.daily import FEED_DAILY_METRICS_SQL, MESSENGER_DAILY_METRICS_SQL
@@ -106,7 +106,7 @@ def alert_messages(checks: DataFrame, monitors: DataFrame) -> DataFrame:
         F.lit(", "),
         deviation,
         F.lit(" from its 24-hour mean, at "),
-        F.date_format("bucket", "yyyy-MM-dd HH:mm"),
+        utc_minute("bucket"),
         F.lit(" UTC."),
         F.when(F.col("link").isNotNull(), F.concat(F.lit(" Dashboard: "), F.col("link"))).otherwise(
             F.lit("")
@@ -142,7 +142,7 @@ def points_alert_messages(checks: DataFrame) -> DataFrame:
         F.lit(", "),
         deviation,
         F.lit(" from its 24-hour mean, at "),
-        F.date_format("bucket", "yyyy-MM-dd HH:mm"),
+        utc_minute("bucket"),
         F.lit(" UTC."),
     )
     return fired.select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import safe_ratio
 from pulseboard.functions.text import whole_percent
-from pulseboard.functions.time import instant, time_range, utc_date
+from pulseboard.functions.time import in_period, instant, utc_date
 from pulseboard.operators.daily import LIKE, VIEW
 from pulseboard.operators.periods import report_day
 
@@ -46,7 +46,7 @@ def retention_cohorts(feed: DataFrame, as_of, cohorts: int = 15) -> DataFrame:
     ``D - cohorts`` to ``D - 1``; activity on the partial day ``D`` counts.
     """
     d = report_day(as_of)
-    sets = user_day_sets(feed.where(time_range("time", None, instant(as_of))))
+    sets = user_day_sets(in_period(feed, None, instant(as_of)))
     recent = sets.where(
         (F.col("start_day") >= F.date_sub(F.lit(d), cohorts)) & (F.col("start_day") < F.lit(d))
     )

@@ -1,7 +1,9 @@
 """Declared input schemas and loaders for the four product tables.
 
 Each table has a spec: its columns, the Spark type each is conformed to, the
-source types accepted for it, and which columns are required. ``conform``
+source types accepted for it, and which columns are required. A date
+partition column (``event_date``, as the ingest jobs write it) is kept when
+the source has one, so period filters can prune partitions. ``conform``
 checks a DataFrame against a spec once, at the source, and returns it with
 canonical names and types, so every operator downstream can address columns
 by name. It only reads the schema, so a bad input fails before any job runs.
@@ -39,6 +41,8 @@ class Column:
 class TableSpec:
     name: str
     columns: tuple = field(default_factory=tuple)
+    # Partition columns kept when the source has them (never invented).
+    passthrough: tuple = ("event_date",)
 
     @property
     def schema(self) -> T.StructType:
@@ -121,6 +125,9 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
             )
             continue
         exprs.append(F.col(f"`{found}`").cast(col.spark_type).alias(col.name))
+    for name in spec.passthrough:
+        if name in fields and isinstance(fields[name], T.DateType):
+            exprs.append(F.col(f"`{name}`"))
     if problems:
         raise SchemaError(f"{spec.name}: " + "; ".join(problems))
     return df.select(*exprs)
@@ -157,13 +164,19 @@ def load_monitors(spark: SparkSession, path: str, fmt: str = "parquet", **option
 
 @dataclass
 class Tables:
-    """The product tables of one folder of Parquet files, loaded lazily."""
+    """The product tables of one folder, loaded lazily.
+
+    Each table is ``<folder>/<name>.parquet`` (a file or a folder of files,
+    possibly partitioned by ``event_date``) unless ``paths`` names another
+    location for it.
+    """
 
     spark: SparkSession
     folder: str
+    paths: dict = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        return os.path.join(self.folder, f"{name}.parquet")
+        return self.paths.get(name) or os.path.join(self.folder, f"{name}.parquet")
 
     def feed(self) -> DataFrame:
         return load_feed(self.spark, self.path("feed_actions"))

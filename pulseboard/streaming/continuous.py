@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import clean_double, deviation_pct, round_half_even, safe_ratio
+from pulseboard.functions.time import utc_date
 from pulseboard.operators import anomaly
 from pulseboard.operators.anomaly import SIGMA_BACKTEST_SQL
 from pulseboard.operators.buckets import ALERT_SERIES_HISTORY_SQL, FEED_METRICS, MESSENGER_METRICS
@@ -179,7 +180,7 @@ def feed_daily_stream(feed: DataFrame, delay: str = DELAY) -> DataFrame:
             F.sum("views").cast("long").alias("views"),
             F.sum("likes").cast("long").alias("likes"),
         )
-        .select(F.to_date(F.col("window.start")).alias("date"), "dau", "views", "likes")
+        .select(utc_date(F.col("window.start")).alias("date"), "dau", "views", "likes")
         .withColumn("ctr", safe_ratio("likes", "views"))
     )
 

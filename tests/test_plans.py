@@ -40,3 +40,20 @@ def test_retention_scans_the_feed_once(spark, folder):
 def test_no_python_in_plans(spark, folder, name):
     p = plan(getattr(on_tables, name)(spark, folder))
     assert "EvalPython" not in p and "PythonUDF" not in p and "FlatMapGroupsInPandas" not in p
+
+
+def test_ingested_table_prunes_date_partitions(spark, folder, scratch):
+    from pulseboard.sources import ingest
+    from pulseboard.sources.tables import Tables
+
+    feed_dir = os.path.join(scratch, "feed")
+    ingest.ingest_feed_actions(spark, os.path.join(folder, "feed_actions.parquet"), feed_dir)
+    t = Tables(spark, folder, paths={"feed_actions": feed_dir})
+    from pulseboard.operators import buckets, daily
+
+    p = plan(buckets.feed_bucket_metrics(t.feed(), on_tables.ALERT_AS_OF))
+    assert "PartitionFilters: [isnotnull(event_date" in p and "event_date#" in p
+    assert "2026-10-18" in p and "2026-10-19" in p
+    same = daily.feed_daily_metrics(t.feed(), on_tables.REPORT_AS_OF).orderBy("date").collect()
+    base = on_tables.feed_daily_metrics(spark, folder).orderBy("date").collect()
+    assert same == base

@@ -69,3 +69,43 @@ def test_points_stream_drops_repeats(spark, data_root, scratch):
         F.col("tick") <= F.lit(w) - F.expr("INTERVAL 30 MINUTES")
     )
     _same(out.select(*batch.columns), batch)
+
+
+def test_late_rows_inside_and_behind_the_watermark(spark, scratch):
+    """One file per micro-batch; a restart between the second and third file.
+
+    A late row still inside the 30-minute delay joins its bucket; one behind
+    the watermark arrives after its bucket was emitted and is dropped.
+    """
+    from tests.helpers import feed_rows
+
+    inbox = os.path.join(scratch, "inbox")
+    batches = [
+        [(1, "view", "2024-01-09 12:00:00"), (2, "view", "2024-01-09 12:01:00")],
+        [(3, "view", "2024-01-09 13:00:00"), (4, "view", "2024-01-09 12:05:00")],  # late, inside
+        [(5, "view", "2024-01-09 12:10:00"), (6, "view", "2024-01-09 14:00:00")],  # late, behind
+        [(7, "view", "2024-01-10 00:00:00")],  # far ahead: closes the earlier buckets
+    ]
+    data, checkpoint = stream.stream_folders(scratch, "feed")
+
+    def write(i):
+        feed_rows(spark, batches[i]).coalesce(1).write.parquet(os.path.join(inbox, f"b{i}"))
+
+    def run():
+        s = spark.readStream.schema(feed_rows(spark, batches[0]).schema).option(
+            "maxFilesPerTrigger", "1"
+        ).parquet(inbox + "/*")
+        out = stream.feed_bucket_stream(conform(s, FEED_SPEC)).select("bucket", "active_users", "views")
+        stream.run_to_parquet(out, data, checkpoint)
+
+    write(0)
+    write(1)
+    run()
+    write(2)
+    write(3)
+    run()
+    got = {r.bucket.strftime("%H:%M"): (r.active_users, r.views) for r in spark.read.parquet(data).collect()}
+    assert got["12:00"] == (3, 3)
+    assert got["13:00"] == (1, 1)
+    assert got["14:00"] == (1, 1)
+    assert len(got) == 3
