@@ -147,6 +147,32 @@ def user_active_days(feed: DataFrame) -> DataFrame:
     )
 
 
+def stickiness_daily(feed: DataFrame, days: int = 7) -> DataFrame:
+    """Per date: DAU, users active in the trailing ``days`` days, and their ratio.
+
+    Each distinct (user, date) is copied to the ``days`` dates whose
+    trailing window holds it, then counted per date once per user: a fixed
+    fan-out of ``days`` copies instead of a sliding distinct count, with
+    every shuffle keyed by (date, user). Only dates with feed rows appear;
+    near the start of the table the window holds fewer days.
+    """
+    user_days = (
+        feed.where(F.col("user_id").isNotNull())
+        .select("user_id", utc_date("time").alias("date"))
+        .distinct()
+    )
+    dau = user_days.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
+    covered = user_days.select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "date"
+    ).select("user_id", F.date_add("date", F.col("k")).alias("date"))
+    wau = covered.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("wau"))
+    return (
+        dau.join(wau, "date", "inner")
+        .withColumn("stickiness", safe_ratio("dau", "wau"))
+        .select("date", "dau", "wau", "stickiness")
+    )
+
+
 # Reference SQL (DuckDB), written in join form: first-seen dates from one
 # scan, active days from another, joined on the user.
 
@@ -228,3 +254,18 @@ SELECT user_id, CAST(timezone('UTC', time) AS DATE) AS date,
 FROM feed_actions WHERE user_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+STICKINESS_DAILY_SQL = """
+WITH ud AS (
+  SELECT DISTINCT user_id, CAST(timezone('UTC', time) AS DATE) AS date
+  FROM feed_actions WHERE user_id IS NOT NULL),
+days AS (SELECT DISTINCT date FROM ud)
+SELECT d.date,
+       (SELECT count(*) FROM ud WHERE ud.date = d.date) AS dau,
+       (SELECT count(DISTINCT user_id) FROM ud
+         WHERE ud.date > d.date - INTERVAL 7 DAY AND ud.date <= d.date) AS wau,
+       CAST((SELECT count(*) FROM ud WHERE ud.date = d.date) AS DOUBLE)
+         / (SELECT count(DISTINCT user_id) FROM ud
+             WHERE ud.date > d.date - INTERVAL 7 DAY AND ud.date <= d.date) AS stickiness
+FROM days d
+"""

@@ -142,6 +142,10 @@ def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     return users.new_users_daily(Tables(spark, folder).feed())
 
 
+def stickiness_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return users.stickiness_daily(Tables(spark, folder).feed())
+
+
 def user_active_days(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_active_days(Tables(spark, folder).feed())
 

@@ -212,3 +212,16 @@ def test_histogram_constant_series(spark):
     rows = anomaly.metric_histogram(_series(spark, [1.0, 1.0, 1.0]), AS_OF).orderBy("bin").collect()
     assert [r["count"] for r in rows] == [0, 0, 0, 0, 0, 3, 0, 0, 0, 0]
     assert rows[0].lower == 0.5 and rows[-1].upper == pytest.approx(1.5)
+
+
+def test_null_users_take_no_part_in_retention(spark):
+    # The same activity with and without rows lacking a user.
+    base = [(3, "view", "2024-01-08 10:00:00"), (3, "view", "2024-01-09 10:00:00")]
+    nulls = [(None, "view", "2024-01-07 10:00:00"), (None, "like", "2024-01-08 11:00:00")]
+    a = users.retention_cohorts(conform(feed_rows(spark, base), FEED_SPEC), AS_OF)
+    b = users.retention_cohorts(conform(feed_rows(spark, base + nulls), FEED_SPEC), AS_OF)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted((r.start_day, r.day_n, r.users) for r in b.collect()) == [
+        (d("2024-01-08"), 0, 1),
+        (d("2024-01-08"), 1, 1),
+    ]

@@ -52,6 +52,7 @@ CASES = [
     (on_tables.first_seen_users, users.FIRST_SEEN_USERS_SQL),
     (on_tables.new_users_daily, users.NEW_USERS_DAILY_SQL),
     (on_tables.user_active_days, users.USER_ACTIVE_DAYS_SQL),
+    (on_tables.stickiness_daily, users.STICKINESS_DAILY_SQL),
     (on_tables.silent_buckets, buckets.SILENT_BUCKETS_SQL),
     (on_tables.feed_bucket_metrics, bind(buckets.FEED_BUCKET_METRICS_SQL, as_of=A)),
     (on_tables.messenger_bucket_metrics, bind(buckets.MESSENGER_BUCKET_METRICS_SQL, as_of=A)),
