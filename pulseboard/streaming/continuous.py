@@ -185,20 +185,40 @@ def feed_daily_stream(feed: DataFrame, delay: str = DELAY) -> DataFrame:
     )
 
 
-def run_to_parquet(df: DataFrame, out: str, checkpoint: str, available_now: bool = True, name: str | None = None):
+def run_to_parquet(
+    df: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+    state_partitions: int | None = None,
+):
     """Append a stream to a Parquet folder; process what is available and stop.
 
     With ``available_now`` the query drains the input (including the
     no-data batch that closes windows behind the final watermark) and
     returns; rerun it with the same checkpoint to pick up new files.
+
+    ``state_partitions`` sets how many partitions the stateful stages use
+    when the checkpoint is new (the count is then fixed in the checkpoint);
+    the default is the cluster's parallelism. The session's shuffle setting
+    is restored once the drained query returns.
     """
+    spark = df.sparkSession
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start(out)
-    if available_now:
+    if not available_now:
+        return writer.start(out)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start(out)
         query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
     return query
 
 

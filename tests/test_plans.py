@@ -57,3 +57,9 @@ def test_ingested_table_prunes_date_partitions(spark, folder, scratch):
     same = daily.feed_daily_metrics(t.feed(), on_tables.REPORT_AS_OF).orderBy("date").collect()
     base = on_tables.feed_daily_metrics(spark, folder).orderBy("date").collect()
     assert same == base
+
+
+@pytest.mark.parametrize("name", ["sigma_backtest", "points_backtest", "sigma_check", "feed_bucket_history"])
+def test_backtests_aggregate_by_hash(spark, folder, name):
+    p = plan(getattr(on_tables, name)(spark, folder))
+    assert "SortAggregate" not in p and "HashAggregate" in p
