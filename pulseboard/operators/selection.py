@@ -6,8 +6,8 @@ same time of day on previous days is tighter and alerts on what is unusual
 *for that hour*. This study backtests both detectors over all history for
 every series (the six monitored series and every segmented series) and
 several band widths, measures how much of each series' variance the time of
-day explains, and picks per series the most sensitive setting whose fresh
-alert rate stays within a budget (one alert a day by default).
+day explains, and picks per series the tightest band whose fresh alert rate
+stays within a paging budget (one alert every four days by default).
 
 ``seasonal_check`` runs the same-time-of-day detector at one evaluation
 instant, for alerting on the series where the study prefers it.
@@ -67,11 +67,18 @@ def _hits(value: Column, mean: Column, std: Column, k: float) -> Column:
     return F.coalesce((value > mean + kk * std) | (value < mean - kk * std), F.lit(False))
 
 
+def _spread() -> Column:
+    """Median relative spread ``std / |mean|`` of a detector's baselines."""
+    rel = F.try_divide(F.col("std"), F.abs(F.col("mean")))
+    return F.percentile_approx(rel, 0.5, 1000).alias("spread")
+
+
 def _rolling(series: DataFrame, ks: Sequence[float]) -> DataFrame:
     stats = anomaly.backtest_stats(series.select("series", "bucket", "value"), ["series"])
     fresh = stats.where(~F.col("is_stale"))
     return fresh.groupBy("series").agg(
         F.count(F.lit(1)).alias("ticks"),
+        _spread(),
         *[F.count_if(_hits(F.col("value"), F.col("mean"), F.col("std"), k)).alias(f"a{i}") for i, k in enumerate(ks)],
     ).withColumn("method", F.lit("rolling_24h"))
 
@@ -93,6 +100,7 @@ def _seasonal(series: DataFrame, ks: Sequence[float]) -> DataFrame:
     tested = series.select("series", "bucket", "value").join(baseline, ["series", "bucket"], "inner")
     return tested.groupBy("series").agg(
         F.count(F.lit(1)).alias("ticks"),
+        _spread(),
         *[F.count_if(_hits(F.col("value"), F.col("mean"), F.col("std"), k)).alias(f"a{i}") for i, k in enumerate(ks)],
     ).withColumn("method", F.lit("same_time_7d"))
 
@@ -119,7 +127,7 @@ def _cycle_strength(series: DataFrame, bucket_minutes: int = 15) -> DataFrame:
 def method_selection(
     series: DataFrame,
     ks: Sequence[float] = anomaly.K_SWEEP,
-    alerts_per_day: float = 1.0,
+    alerts_per_day: float = 0.25,
     bucket_minutes: int = 15,
 ) -> DataFrame:
     """One row per (series, method, k) with its backtest alert rate; ``chosen`` marks the pick.
@@ -128,10 +136,12 @@ def method_selection(
     (two backtests, the cycle strength and the attributes), so pass a
     written table rather than a plan over the raw events.
 
-    The pick is the candidate with the most fresh alerts within the budget
-    (``alerts_per_day`` per 96 tested buckets); if none fits, the one with
-    the fewest. Ties go to the seasonal method when the time of day explains
-    over half the variance, else to the rolling band, then to the larger k.
+    ``band`` is ``k`` times the detector's median relative spread: how wide
+    the band typically is, as a share of the baseline mean. The pick is the
+    tightest band whose fresh alert rate stays within the budget
+    (``alerts_per_day`` per 96 tested buckets, one every four days by
+    default): the most sensitive setting that does not page too often. If
+    no candidate fits, the one with the fewest alerts is chosen.
     """
     attrs = (
         series.select("series", "source", "metric", "segment").distinct()
@@ -143,30 +153,26 @@ def method_selection(
     )
     cands = (
         _rolling(series, ks).unionByName(_seasonal(series, ks))
-        .select("series", "method", "ticks", F.explode(cells).alias("c"))
-        .select("series", "method", "ticks", "c.k", "c.alerts")
+        .select("series", "method", "ticks", "spread", F.explode(cells).alias("c"))
+        .select("series", "method", "ticks", "spread", "c.k", "c.alerts")
         .join(_cycle_strength(series, bucket_minutes), "series", "left")
         .withColumn("alerts_per_day", F.col("alerts") * F.lit(float(per_day)) / F.col("ticks"))
+        .withColumn("band", F.col("k") * F.col("spread"))
     )
-    within = F.col("alerts_per_day") <= F.lit(float(alerts_per_day))
-    prefer_seasonal = F.coalesce(F.col("cycle_strength") > 0.5, F.lit(False))
-    method_rank = F.when((F.col("method") == "same_time_7d") == prefer_seasonal, 0).otherwise(1)
+    fits = F.col("alerts_per_day") <= F.lit(float(alerts_per_day))
+    # Larger is better: fitting first, then the narrower band, then fewer alerts.
     score = F.struct(
-        within.cast("int").alias("fits"),
-        F.when(within, F.col("alerts")).otherwise(-F.col("alerts")).alias("a"),
-        (-method_rank).alias("m"),
+        fits.alias("fits"),
+        F.when(fits, -F.coalesce(F.col("band"), F.lit(float("inf")))).otherwise(F.lit(0.0)).alias("b"),
+        (-F.col("alerts")).alias("a"),
+        F.col("method").alias("m"),
         F.col("k").alias("k"),
     )
-    best = cands.groupBy("series").agg(F.max(score).alias("best"))
-    picked = cands.join(best, "series").withColumn(
-        "chosen",
-        (F.col("best.fits") == within.cast("int"))
-        & (F.col("best.a") == F.when(within, F.col("alerts")).otherwise(-F.col("alerts")))
-        & (F.col("best.m") == -method_rank)
-        & (F.col("best.k") == F.col("k")),
-    )
+    scored = cands.withColumn("score", score)
+    best = scored.groupBy("series").agg(F.max("score").alias("best"))
+    picked = scored.join(best, "series").withColumn("chosen", F.col("score") == F.col("best"))
     return picked.join(attrs, "series").select(
-        "series", "source", "metric", "segment", "cycle_strength", "method", "k",
+        "series", "source", "metric", "segment", "cycle_strength", "method", "k", "band",
         "ticks", "alerts", "alerts_per_day", "chosen",
     )
 
