@@ -33,7 +33,7 @@ from pulseboard.plans import jobs
 from pulseboard.session import fresh_dir
 from pulseboard.sources import ingest
 from pulseboard.sources.sinks import read_table
-from pulseboard.sources.tables import Tables
+from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, POINT_SPEC, Tables
 from pulseboard.streaming import continuous as stream
 
 # Default evaluation instants (UTC): a daily report run and an alert run.
@@ -366,8 +366,8 @@ def _drain(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFram
 def _streams(spark: SparkSession, folder: str):
     t = Tables(spark, folder)
     return (
-        stream.read_stream(spark, t.path("feed_actions"), stream.FEED_STREAM_SPEC),
-        stream.read_stream(spark, t.path("message_actions"), stream.MESSAGE_STREAM_SPEC),
+        stream.read_stream(spark, t.path("feed_actions"), FEED_SPEC),
+        stream.read_stream(spark, t.path("message_actions"), MESSAGE_SPEC),
     )
 
 
@@ -403,7 +403,7 @@ def alert_stream_job(spark: SparkSession, folder: str, base: str | None = None)
 
 def stream_points_sigma_check(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     base = base or fresh_dir(spark, "stream_points")
-    pts = stream.read_stream(spark, Tables(spark, folder).path("metric_points"), stream.POINT_STREAM_SPEC)
+    pts = stream.read_stream(spark, Tables(spark, folder).path("metric_points"), POINT_SPEC)
     return _drain(spark, stream.points_sigma_check_stream(pts), base, "points")
 
 

@@ -31,7 +31,7 @@ from pulseboard.operators.anomaly import SIGMA_BACKTEST_SQL
 from pulseboard.operators.buckets import ALERT_SERIES_HISTORY_SQL, FEED_METRICS, MESSENGER_METRICS
 from pulseboard.operators.daily import FEED_DAILY_HISTORY_SQL, LIKE, VIEW
 from pulseboard.operators.points import POINTS_BACKTEST_SQL
-from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, POINT_SPEC, TableSpec, conform
+from pulseboard.sources.tables import TableSpec, conform
 
 DELAY = "30 minutes"
 
@@ -227,10 +227,6 @@ def stream_folders(base: str, name: str) -> tuple[str, str]:
     return os.path.join(base, name, "data"), os.path.join(base, name, "checkpoint")
 
 
-FEED_STREAM_SPEC = FEED_SPEC
-MESSAGE_STREAM_SPEC = MESSAGE_SPEC
-POINT_STREAM_SPEC = POINT_SPEC
-
 
 # Reference SQL (DuckDB): what a drained stream holds. W is each table's
 # greatest time minus the 30-minute delay; a bucket, day or tick is final

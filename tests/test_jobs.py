@@ -79,3 +79,25 @@ def test_ingest_rewrite_replaces_dates(spark, folder, scratch):
     raw = spark.read.parquet(src)
     assert back.count() == raw.count()
     assert "receiver_id" in back.columns and "reciever_id" not in back.columns
+
+
+def test_backfill_rerun_leaves_history_unchanged(spark, folder, scratch):
+    t = Tables(spark, folder)
+    first = sorted(map(tuple, jobs.run_alert_backfill(spark, t.feed(), t.messages(), scratch).collect()))
+    second = sorted(map(tuple, jobs.run_alert_backfill(spark, t.feed(), t.messages(), scratch).collect()))
+    assert first == second
+    dates = os.listdir(os.path.join(scratch, "anomaly_history"))
+    assert all(d.startswith("tick_date=") or d.startswith("_") or d.startswith(".") for d in dates)
+
+
+def test_command_line_prints_a_query(folder):
+    import subprocess
+    import sys
+
+    out = subprocess.run(
+        [sys.executable, "-m", "pulseboard", "feed_daily_metrics", folder, "--show", "3"],
+        capture_output=True, text=True, timeout=300,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "dau" in out.stdout and "ctr" in out.stdout
