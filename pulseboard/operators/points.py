@@ -27,6 +27,8 @@ def clean_points(points: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` on (series_id, bucket) keeps its map-side partial
     stage; the key includes the bucket, so a hot series still spreads.
+    Filter the period before calling this: a filter above the
+    de-duplication is not pushed through it to the scan.
     """
     return points.dropDuplicates(["series_id", "bucket"]).withColumn("value", clean_double("value"))
 
@@ -76,8 +78,9 @@ def points_histogram(
     points: DataFrame, as_of, bins: int = 10, bucket_minutes: int = 15, lookback_minutes: int = 1440
 ) -> DataFrame:
     """Ten-bin value distribution of every series over the last 24 hours."""
+    window = anomaly.within(points, as_of, bucket_minutes, lookback_minutes)
     return anomaly.metric_histogram(
-        clean_points(points), as_of, KEYS, bins, bucket_minutes, lookback_minutes
+        clean_points(window), as_of, KEYS, bins, bucket_minutes, lookback_minutes
     )
 
 

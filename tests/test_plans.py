@@ -63,3 +63,11 @@ def test_ingested_table_prunes_date_partitions(spark, folder, scratch):
 def test_backtests_aggregate_by_hash(spark, folder, name):
     p = plan(getattr(on_tables, name)(spark, folder))
     assert "SortAggregate" not in p and "HashAggregate" in p
+
+
+@pytest.mark.parametrize(
+    "name", ["points_histogram", "points_profile", "points_sigma_check", "points_alert_context"]
+)
+def test_points_window_reaches_the_scan(spark, folder, name):
+    p = plan(getattr(on_tables, name)(spark, folder))
+    assert "PushedFilters: [IsNotNull(bucket), GreaterThanOrEqual(bucket" in p
