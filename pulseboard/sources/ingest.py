@@ -34,12 +34,12 @@ def _ingest(raw: DataFrame, spec: TableSpec, out: str, fmt: str) -> DataFrame:
 
 def ingest_feed_actions(spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet", **options) -> DataFrame:
     """Validate raw feed files and write them partitioned by ``event_date``."""
-    return _ingest(read_source(spark, src, src_fmt, **options), FEED_SPEC, out, fmt)
+    return _ingest(read_source(spark, src, src_fmt, None, **options), FEED_SPEC, out, fmt)
 
 
 def ingest_message_actions(spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet", **options) -> DataFrame:
     """Validate raw message files, map ``reciever_id`` to ``receiver_id``, write by date."""
-    return _ingest(read_source(spark, src, src_fmt, **options), MESSAGE_SPEC, out, fmt)
+    return _ingest(read_source(spark, src, src_fmt, None, **options), MESSAGE_SPEC, out, fmt)
 
 
 # Reference SQL (DuckDB): the rows come back unchanged, with their date.

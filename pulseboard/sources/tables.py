@@ -133,33 +133,39 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*exprs)
 
 
-def read_source(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def read_source(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None, **options
+) -> DataFrame:
     """Read a table from a path or a catalog name.
 
     ``fmt="table"`` reads a catalog table by name; any other format goes
     through ``spark.read.format(fmt)`` with the given options (for example
-    ``fmt="jdbc"`` with ``url`` and ``dbtable``).
+    ``fmt="jdbc"`` with ``url`` and ``dbtable``). Text formats such as CSV
+    and JSON carry no types, so pass ``schema`` (for example a spec's
+    ``schema``) instead of inferring one.
     """
     if fmt == "table":
         return spark.table(path)
     reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load() if fmt == "jdbc" else reader.load(path)
 
 
-def load_feed(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    return conform(read_source(spark, path, fmt, **options), FEED_SPEC)
+def load_feed(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    return conform(read_source(spark, path, fmt, schema, **options), FEED_SPEC)
 
 
-def load_messages(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    return conform(read_source(spark, path, fmt, **options), MESSAGE_SPEC)
+def load_messages(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    return conform(read_source(spark, path, fmt, schema, **options), MESSAGE_SPEC)
 
 
-def load_points(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    return conform(read_source(spark, path, fmt, **options), POINT_SPEC)
+def load_points(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    return conform(read_source(spark, path, fmt, schema, **options), POINT_SPEC)
 
 
-def load_monitors(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    return conform(read_source(spark, path, fmt, **options), MONITOR_SPEC)
+def load_monitors(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    return conform(read_source(spark, path, fmt, schema, **options), MONITOR_SPEC)
 
 
 @dataclass

@@ -101,3 +101,14 @@ def test_command_line_prints_a_query(folder):
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "dau" in out.stdout and "ctr" in out.stdout
+
+
+def test_json_source_with_declared_schema(spark, folder, scratch):
+    from pulseboard.operators import daily
+    from pulseboard.sources.tables import FEED_SPEC, load_feed
+
+    src = os.path.join(scratch, "feed_json")
+    spark.read.parquet(os.path.join(folder, "feed_actions.parquet")).write.json(src)
+    feed = load_feed(spark, src, fmt="json", schema=FEED_SPEC.schema)
+    got = sorted(map(tuple, daily.feed_daily_history(feed).collect()))
+    assert got == sorted(map(tuple, on_tables.feed_daily_history(spark, folder).collect()))
