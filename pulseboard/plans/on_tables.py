@@ -48,43 +48,53 @@ NEXT_REPORT_AS_OF = "2026-10-27 10:58:00"
 
 
 def feed_daily_metrics(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Feed DAU, views, likes and CTR per date of the report week (the seven days before as_of's date)."""
     return daily.feed_daily_metrics(Tables(spark, folder).feed(), as_of)
 
 
 def feed_daily_summary(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Yesterday's feed metrics as the five-line report message; no row when yesterday is empty."""
     return reports.feed_daily_summary(feed_daily_metrics(spark, folder, as_of), as_of)
 
 
 def feed_weekly_trend(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Long data (date, metric, value) behind the four-panel weekly feed trend chart."""
     return reports.feed_weekly_trend(feed_daily_metrics(spark, folder, as_of))
 
 
 def messenger_daily_metrics(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Messages sent, distinct senders and distinct receivers per date of the report week."""
     return daily.messenger_daily_metrics(Tables(spark, folder).messages(), as_of)
 
 
 def messenger_daily_long(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The week's messenger metrics as labelled long rows for a grouped bar chart."""
     return reports.messenger_daily_long(messenger_daily_metrics(spark, folder, as_of))
 
 
 def retention_cohorts(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Active users of each of the 15 most recent first-seen cohorts on each later day."""
     return users.retention_cohorts(Tables(spark, folder).feed(), as_of)
 
 
 def retention_rates(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Share of each recent cohort active on each day offset, with a percent label."""
     return users.retention_rates(retention_cohorts(spark, folder, as_of))
 
 
 def retention_matrix(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Cohort retention as a heatmap matrix: one row per cohort, columns d0 to d15."""
     return users.retention_matrix(retention_rates(spark, folder, as_of))
 
 
 def audience_ratio(spark: SparkSession, folder: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Feed DAU over messenger senders per date of the week present on both sides."""
     t = Tables(spark, folder)
     return daily.audience_ratio(t.feed(), t.messages(), as_of)
 
 
 def series_head(spark: SparkSession, folder: str, as_of=REPORT_AS_OF, n: int = 10) -> DataFrame:
+    """The first rows of the retention cohort table, for a quick look at the oldest cohorts."""
     return peek.series_head(retention_cohorts(spark, folder, as_of), ["start_day", "day"], n)
 
 
@@ -92,65 +102,80 @@ def series_head(spark: SparkSession, folder: str, as_of=REPORT_AS_OF, n: int = 1
 
 
 def feed_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed DAU, views, likes and CTR for every date in the table."""
     return daily.feed_daily_history(Tables(spark, folder).feed())
 
 
 def messenger_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages sent, senders and receivers for every date in the table."""
     return daily.messenger_daily_history(Tables(spark, folder).messages())
 
 
 def audience_ratio_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed DAU over messenger senders for every date present in both tables."""
     t = Tables(spark, folder)
     return daily.audience_ratio_history(t.feed(), t.messages())
 
 
 def audience_overlap_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, users of both products, of the feed only and of the messenger only."""
     t = Tables(spark, folder)
     return daily.audience_overlap_daily(t.feed(), t.messages())
 
 
 def feed_daily_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily feed metrics split by platform and acquisition source, as stored."""
     return daily.feed_daily_by_segment(Tables(spark, folder).feed())
 
 
 def messenger_daily_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily messenger metrics split by sender platform and acquisition source."""
     return daily.messenger_daily_by_segment(Tables(spark, folder).messages())
 
 
 def feed_bucket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed active users, likes, views and rounded CTR for every 15-minute bucket."""
     return buckets.feed_buckets(Tables(spark, folder).feed())
 
 
 def messenger_bucket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Messenger senders and messages sent for every 15-minute bucket."""
     return buckets.messenger_buckets(Tables(spark, folder).messages())
 
 
 def alert_series_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The six monitored series over all history in one long table."""
     t = Tables(spark, folder)
     return jobs.alert_series_history(t.feed(), t.messages())
 
 
 def retention_all_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of every first-seen cohort on every later day, whole history."""
     return users.retention_all_cohorts(Tables(spark, folder).feed())
 
 
 def first_seen_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's first and last active day, active days and action count."""
     return users.first_seen_users(Tables(spark, folder).feed())
 
 
 def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, active feed users split into new and returning."""
     return users.new_users_daily(Tables(spark, folder).feed())
 
 
 def stickiness_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, DAU over the users active in the trailing seven days."""
     return users.stickiness_daily(Tables(spark, folder).feed())
 
 
 def user_active_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per user and date with actions, views and likes."""
     return users.user_active_days(Tables(spark, folder).feed())
 
 
 def silent_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of empty 15-minute buckets per source: outages the sigma test cannot see."""
     t = Tables(spark, folder)
     return buckets.silent_buckets(t.feed(), "feed").unionByName(
         buckets.silent_buckets(t.messages(), "messenger")
@@ -158,14 +183,17 @@ def silent_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_feed_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily feed metrics with a sketch-estimated DAU, for very large histories."""
     return approx.approx_feed_daily(Tables(spark, folder).feed())
 
 
 def approx_messenger_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily messenger metrics with sketch-estimated senders and receivers."""
     return approx.approx_messenger_daily(Tables(spark, folder).messages())
 
 
 def approx_bucket_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated active users per 15-minute bucket for both sources."""
     t = Tables(spark, folder)
     return approx.approx_bucket_active_users(t.feed(), t.messages())
 
@@ -174,22 +202,27 @@ def approx_bucket_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_bucket_metrics(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Feed bucket metrics over the last 24 closed hours: the alert run's feed input."""
     return buckets.feed_bucket_metrics(Tables(spark, folder).feed(), as_of)
 
 
 def messenger_bucket_metrics(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Messenger bucket metrics over the last 24 closed hours."""
     return buckets.messenger_bucket_metrics(Tables(spark, folder).messages(), as_of)
 
 
 def feed_bucket_by_segment(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Feed bucket metrics of the alert window split by platform."""
     return buckets.feed_bucket_by_segment(Tables(spark, folder).feed(), as_of)
 
 
 def series_tail(spark: SparkSession, folder: str, as_of=ALERT_AS_OF, n: int = 10) -> DataFrame:
+    """The ten latest buckets of the alert window's feed metrics."""
     return peek.series_tail(feed_bucket_metrics(spark, folder, as_of), ["bucket"], n)
 
 
 def alert_series(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The six monitored series of the alert window in one long table."""
     t = Tables(spark, folder)
     return buckets.alert_series(
         buckets.feed_bucket_metrics(t.feed(), as_of),
@@ -198,27 +231,33 @@ def alert_series(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFra
 
 
 def metric_profile(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Per monitored series: count, mean, spread and the latest point's deviation."""
     return anomaly.metric_profile(alert_series(spark, folder, as_of), as_of)
 
 
 def metric_histogram(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Ten-bin value distribution of each monitored series in the alert window."""
     return anomaly.metric_histogram(alert_series(spark, folder, as_of), as_of)
 
 
 def sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Three-sigma test of each monitored series' latest bucket against its 24-hour baseline."""
     return anomaly.sigma_check(alert_series(spark, folder, as_of), as_of)
 
 
 def alert_messages(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """One alert text per anomalous series, with its label and dashboard link."""
     return reports.alert_messages(sigma_check(spark, folder, as_of), Tables(spark, folder).monitors())
 
 
 def alert_context(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The alert window's rows of every series that fired, as chart data."""
     series = alert_series(spark, folder, as_of)
     return reports.alert_context(series, anomaly.sigma_check(series, as_of))
 
 
 def segment_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The three-sigma test of the six monitored metrics per client platform."""
     t = Tables(spark, folder)
     return segments.segment_sigma_check(t.feed(), t.messages(), as_of)
 
@@ -238,14 +277,17 @@ def seasonal_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) ->
 
 
 def sigma_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The three-sigma check at every 15-minute tick of history, in one batch."""
     return anomaly.sigma_backtest(alert_series_history(spark, folder))
 
 
 def alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per monitored series, fresh and stale alerts over all history."""
     return anomaly.alert_counts(sigma_backtest(spark, folder))
 
 
 def sigma_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh alerts per monitored series for band widths 2 to 4."""
     return anomaly.k_sweep(anomaly.backtest_stats(alert_series_history(spark, folder)))
 
 
@@ -253,31 +295,38 @@ def sigma_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_profile(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Per segmented series: count, mean, spread and latest point over the alert window."""
     return points.points_profile(Tables(spark, folder).points(), as_of)
 
 
 def points_histogram(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Ten-bin value distribution of every segmented series in the alert window."""
     return points.points_histogram(Tables(spark, folder).points(), as_of)
 
 
 def points_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Three-sigma test of every segmented series' latest point."""
     return points.points_sigma_check(Tables(spark, folder).points(), as_of)
 
 
 def points_alert_context(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The alert window's points of every segmented series that fired."""
     pts = Tables(spark, folder).points()
     return points.points_alert_context(pts, points.points_sigma_check(pts, as_of), as_of)
 
 
 def points_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The three-sigma check of every segmented series at every tick of history."""
     return points.points_backtest(Tables(spark, folder).points())
 
 
 def points_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segmented series, fresh and stale alerts over all history."""
     return points.points_alert_counts(Tables(spark, folder).points())
 
 
 def points_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh alerts per segmented series for band widths 2 to 4."""
     return points.points_k_sweep(Tables(spark, folder).points())
 
 
@@ -298,29 +347,34 @@ def anomaly_method_selection(spark: SparkSession, folder: str, out: str | None =
 
 
 def feed_report_job(spark: SparkSession, folder: str, as_of=REPORT_AS_OF, out: str | None = None) -> DataFrame:
+    """Run the daily feed report: write week metrics, trend data and the summary message."""
     out = out or fresh_dir(spark, "feed_report")
     return jobs.run_feed_report(spark, Tables(spark, folder).feed(), as_of, out)
 
 
 def app_report_job(spark: SparkSession, folder: str, as_of=REPORT_AS_OF, out: str | None = None) -> DataFrame:
+    """Run the daily app report: write messenger, retention and audience chart data."""
     t = Tables(spark, folder)
     out = out or fresh_dir(spark, "app_report")
     return jobs.run_app_report(spark, t.feed(), t.messages(), as_of, out)
 
 
 def alert_job(spark: SparkSession, folder: str, as_of=ALERT_AS_OF, out: str | None = None) -> DataFrame:
+    """Run one 15-minute alert tick: write series, checks, context and alert messages."""
     t = Tables(spark, folder)
     out = out or fresh_dir(spark, "alerts")
     return jobs.run_alerts(spark, t.feed(), t.messages(), t.monitors(), as_of, out)
 
 
 def alert_backfill_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Replay the alert schedule over all history and write every fresh anomaly."""
     t = Tables(spark, folder)
     out = out or fresh_dir(spark, "alert_backfill")
     return jobs.run_alert_backfill(spark, t.feed(), t.messages(), out)
 
 
 def points_alert_job(spark: SparkSession, folder: str, as_of=ALERT_AS_OF, out: str | None = None) -> DataFrame:
+    """Run one alert tick over every segmented series and write its alerts."""
     t = Tables(spark, folder)
     out = out or fresh_dir(spark, "points_alerts")
     return jobs.run_points_alerts(spark, t.points(), t.monitors(), as_of, out)
@@ -343,12 +397,14 @@ def report_tables_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_actions_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Validate the raw feed files and write them partitioned by event date."""
     out = out or fresh_dir(spark, "feed_ingest")
     ingest.ingest_feed_actions(spark, os.path.join(folder, "feed_actions.parquet"), out)
     return read_table(spark, out, ingest.FEED_TABLE)
 
 
 def message_actions_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Validate the raw message files, rename the recipient column, write by date."""
     out = out or fresh_dir(spark, "message_ingest")
     ingest.ingest_message_actions(spark, os.path.join(folder, "message_actions.parquet"), out)
     return read_table(spark, out, ingest.MESSAGE_TABLE)
@@ -372,6 +428,7 @@ def _streams(spark: SparkSession, folder: str):
 
 
 def stream_bucket_metrics(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Bucket metrics of both sources kept by two checkpointed streams."""
     base = base or fresh_dir(spark, "stream_bucket_metrics")
     feed, messages = _streams(spark, folder)
     cols = ["source", "metric", "bucket", "value"]
@@ -381,6 +438,7 @@ def stream_bucket_metrics(spark: SparkSession, folder: str, base: str | None = N
 
 
 def stream_sigma_check(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The three-sigma check at every closed tick, kept by two checkpointed streams."""
     base = base or fresh_dir(spark, "stream_sigma_check")
     feed, messages = _streams(spark, folder)
     f = _drain(spark, stream.sigma_check_stream(feed, "feed"), base, "feed")
@@ -389,6 +447,7 @@ def stream_sigma_check(spark: SparkSession, folder: str, base: str | None = None
 
 
 def alert_stream_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Continuous alerting: append each closed tick's fresh anomalies, per source."""
     base = base or fresh_dir(spark, "alert_stream")
     feed, messages = _streams(spark, folder)
     cols = ["tick", "source", "metric", "bucket", "value", "mean", "std", "deviation_pct"]
@@ -402,12 +461,14 @@ def alert_stream_job(spark: SparkSession, folder: str, base: str | None = None)
 
 
 def stream_points_sigma_check(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The three-sigma check of every segmented series from the points stream."""
     base = base or fresh_dir(spark, "stream_points")
     pts = stream.read_stream(spark, Tables(spark, folder).path("metric_points"), POINT_SPEC)
     return _drain(spark, stream.points_sigma_check_stream(pts), base, "points")
 
 
 def stream_feed_daily_metrics(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Daily feed metrics kept current by a checkpointed stream."""
     base = base or fresh_dir(spark, "stream_feed_daily")
     feed, _ = _streams(spark, folder)
     return _drain(spark, stream.feed_daily_stream(feed), base, "feed_daily")
