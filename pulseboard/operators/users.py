@@ -12,6 +12,8 @@ of joining two separate scans.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,6 +175,62 @@ def stickiness_daily(feed: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def first_seen(feed: DataFrame) -> DataFrame:
+    """``(user_id, first_day)``: each user's earliest active date in ``feed``."""
+    return (
+        feed.where(F.col("user_id").isNotNull())
+        .select("user_id", utc_date("time").alias("date"))
+        .groupBy("user_id")
+        .agg(F.min("date").alias("first_day"))
+    )
+
+
+def extend_first_seen(previous: DataFrame, recent_feed: DataFrame) -> DataFrame:
+    """A first-seen table updated with newer events.
+
+    ``previous`` is an earlier ``(user_id, first_day)`` table and
+    ``recent_feed`` the events since (re-read a few days back to take in late
+    rows). Taking the minimum is idempotent, so overlapping periods are safe.
+    The work is one aggregate over the user table and the recent events,
+    never over all history.
+    """
+    return (
+        previous.select("user_id", "first_day")
+        .unionByName(first_seen(recent_feed))
+        .groupBy("user_id")
+        .agg(F.min("first_day").alias("first_day"))
+    )
+
+
+def retention_cohorts_from_first_seen(
+    first_seen_table: DataFrame, feed: DataFrame, as_of, cohorts: int = 15
+) -> DataFrame:
+    """``retention_cohorts`` from a maintained first-seen table.
+
+    Equal to ``retention_cohorts`` when ``first_seen_table`` covers every
+    event before ``D``; events are read only from ``D - cohorts`` to
+    ``as_of``. Cohort users (first seen in the last ``cohorts`` days) are
+    joined to the distinct (user, day) rows of that period on the user.
+    """
+    d = report_day(as_of)
+    start = datetime.combine(d - timedelta(days=cohorts), datetime.min.time(), timezone.utc)
+    recent = first_seen_table.where(
+        (F.col("first_day") >= F.date_sub(F.lit(d), cohorts)) & (F.col("first_day") < F.lit(d))
+    ).select("user_id", F.col("first_day").alias("start_day"))
+    active = (
+        in_period(feed, start, instant(as_of))
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", utc_date("time").alias("day"))
+        .distinct()
+    )
+    return (
+        recent.join(active, "user_id", "inner")
+        .groupBy("start_day", "day")
+        .agg(F.count(F.lit(1)).alias("users"))
+        .select("start_day", "day", F.datediff("day", "start_day").cast("long").alias("day_n"), "users")
+    )
+
+
 # Reference SQL (DuckDB), written in join form: first-seen dates from one
 # scan, active days from another, joined on the user.
 

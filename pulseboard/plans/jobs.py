@@ -27,14 +27,15 @@ Output layout under ``out``::
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.functions.time import utc_date
+from pulseboard.functions.time import in_period, utc_date
 from pulseboard.operators import anomaly, buckets, daily, points, reports, users
-from pulseboard.operators.periods import run_id_for_day, run_id_for_tick
+from pulseboard.operators.periods import report_day, run_id_for_day, run_id_for_tick
 from pulseboard.sources.sinks import read_partition, read_table, with_columns_first, write_partitions
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, MONITOR_SPEC, POINT_SPEC, conform
 
@@ -107,21 +108,30 @@ def run_feed_report(spark: SparkSession, feed: DataFrame, as_of, out: str) -> Da
     return sent.select("job", "run_id", "text")
 
 
-def run_app_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, out: str) -> DataFrame:
+def run_app_report(
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, out: str,
+    first_seen: DataFrame | None = None,
+) -> DataFrame:
     """Daily app report: messenger chart data, retention matrix, audience ratio.
 
-    Returns one row per written part with the number of rows written.
+    With ``first_seen`` (a table kept by ``run_first_seen_update`` through
+    ``D``), retention reads only the last 16 days of events instead of all
+    history. Returns one row per written part with the number of rows written.
     """
     feed = conform(feed, FEED_SPEC)
     messages = conform(messages, MESSAGE_SPEC)
     run_id = run_id_for_day(as_of)
+    if first_seen is None:
+        cohorts = users.retention_cohorts(feed, as_of)
+    else:
+        cohorts = users.retention_cohorts_from_first_seen(first_seen, feed, as_of)
     parts = {
         "messenger": (
             reports.messenger_daily_long(daily.messenger_daily_metrics(messages, as_of)),
             MESSENGER_LONG,
         ),
         "retention": (
-            users.retention_matrix(users.retention_rates(users.retention_cohorts(feed, as_of))),
+            users.retention_matrix(users.retention_rates(cohorts)),
             RETENTION,
         ),
         "audience": (daily.audience_ratio(feed, messages, as_of), AUDIENCE),
@@ -137,6 +147,36 @@ def run_app_report(spark: SparkSession, feed: DataFrame, messages: DataFrame, as
     return counts
 
 
+FIRST_SEEN = _schema(("user_id", L), ("first_day", DT))
+
+
+def run_first_seen_update(
+    spark: SparkSession, feed: DataFrame, through, out: str,
+    previous: str | None = None, late_days: int = 2,
+) -> DataFrame:
+    """Write the first-seen table covering events before the date of ``through``.
+
+    Without ``previous`` it is built from all history (once). With the path
+    of the previous snapshot, only events from ``late_days`` before that
+    snapshot's newest first day (which is at or before the last day it
+    covers) are read, which takes in rows that arrived late. Each snapshot is a new folder, ``out``, so a failed run
+    never damages the table it reads from. Returns the snapshot read back.
+    """
+    feed = conform(feed, FEED_SPEC)
+    end = datetime.combine(report_day(through), datetime.min.time(), timezone.utc)
+    if previous is None:
+        table = users.first_seen(in_period(feed, None, end))
+    else:
+        prev = read_table(spark, previous, FIRST_SEEN)
+        covered = prev.agg(F.max("first_day")).first()[0]
+        since = None
+        if covered is not None:
+            since = datetime.combine(covered, datetime.min.time(), timezone.utc) - timedelta(days=late_days)
+        table = users.extend_first_seen(prev, in_period(feed, since, end))
+    table.write.mode("errorifexists").parquet(out)
+    return read_table(spark, out, FIRST_SEEN)
+
+
 def run_alerts(
     spark: SparkSession, feed: DataFrame, messages: DataFrame, monitors: DataFrame, as_of, out: str,
     bucket_minutes: int = 15, lookback_minutes: int = 1440,

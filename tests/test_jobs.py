@@ -112,3 +112,40 @@ def test_json_source_with_declared_schema(spark, folder, scratch):
     feed = load_feed(spark, src, fmt="json", schema=FEED_SPEC.schema)
     got = sorted(map(tuple, daily.feed_daily_history(feed).collect()))
     assert got == sorted(map(tuple, on_tables.feed_daily_history(spark, folder).collect()))
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_incremental_first_seen_matches_full_history(spark, data_root, sample, scratch):
+    from pulseboard.operators import users
+
+    folder = os.path.join(data_root, sample)
+    t = Tables(spark, folder)
+    early = os.path.join(scratch, "first_seen_early")
+    full = os.path.join(scratch, "first_seen_full")
+    later = os.path.join(scratch, "first_seen_later")
+    jobs.run_first_seen_update(spark, t.feed(), "2026-10-01 00:00:00", early)
+    inc = jobs.run_first_seen_update(spark, t.feed(), on_tables.REPORT_AS_OF, later, previous=early)
+    whole = jobs.run_first_seen_update(spark, t.feed(), on_tables.REPORT_AS_OF, full)
+    assert sorted(map(tuple, inc.collect())) == sorted(map(tuple, whole.collect()))
+
+    fast = users.retention_cohorts_from_first_seen(inc, t.feed(), on_tables.REPORT_AS_OF)
+    slow = users.retention_cohorts(t.feed(), on_tables.REPORT_AS_OF)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+
+
+def test_app_report_with_first_seen_reads_recent_events_only(spark, folder, scratch):
+    from pulseboard.operators import users
+
+    t = Tables(spark, folder)
+    fs = jobs.run_first_seen_update(spark, t.feed(), on_tables.REPORT_AS_OF, os.path.join(scratch, "fs"))
+    a = jobs.run_app_report(spark, t.feed(), t.messages(), on_tables.REPORT_AS_OF, os.path.join(scratch, "a"))
+    b = jobs.run_app_report(
+        spark, t.feed(), t.messages(), on_tables.REPORT_AS_OF, os.path.join(scratch, "b"), first_seen=fs
+    )
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    ra = read_table(spark, os.path.join(scratch, "a", "retention"), jobs.RETENTION)
+    rb = read_table(spark, os.path.join(scratch, "b", "retention"), jobs.RETENTION)
+    assert sorted(map(tuple, ra.collect())) == sorted(map(tuple, rb.collect()))
+    p = users.retention_cohorts_from_first_seen(fs, t.feed(), on_tables.REPORT_AS_OF)
+    plan = p._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(time,2026-10-05" in plan
