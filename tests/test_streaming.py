@@ -109,3 +109,17 @@ def test_late_rows_inside_and_behind_the_watermark(spark, scratch):
     assert got["13:00"] == (1, 1)
     assert got["14:00"] == (1, 1)
     assert len(got) == 3
+
+
+def test_state_is_evicted_behind_the_watermark(spark, data_root, scratch):
+    """After a drain only the open tail stays in state, not the history."""
+    src = os.path.join(data_root, "sf0.01", "feed_actions.parquet")
+    feed = stream.read_stream(spark, src, FEED_SPEC)
+    data, checkpoint = stream.stream_folders(scratch, "feed")
+    query = stream.run_to_parquet(stream.sigma_check_stream(feed, "feed"), data, checkpoint)
+    rows_in = spark.read.parquet(src).count()
+    held = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
+    # Per-user state of the last buckets, one bucket row per open bucket, and
+    # at most a day of sliding windows for the four metrics.
+    assert sum(held) < 0.05 * rows_in
+    assert max(held) <= 4 * 97 + 1000
