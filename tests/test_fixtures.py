@@ -225,3 +225,29 @@ def test_null_users_take_no_part_in_retention(spark):
         (d("2024-01-08"), 0, 1),
         (d("2024-01-08"), 1, 1),
     ]
+
+
+def _daily_pattern(spark, days, last_value, end="2024-01-10 10:45:00"):
+    """A series with a bucket every 15 minutes whose value depends on the time of day."""
+    last = utc(end) - dt.timedelta(minutes=15)
+    n = days * 96
+    rows = []
+    for i in range(n):
+        b = last - dt.timedelta(minutes=15 * (n - 1 - i))
+        slot = (b.hour * 4 + b.minute // 15)
+        day = (last - b).days
+        rows.append(("s", "m", b, float(100 + slot + (day % 3))))
+    rows[-1] = ("s", "m", last, last_value)
+    return spark.createDataFrame(rows, SERIES_SCHEMA)
+
+
+def test_seasonal_check_compares_the_same_slot(spark):
+    from pulseboard.operators.selection import seasonal_check
+
+    # The last bucket is 10:30; earlier 10:30 values are 142 + (d % 3) for d = 1..7.
+    normal = seasonal_check(_daily_pattern(spark, 8, 143.0), AS_OF).collect()[0]
+    assert normal.n == 7 and normal.is_anomaly is False
+    spike = seasonal_check(_daily_pattern(spark, 8, 160.0), AS_OF).collect()[0]
+    assert spike.is_anomaly is True and spike.bucket == t("2024-01-10 10:30")
+    short = seasonal_check(_daily_pattern(spark, 3, 160.0), AS_OF).collect()[0]
+    assert short.n == 2 and short.mean is None and short.is_anomaly is False
