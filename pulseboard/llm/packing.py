@@ -81,9 +81,9 @@ class Packings:
             rooms |= 1 << room - length
         return sequences
 
-    def first(self) -> list[list[int]]:
-        """A packing of all items, longest first but for small random changes."""
-        blurred = np.array(self.lengths) * (1 + 0.05 * self.random.random(len(self.lengths)))
+    def first(self, blur: float) -> list[list[int]]:
+        """A packing of all items, longest first but for random changes of their order."""
+        blurred = np.array(self.lengths) * (1 + blur * self.random.random(len(self.lengths)))
         return self.best_fit([], np.argsort(-blurred, kind="stable").tolist())
 
     def fill(self, sequence: list[int]) -> int:
@@ -105,7 +105,7 @@ class Packings:
 
     def evolve(self, population: list[list[list[int]]], people: int, generations: int) -> list[list[int]]:
         while len(population) < people and min(map(len, population), default=self.least + 1) > self.least:
-            population.append(self.first())
+            population.append(self.first(0.05 if population else 0.0))
         population.sort(key=self.score)
         for _ in range(generations):
             if len(population[0]) <= self.least:
