@@ -153,5 +153,5 @@ def read_documents(files: DataFrame) -> DataFrame:
                 out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
                 yield out.astype({"doc_id": "Int64"})
 
-    one_each = files.select("file", "start").repartition(F.col("file"))
+    one_each = files.select("file", "start").repartition(max(1, files.count()))
     return one_each.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

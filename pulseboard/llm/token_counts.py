@@ -20,27 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.common import by_size
-from pulseboard.llm.tokens import WORD_START
+from pulseboard.llm.tokens import BYTE_LEVEL, WORD_START, byte_symbols
 
-#: How byte-level vocabularies of this family split a text before merging.
-PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+PRE_TOKEN = regex.compile(BYTE_LEVEL)
 NO_RANK = np.iinfo(np.int64).max
 
 
-def byte_symbols() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the
-    characters from U+0100 on, in order.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class MergeCounter:
     """Counts tokens with the merges of a byte-level ``tokenizers`` file."""
 
@@ -50,7 +35,7 @@ class MergeCounter:
         vocab = spec["model"]["vocab"]
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
         self.of_byte = np.zeros(256, dtype=np.int64)
-        for symbol, byte in byte_symbols().items():
+        for byte, symbol in byte_symbols().items():
             self.of_byte[byte] = vocab[symbol]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], dtype=np.int64)

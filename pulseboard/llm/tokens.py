@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
-from functools import lru_cache
+import unicodedata
+from array import array
+from functools import lru_cache, partial
 from itertools import chain
 
-import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 #: A single space before a visible character starts a new word for every tokenizer
@@ -14,48 +17,108 @@ from tokenizers import Tokenizer
 WORD_START = re.compile(r" (?=\S)")
 
 
+#: How byte-level vocabularies split a text by default.
+BYTE_LEVEL = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+
+
+def byte_symbols() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the
+    characters from U+0100 on, in order.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+def lower(word: str) -> str:
+    """Lower case character by character, whatever stands beside it."""
+    return word.lower() if word.isascii() else "".join(map(str.lower, word))
+
+
+class WordSplitter:
+    """What a tokenizer file does with a word before merging: its clean-up and its split."""
+
+    def __init__(self, spec: dict):
+        normalizer, splitter = spec.get("normalizer"), spec["pre_tokenizer"]
+        steps = (normalizer or {}).get("normalizers", [normalizer] if normalizer else [])
+        parts = splitter.get("pretokenizers", [splitter])
+        self.clean_up = []
+        for step in steps:
+            if step["type"] in ("NFC", "NFD", "NFKC", "NFKD"):
+                self.clean_up.append(partial(unicodedata.normalize, step["type"]))
+            elif step["type"] == "Lowercase":
+                self.clean_up.append(lower)
+            elif step != {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+                raise ValueError(f"unknown clean-up: {step}")
+        if parts[-1]["type"] != "ByteLevel" or parts[-1]["add_prefix_space"] or len(parts) > 2:
+            raise ValueError(f"unknown split: {splitter}")
+        pattern = BYTE_LEVEL
+        if len(parts) == 2:
+            if (parts[0]["behavior"], parts[0]["invert"], parts[1]["use_regex"]) != ("Removed", True, False):
+                raise ValueError(f"unknown split: {splitter}")
+            pattern = parts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self.find = regex.compile(pattern).findall
+
+    def __call__(self, word: str) -> list[str]:
+        for step in self.clean_up:
+            word = step(word)
+        return self.find(word)
+
+
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` file, remembering the ids of words.
+    """Encodes texts with a byte-level ``tokenizers`` file, remembering the ids of words.
 
     The ids equal those of the library for the whole text, without added special
-    tokens, truncation or padding. Texts that contain a special token's string go
-    to the library whole. ``room`` bounds the memory for words, in bytes of text
-    and ids; beyond it the memory starts anew.
+    tokens, truncation or padding. The library's model merges each distinct part of a
+    word once; texts that contain a special token's string go to the library whole.
+    ``room`` bounds the memory for words, in bytes of text and ids; beyond it the
+    memory starts anew.
     """
 
-    def __init__(self, path: str, room: int = 24_000_000):
+    def __init__(self, path: str, room: int = 40_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
+        self.split = WordSplitter(json.loads(self.tokenizer.to_str()))
+        self.symbols = byte_symbols()  # a byte's number is that of its Latin-1 character
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.room = self.left = room
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def part_ids(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            tokens = self.merge(part.encode().decode("latin-1").translate(self.symbols))
+            ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
+            self.left -= len(part) + len(ids)
+        return ids
+
+    def word_ids(self, word: str) -> bytes:
+        return b"".join(map(self.part_ids, self.split(word)))
 
-    def library_ids(self, texts: list[str]) -> list[bytes]:
-        found = []
-        for i in range(0, len(texts), 2000):
-            batch = self.tokenizer.encode_batch_fast(texts[i : i + 2000], add_special_tokens=False)
-            found += [np.array(e.ids, dtype="<u4").tobytes() for e in batch]
-        return found
+    def whole_ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if self.left < 0:
-            self.words, self.left = {}, self.room
-        whole = {i for i, text in enumerate(texts) if any(s in text for s in self.special)}
-        split = [[""] if i in whole else WORD_START.split(text) for i, text in enumerate(texts)]
-        heads = [parts.pop(0) for parts in split]
-        new = list(set(chain.from_iterable(split)).difference(self.words))
-        for word, ids in zip(new, self.library_ids([f" {word}" for word in new]), strict=True):
-            self.words[word] = ids
+            self.words, self.parts, self.left = {}, {}, self.room
+        split = [WORD_START.split(text) for text in texts]
+        heads = [self.word_ids(parts.pop(0)) for parts in split]
+        for word in set(chain.from_iterable(split)).difference(self.words):
+            ids = self.words[word] = self.word_ids(f" {word}")
             self.left -= len(word) + len(ids)
-        found = [
-            head + b"".join(map(self.words.__getitem__, parts))
-            for head, parts in zip(self.library_ids(heads), split, strict=True)
+        return [
+            self.whole_ids(text) if any(s in text for s in self.special) else head + b"".join(map(self.words.__getitem__, parts))
+            for text, head, parts in zip(texts, heads, split, strict=True)
         ]
-        for i, ids in zip(sorted(whole), self.library_ids([texts[i] for i in sorted(whole)]), strict=True):
-            found[i] = ids
-        return found
 
 
 @lru_cache(maxsize=1)
