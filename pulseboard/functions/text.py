@@ -13,9 +13,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def formatted(pattern: str, value: Column) -> Column:
+    """``value`` in a ``format_string`` pattern; NULL stays NULL instead of reading ``null``."""
+    return F.when(value.isNotNull(), F.format_string(pattern, value))
+
+
 def whole_number(c: str | Column) -> Column:
     """A count as digits without separators (``1234``), NULL stays NULL."""
-    return F.format_string("%d", F.rint(_col(c)).cast("long"))
+    return formatted("%d", F.rint(_col(c)).cast("long"))
 
 
 def fixed_or_na(c: str | Column, places: int, na: str = "n/a") -> Column:
@@ -25,12 +30,12 @@ def fixed_or_na(c: str | Column, places: int, na: str = "n/a") -> Column:
     half-even value shown elsewhere.
     """
     rounded = round_half_even(c, places)
-    return F.coalesce(F.format_string(f"%.{places}f", rounded), F.lit(na))
+    return F.coalesce(formatted(f"%.{places}f", rounded), F.lit(na))
 
 
 def whole_percent(c: str | Column) -> Column:
     """A share as a whole percent with a sign, such as ``'37%'``."""
-    return F.format_string("%d%%", F.rint(_col(c) * F.lit(100.0)).cast("long"))
+    return formatted("%d%%", F.rint(_col(c) * F.lit(100.0)).cast("long"))
 
 
 def utc_minute(c: str | Column) -> Column:

@@ -67,16 +67,16 @@ def utc_date(col: str | Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-PARTITION_DATE = "event_date"
+#: What loaders call a column that the caller declares to be the UTC date of ``time``.
+PARTITION_DATE = "utc_event_date"
 
 
 def in_period(df, start: datetime | None, end: datetime | None, col: str = "time"):
     """Rows of ``df`` with ``start <= time < end``.
 
     The predicate is on the raw time column, so it reaches the Parquet scan.
-    When the table also carries the ``event_date`` partition column (the
-    UTC date of ``time``, as the ingest jobs write it), the matching date
-    range is added too, so whole partitions outside the period are never
+    When the table was loaded with a declared date column (the UTC date of
+    ``time``, as the ingest jobs write it), the matching date range is added too, so whole partitions outside the period are never
     listed or read.
     """
     out = df.where(time_range(col, start, end))

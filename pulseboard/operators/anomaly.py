@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import deviation_pct
-from pulseboard.functions.time import MINUTE_MICROS, bucket_start
+from pulseboard.functions.time import DAY_MICROS, MINUTE_MICROS, bucket_start
 from pulseboard.operators.buckets import ALERT_SERIES_HISTORY_SQL, ALERT_SERIES_SQL
 from pulseboard.operators.periods import alert_window, tick
 
@@ -114,7 +114,7 @@ def sigma_check(
 
     ``thresholds`` optionally gives a per-series band width: a configuration
     table with some of ``keys`` and a ``k`` column (for example the monitor
-    table), broadcast to the profiles. Series without an entry use ``k``.
+    table). Series without an entry use ``k``.
     ``attributes`` is passed to ``metric_profile``.
     """
     t = tick(as_of, bucket_minutes)
@@ -123,7 +123,7 @@ def sigma_check(
     width: float | Column = k
     if thresholds is not None:
         on = [c for c in (*keys, *extra) if c in thresholds.columns]
-        conf = F.broadcast(thresholds.select(*on, F.col("k").cast("double").alias("_k")))
+        conf = thresholds.select(*on, F.col("k").cast("double").alias("_k"))
         prof = prof.join(conf, on, "left")
         width = F.coalesce(F.col("_k"), F.lit(float(k)))
     stale_before = F.lit(t) - F.expr(f"INTERVAL {bucket_minutes} MINUTES")
@@ -137,15 +137,28 @@ def sigma_check(
     )
 
 
-def tick_copies(series: DataFrame, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:
-    """Each bucket row once for every tick whose window ``[tick - lookback, tick)`` holds it."""
+def tick_copies(
+    series: DataFrame, keys: Sequence[str], bucket_minutes: int = 15, lookback_minutes: int = 1440
+) -> DataFrame:
+    """Each bucket row once for every tick whose window ``[tick - lookback, tick)`` holds it.
+
+    A row first goes to each day (``_day``) that has such ticks, where all rows of a
+    series and day meet; only there is it copied to the day's ticks. Grouping by the
+    keys, ``_day`` and tick then needs no further shuffle.
+    """
     step = bucket_minutes * MINUTE_MICROS
     span = lookback_minutes * MINUTE_MICROS
     b = F.unix_micros("bucket")
     first = F.unix_micros(bucket_start("bucket", bucket_minutes)) + F.lit(step)
     last = b + F.lit(span)
     last = last - F.pmod(last, F.lit(step))
-    copies = series.withColumn("_tick", F.explode(F.sequence(first, last, F.lit(step))))
+    day = F.lit(DAY_MICROS)
+    days = F.sequence(first - F.pmod(first, day), last - F.pmod(last, day), day)
+    by_day = series.where(first <= last).withColumn("_day", F.explode(days)).repartition(*keys, "_day")
+    from_tick = F.greatest(first, F.col("_day"))
+    to_tick = F.least(last, F.col("_day") + day - F.lit(step))
+    ticks = F.when(from_tick <= to_tick, F.sequence(from_tick, to_tick, F.lit(step)))
+    copies = by_day.withColumn("_tick", F.explode(ticks))
     return copies.withColumn("tick", F.timestamp_micros("_tick")).drop("_tick")
 
 
@@ -156,7 +169,8 @@ def backtest_stats(
     lookback_minutes: int = 1440,
 ) -> DataFrame:
     """Profile of every series at every tick of history, with ``is_stale``."""
-    stats = _stats(["tick", *keys], tick_copies(series, bucket_minutes, lookback_minutes))
+    copies = tick_copies(series, keys, bucket_minutes, lookback_minutes)
+    stats = _stats(["tick", "_day", *keys], copies).drop("_day")
     stale = F.col("bucket") < F.col("tick") - F.expr(f"INTERVAL {bucket_minutes} MINUTES")
     return _finish(stats).withColumn("is_stale", stale)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import round_half_even
-from pulseboard.functions.text import fixed_or_na, utc_minute, whole_number
+from pulseboard.functions.text import fixed_or_na, formatted, utc_minute, whole_number
 from pulseboard.operators.anomaly import SIGMA_CHECK_SQL
 from pulseboard.operators.buckets import ALERT_SERIES_SQL
 from pulseboard.operators.daily import FEED_DAILY_METRICS_SQL, MESSENGER_DAILY_METRICS_SQL
@@ -96,7 +96,7 @@ def alert_messages(checks: DataFrame, monitors: DataFrame) -> DataFrame:
     joined = fired.join(conf, ["source", "metric"], "left").withColumn(
         "label", F.coalesce("label", "metric")
     )
-    deviation = F.coalesce(F.format_string("%+.2f%%", "deviation_pct"), F.lit("n/a"))
+    deviation = F.coalesce(formatted("%+.2f%%", F.col("deviation_pct")), F.lit("n/a"))
     text = F.concat(
         F.col("label"),
         F.lit(" ("),
@@ -126,11 +126,10 @@ def alert_context(series: DataFrame, checks: DataFrame, keys: Sequence[str] = ("
 def points_alert_messages(checks: DataFrame) -> DataFrame:
     """One alert text per anomalous segmented series.
 
-    The value is printed as stored (``123.0``, ``0.261``), since a segmented
-    feed can carry any metric; a NULL segment reads ``all``.
+    A NULL segment reads ``all``.
     """
     fired = checks.where("is_anomaly")
-    deviation = F.coalesce(F.format_string("%+.2f%%", "deviation_pct"), F.lit("n/a"))
+    deviation = F.coalesce(formatted("%+.2f%%", F.col("deviation_pct")), F.lit("n/a"))
     text = F.concat(
         F.col("source"),
         F.lit(" "),
@@ -138,7 +137,7 @@ def points_alert_messages(checks: DataFrame) -> DataFrame:
         F.lit(" ["),
         F.coalesce(F.col("segment"), F.lit("all")),
         F.lit("] is "),
-        F.coalesce(F.col("value").cast("string"), F.lit("n/a")),
+        value_text(),
         F.lit(", "),
         deviation,
         F.lit(" from its 24-hour mean, at "),

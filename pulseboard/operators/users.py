@@ -29,8 +29,9 @@ def user_day_sets(feed: DataFrame) -> DataFrame:
     return (
         feed.where(F.col("user_id").isNotNull())
         .select("user_id", utc_date("time").alias("date"))
+        .distinct()  # a hash aggregate collapses the events before days are collected
         .groupBy("user_id")
-        .agg(F.collect_set("date").alias("days"))
+        .agg(F.collect_list("date").alias("days"))
         .withColumn("start_day", F.array_min("days"))
     )
 

@@ -2,8 +2,8 @@
 
 Each job takes its input DataFrames (conformed here, so a bad input fails
 before any work), an explicit ``as_of`` and an output folder. Outputs are
-partitioned by run id and written with dynamic partition overwrite, so a
-rerun or retry replaces its own run and nothing else. Intermediate results
+partitioned by run id, and a rerun or retry replaces its own run's folder, also
+by an empty result, and nothing else. Intermediate results
 used more than once are written first and read back, which cuts the lineage:
 a lost executor re-reads a small written table instead of recomputing the
 scan.
@@ -27,16 +27,15 @@ Output layout under ``out``::
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.functions.time import in_period, utc_date
+from pulseboard.functions.time import utc_date
 from pulseboard.operators import anomaly, buckets, daily, points, reports, users
-from pulseboard.operators.periods import report_day, run_id_for_day, run_id_for_tick
-from pulseboard.sources.sinks import read_partition, read_table, with_columns_first, write_partitions
+from pulseboard.operators.periods import run_id_for_day, run_id_for_tick
+from pulseboard.sources.sinks import read_table, write_run
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, MONITOR_SPEC, POINT_SPEC, conform
 
 S, L, D, TS, DT, B = (
@@ -84,11 +83,8 @@ POINT_OUTBOX = _schema(
 
 def _write_run(df: DataFrame, out: str, name: str, schema: T.StructType, run_id: str, job: str | None = None) -> DataFrame:
     """Write one run's rows of a table and return them read back."""
-    path = os.path.join(out, name)
-    tags = {"job": job, "run_id": run_id} if job else {"run_id": run_id}
-    tagged = with_columns_first(df, **tags).select(*[f.name for f in schema.fields])
-    write_partitions(tagged, path, list(tags))
-    return read_partition(df.sparkSession, path, schema, **tags)
+    run = {"job": job, "run_id": run_id} if job else {"run_id": run_id}
+    return write_run(df, os.path.join(out, name), schema, **run)
 
 
 def run_feed_report(spark: SparkSession, feed: DataFrame, as_of, out: str) -> DataFrame:
@@ -151,28 +147,20 @@ FIRST_SEEN = _schema(("user_id", L), ("first_day", DT))
 
 
 def run_first_seen_update(
-    spark: SparkSession, feed: DataFrame, through, out: str,
-    previous: str | None = None, late_days: int = 2,
+    spark: SparkSession, feed: DataFrame, out: str, previous: str | None = None,
 ) -> DataFrame:
-    """Write the first-seen table covering events before the date of ``through``.
+    """Write each user's first day.
 
-    Without ``previous`` it is built from all history (once). With the path
-    of the previous snapshot, only events from ``late_days`` before that
-    snapshot's newest first day (which is at or before the last day it
-    covers) are read, which takes in rows that arrived late. Each snapshot is a new folder, ``out``, so a failed run
-    never damages the table it reads from. Returns the snapshot read back.
+    Without ``previous``, ``feed`` is all history. With the path of the previous
+    snapshot, ``feed`` is every row that has arrived since, whatever its date, so a
+    late row moves its user's first day back. Each snapshot is a new folder, ``out``,
+    so a failed run never damages the table it reads from. Returns the snapshot read back.
     """
     feed = conform(feed, FEED_SPEC)
-    end = datetime.combine(report_day(through), datetime.min.time(), timezone.utc)
     if previous is None:
-        table = users.first_seen(in_period(feed, None, end))
+        table = users.first_seen(feed)
     else:
-        prev = read_table(spark, previous, FIRST_SEEN)
-        covered = prev.agg(F.max("first_day")).first()[0]
-        since = None
-        if covered is not None:
-            since = datetime.combine(covered, datetime.min.time(), timezone.utc) - timedelta(days=late_days)
-        table = users.extend_first_seen(prev, in_period(feed, since, end))
+        table = users.extend_first_seen(read_table(spark, previous, FIRST_SEEN), feed)
     table.write.mode("errorifexists").parquet(out)
     return read_table(spark, out, FIRST_SEEN)
 
@@ -226,7 +214,7 @@ def run_alert_backfill(
         utc_date("tick").alias("tick_date"),
     )
     path = os.path.join(out, "anomaly_history")
-    write_partitions(fresh, path, ["tick_date"])
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tick_date").parquet(path)
     return read_table(spark, path, ANOMALIES).drop("tick_date")
 
 

@@ -3,9 +3,10 @@
 The input schema is checked before anything is computed, so a file set
 missing a required column (or holding one of an unusable type) fails the job
 with nothing written. Rows are kept exactly as they arrive, repeats and
-dirty values included; the metrics decide what counts. The write replaces
-only the event dates present in the input, so re-ingesting a day replaces
-it instead of duplicating it. No shuffle is added before the write: input
+dirty values included; the metrics decide what counts. A full load replaces the
+event dates present in the input. Files that arrive bit by bit are written with a
+``batch`` name: a batch has its own folder and replaces only itself, so late rows
+join the earlier ones of their date. Text formats need a declared ``schema``. No shuffle is added before the write: input
 files are roughly time-ordered, so each task touches few dates, and a hot
 date is written by many tasks in parallel instead of one.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pulseboard.functions.time import utc_date
-from pulseboard.sources.sinks import write_partitions
+from pulseboard.sources.sinks import run_folder, write_partitions
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, TableSpec, conform, read_source
 
 FEED_TABLE = T.StructType(FEED_SPEC.schema.fields + [T.StructField("event_date", T.DateType(), True)])
@@ -25,21 +26,31 @@ MESSAGE_TABLE = T.StructType(
 )
 
 
-def _ingest(raw: DataFrame, spec: TableSpec, out: str, fmt: str) -> DataFrame:
+def _ingest(raw: DataFrame, spec: TableSpec, out: str, fmt: str, batch: str | None) -> DataFrame:
     table = conform(raw, spec)
     dated = table.withColumn("event_date", utc_date("time"))
-    write_partitions(dated, out, ["event_date"], fmt)
+    if batch is None:
+        write_partitions(dated, out, ["event_date"], fmt)
+    else:
+        own = dated.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+        own.partitionBy("event_date").save(run_folder(out, batch=batch))
     return dated
 
 
-def ingest_feed_actions(spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet", **options) -> DataFrame:
+def ingest_feed_actions(
+    spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet",
+    schema: T.StructType | None = None, batch: str | None = None, **options,
+) -> DataFrame:
     """Validate raw feed files and write them partitioned by ``event_date``."""
-    return _ingest(read_source(spark, src, src_fmt, None, **options), FEED_SPEC, out, fmt)
+    return _ingest(read_source(spark, src, src_fmt, schema, **options), FEED_SPEC, out, fmt, batch)
 
 
-def ingest_message_actions(spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet", **options) -> DataFrame:
+def ingest_message_actions(
+    spark: SparkSession, src: str, out: str, src_fmt: str = "parquet", fmt: str = "parquet",
+    schema: T.StructType | None = None, batch: str | None = None, **options,
+) -> DataFrame:
     """Validate raw message files, map ``reciever_id`` to ``receiver_id``, write by date."""
-    return _ingest(read_source(spark, src, src_fmt, None, **options), MESSAGE_SPEC, out, fmt)
+    return _ingest(read_source(spark, src, src_fmt, schema, **options), MESSAGE_SPEC, out, fmt, batch)
 
 
 # Reference SQL (DuckDB): the rows come back unchanged, with their date.

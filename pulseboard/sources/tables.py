@@ -1,9 +1,9 @@
 """Declared input schemas and loaders for the four product tables.
 
 Each table has a spec: its columns, the Spark type each is conformed to, the
-source types accepted for it, and which columns are required. A date
-partition column (``event_date``, as the ingest jobs write it) is kept when
-the source has one, so period filters can prune partitions. ``conform``
+source types accepted for it, and which columns are required. A column that
+the caller declares to be the UTC date of ``time`` (``event_date`` in what the
+ingest jobs write) is kept, so period filters can prune partitions. ``conform``
 checks a DataFrame against a spec once, at the source, and returns it with
 canonical names and types, so every operator downstream can address columns
 by name. It only reads the schema, so a bad input fails before any job runs.
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.functions.time import PARTITION_DATE
+
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 NUMERIC = INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 TEXT = (T.StringType, T.CharType, T.VarcharType)
@@ -41,8 +43,6 @@ class Column:
 class TableSpec:
     name: str
     columns: tuple = field(default_factory=tuple)
-    # Partition columns kept when the source has them (never invented).
-    passthrough: tuple = ("event_date",)
 
     @property
     def schema(self) -> T.StructType:
@@ -100,12 +100,20 @@ MONITOR_SPEC = TableSpec(
 )
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+def utc_instant(name: str, kind: T.DataType) -> F.Column:
+    """A time column as an instant; times without a zone are UTC in any session."""
+    if isinstance(kind, T.TimestampNTZType):
+        return F.concat(F.col(f"`{name}`").cast("string"), F.lit("Z")).cast("timestamp")
+    return F.col(f"`{name}`")
+
+
+def conform(df: DataFrame, spec: TableSpec, utc_date: str | None = None) -> DataFrame:
     """Check ``df`` against ``spec`` and project it to the canonical schema.
 
     Raises ``SchemaError`` when a required column is missing or a present
     column has a type outside the accepted set. Optional columns that are
-    absent become typed NULL columns. Only the schema is inspected.
+    absent become typed NULL columns. ``utc_date`` declares a column that holds
+    the UTC date of ``time``. Only the schema is inspected.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -124,10 +132,9 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
                 f"expected {col.spark_type.simpleString()}"
             )
             continue
-        exprs.append(F.col(f"`{found}`").cast(col.spark_type).alias(col.name))
-    for name in spec.passthrough:
-        if name in fields and isinstance(fields[name], T.DateType):
-            exprs.append(F.col(f"`{name}`"))
+        exprs.append(utc_instant(found, fields[found]).cast(col.spark_type).alias(col.name))
+    for name in {utc_date, PARTITION_DATE} & fields.keys():
+        exprs.append(F.col(f"`{name}`").cast("date").alias(PARTITION_DATE))
     if problems:
         raise SchemaError(f"{spec.name}: " + "; ".join(problems))
     return df.select(*exprs)
@@ -152,12 +159,16 @@ def read_source(
     return reader.load() if fmt == "jdbc" else reader.load(path)
 
 
-def load_feed(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
-    return conform(read_source(spark, path, fmt, schema, **options), FEED_SPEC)
+def load_feed(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema=None, utc_date: str | None = None, **options
+) -> DataFrame:
+    return conform(read_source(spark, path, fmt, schema, **options), FEED_SPEC, utc_date)
 
 
-def load_messages(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
-    return conform(read_source(spark, path, fmt, schema, **options), MESSAGE_SPEC)
+def load_messages(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema=None, utc_date: str | None = None, **options
+) -> DataFrame:
+    return conform(read_source(spark, path, fmt, schema, **options), MESSAGE_SPEC, utc_date)
 
 
 def load_points(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
@@ -173,22 +184,24 @@ class Tables:
     """The product tables of one folder, loaded lazily.
 
     Each table is ``<folder>/<name>.parquet`` (a file or a folder of files,
-    possibly partitioned by ``event_date``) unless ``paths`` names another
-    location for it.
+    possibly partitioned by date) unless ``paths`` names another location for
+    it. ``utc_date`` names the column of the action tables that holds the UTC date
+    of ``time``, if they have one.
     """
 
     spark: SparkSession
     folder: str
     paths: dict = field(default_factory=dict)
+    utc_date: str | None = None
 
     def path(self, name: str) -> str:
         return self.paths.get(name) or os.path.join(self.folder, f"{name}.parquet")
 
     def feed(self) -> DataFrame:
-        return load_feed(self.spark, self.path("feed_actions"))
+        return load_feed(self.spark, self.path("feed_actions"), utc_date=self.utc_date)
 
     def messages(self) -> DataFrame:
-        return load_messages(self.spark, self.path("message_actions"))
+        return load_messages(self.spark, self.path("message_actions"), utc_date=self.utc_date)
 
     def points(self) -> DataFrame:
         return load_points(self.spark, self.path("metric_points"))

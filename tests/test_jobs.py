@@ -123,9 +123,11 @@ def test_incremental_first_seen_matches_full_history(spark, data_root, sample, s
     early = os.path.join(scratch, "first_seen_early")
     full = os.path.join(scratch, "first_seen_full")
     later = os.path.join(scratch, "first_seen_later")
-    jobs.run_first_seen_update(spark, t.feed(), "2026-10-01 00:00:00", early)
-    inc = jobs.run_first_seen_update(spark, t.feed(), on_tables.REPORT_AS_OF, later, previous=early)
-    whole = jobs.run_first_seen_update(spark, t.feed(), on_tables.REPORT_AS_OF, full)
+    # Two deliveries that both hold rows of all dates: the second one is full of late rows.
+    first_delivery = F.pmod(F.hash("user_id", "time"), F.lit(2)) == 0
+    jobs.run_first_seen_update(spark, t.feed().where(first_delivery), early)
+    inc = jobs.run_first_seen_update(spark, t.feed().where(~first_delivery), later, previous=early)
+    whole = jobs.run_first_seen_update(spark, t.feed(), full)
     assert sorted(map(tuple, inc.collect())) == sorted(map(tuple, whole.collect()))
 
     fast = users.retention_cohorts_from_first_seen(inc, t.feed(), on_tables.REPORT_AS_OF)
@@ -137,7 +139,7 @@ def test_app_report_with_first_seen_reads_recent_events_only(spark, folder, scra
     from pulseboard.operators import users
 
     t = Tables(spark, folder)
-    fs = jobs.run_first_seen_update(spark, t.feed(), on_tables.REPORT_AS_OF, os.path.join(scratch, "fs"))
+    fs = jobs.run_first_seen_update(spark, t.feed(), os.path.join(scratch, "fs"))
     a = jobs.run_app_report(spark, t.feed(), t.messages(), on_tables.REPORT_AS_OF, os.path.join(scratch, "a"))
     b = jobs.run_app_report(
         spark, t.feed(), t.messages(), on_tables.REPORT_AS_OF, os.path.join(scratch, "b"), first_seen=fs

@@ -48,7 +48,7 @@ def test_ingested_table_prunes_date_partitions(spark, folder, scratch):
 
     feed_dir = os.path.join(scratch, "feed")
     ingest.ingest_feed_actions(spark, os.path.join(folder, "feed_actions.parquet"), feed_dir)
-    t = Tables(spark, folder, paths={"feed_actions": feed_dir})
+    t = Tables(spark, folder, paths={"feed_actions": feed_dir}, utc_date="event_date")
     from pulseboard.operators import buckets, daily
 
     p = plan(buckets.feed_bucket_metrics(t.feed(), on_tables.ALERT_AS_OF))
