@@ -41,6 +41,7 @@ K_SWEEP = (2.0, 2.5, 3.0, 3.5, 4.0)
 def _stats(grouped_by: Sequence[str | Column], df: DataFrame) -> DataFrame:
     return df.groupBy(*grouped_by).agg(
         F.count("value").alias("n"),
+        F.count(F.lit(1)).alias("buckets"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         *latest_point(),
@@ -137,8 +138,11 @@ def sigma_check(
     )
 
 
-def tick_copies(series: DataFrame, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:
-    """Each bucket row once for every tick whose window ``[tick - lookback, tick)`` holds it."""
+def tick_copies(series: DataFrame, bucket_minutes: int = 15, lookback_minutes: int | Column = 1440) -> DataFrame:
+    """Each bucket row once for every tick whose window ``[tick - lookback, tick)`` holds it.
+
+    ``lookback_minutes`` may be a column, for series with windows of their own.
+    """
     step = bucket_minutes * MINUTE_MICROS
     span = lookback_minutes * MINUTE_MICROS
     b = F.unix_micros("bucket")
@@ -153,7 +157,7 @@ def backtest_stats(
     series: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     bucket_minutes: int = 15,
-    lookback_minutes: int = 1440,
+    lookback_minutes: int | Column = 1440,
 ) -> DataFrame:
     """Profile of every series at every tick of history, with ``is_stale``."""
     stats = _stats(["tick", *keys], tick_copies(series, bucket_minutes, lookback_minutes))
@@ -278,7 +282,7 @@ def metric_histogram(
 
 def profile_sql(series_sql: str, keys: str = "source, metric", carry: str = "") -> str:
     """Per-series profile at ``{as_of}`` of the given series SQL."""
-    carried = "".join(f"max({c.strip()}) AS {c.strip()}, " for c in carry.split(",") if c.strip())
+    carried = "".join(f"arg_max({c.strip()}, bucket) AS {c.strip()}, " for c in carry.split(",") if c.strip())
     keys_out = keys + "".join(f", {c.strip()}" for c in carry.split(",") if c.strip())
     return f"""
 WITH series AS ({series_sql}),

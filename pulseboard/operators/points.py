@@ -3,7 +3,7 @@
 A point is a distinct ``(series_id, bucket)``; repeated rows of a point are
 exact copies and count once. NULL and NaN values are missing. Source, metric
 and segment are attributes of a series, so the statistics are grouped by
-``series_id`` alone and each attribute is the series' non-null value (a
+``series_id`` alone and each attribute is the series' latest non-null value (a
 stray NULL on some rows does not split a series). Long segment strings never
 ride through the tick copies of the backtest.
 """
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import clean_double
+from pulseboard.functions.time import DAY_MICROS, MINUTE_MICROS
 from pulseboard.operators import anomaly
 
 KEYS = ("series_id",)
@@ -34,13 +35,14 @@ def clean_points(points: DataFrame) -> DataFrame:
 
 
 def series_attributes(points: DataFrame) -> DataFrame:
-    """One row per series: its non-null source, metric and segment.
+    """One row per series: source, metric and segment, each from the latest point that has it.
 
     The distinct attribute rows come first (a hash aggregate with a map-side
     stage); only those few rows per series are then reduced to one.
     """
-    distinct = points.select("series_id", *ATTRS).distinct()
-    return distinct.groupBy("series_id").agg(*[F.max(a).alias(a) for a in ATTRS])
+    distinct = points.groupBy("series_id", *ATTRS).agg(F.max("bucket").alias("seen"))
+    latest = [F.max(F.when(F.col(a).isNotNull(), F.struct("seen", a)))[a].alias(a) for a in ATTRS]
+    return distinct.groupBy("series_id").agg(*latest)
 
 
 def points_profile(points: DataFrame, as_of, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:
@@ -115,6 +117,31 @@ def points_k_sweep(points: DataFrame, ks: Sequence[float] = anomaly.K_SWEEP) ->
     return anomaly.k_sweep(points_backtest_stats(points), KEYS, ks)
 
 
+def points_seasonal_backtest(
+    points: DataFrame, k: float = 3.0, days: int = 7, least: int = 3, bucket_minutes: int = 15
+) -> DataFrame:
+    """Every point tested against the same time of day on the ``days`` days before.
+
+    A point is tested at the tick that closes its bucket. With fewer than ``least``
+    earlier values there is no band. One shuffle by series and time of day serves both the
+    removal of copies and the window, which then holds one row a day.
+    """
+    at = F.unix_micros("bucket")
+    rows = points.select("series_id", "bucket", clean_double("value").alias("value"), F.pmod(at, F.lit(DAY_MICROS)).alias("slot"))
+    rows = rows.repartition("series_id", "slot").dropDuplicates(["series_id", "slot", "bucket"]).withColumn("at", at)
+    before = Window.partitionBy("series_id", "slot").orderBy("at").rangeBetween(-days * DAY_MICROS, -1)
+    rows = rows.withColumn("n", F.count("value").over(before))
+    for name, stat in (("mean", F.avg("value")), ("std", F.stddev_samp("value"))):
+        rows = rows.withColumn(name, F.when(F.col("n") >= least, stat.over(before)))
+    away = F.col("value") - F.col("mean")
+    return rows.select(
+        F.timestamp_micros(F.col("at") + bucket_minutes * MINUTE_MICROS).alias("tick"),
+        "series_id", "bucket", "value", "n", "mean", "std",
+        (F.try_divide(away, F.col("mean")) * 100).alias("deviation_pct"),
+        F.coalesce(F.abs(away) > k * F.col("std") + 1e-9, F.lit(False)).alias("is_anomaly"),
+    )
+
+
 def points_alert_context(
     points: DataFrame, checks: DataFrame, as_of, bucket_minutes: int = 15, lookback_minutes: int = 1440
 ) -> DataFrame:
@@ -161,3 +188,18 @@ WITH c AS ({POINTS_SIGMA_CHECK_SQL})
 SELECT series_id, bucket, value FROM ({POINTS_WINDOW_SQL})
 WHERE series_id IN (SELECT series_id FROM c WHERE is_anomaly)
 """
+
+POINTS_SEASONAL_BACKTEST_SQL = f"""
+WITH p AS ({POINTS_SQL}),
+s AS (
+  SELECT p.series_id, p.bucket, any_value(p.value) AS value, count(b.value) AS n,
+         CASE WHEN count(b.value) >= 3 THEN avg(b.value) END AS mean,
+         CASE WHEN count(b.value) >= 3 THEN stddev_samp(b.value) END AS std
+  FROM p CROSS JOIN range(1, 8) d(day)
+  LEFT JOIN p b ON b.series_id = p.series_id AND b.bucket = p.bucket - to_days(CAST(d.day AS INTEGER))
+  GROUP BY p.series_id, p.bucket)
+SELECT bucket + INTERVAL 15 MINUTE AS tick, series_id, bucket, value, n, mean, std,
+       (value - mean) / nullif(mean, 0) * 100 AS deviation_pct,
+       coalesce(abs(value - mean) > 3 * std + 1e-9, false) AS is_anomaly
+FROM s
+"""

@@ -117,6 +117,28 @@ def alert_messages(checks: DataFrame, monitors: DataFrame) -> DataFrame:
     )
 
 
+def alert_digest(checks: DataFrame, monitors: DataFrame) -> DataFrame:
+    """One message per tick with a line for each metric that fired.
+
+    ``checks`` holds test rows with their ``tick``. Of several monitors of a metric, the one
+    with the lowest monitor_id gives label and link.
+    """
+    first = monitors.groupBy("source", "metric").agg(F.min(F.struct("monitor_id", "label", "link")).alias("monitor"))
+    line = F.concat(
+        F.coalesce("monitor.label", "metric"), F.lit(" ("), F.col("source"), F.lit("): "), value_text(), F.lit(", "),
+        F.coalesce(formatted("%+.2f%%", F.col("deviation_pct")), F.lit("n/a")),
+        F.coalesce(F.concat(F.lit(" "), F.col("monitor.link")), F.lit("")),
+    )
+    fired = checks.where("is_anomaly").join(first, ["source", "metric"], "left").select(
+        "tick", F.struct(F.concat_ws("/", "source", "metric").alias("series"), line.alias("line")).alias("fired")
+    )
+    runs = fired.groupBy("tick").agg(F.array_sort(F.collect_list("fired")).alias("fired"))
+    return runs.select(
+        "tick", utc_minute("tick").alias("run_id"), F.col("fired.series").alias("fired"),
+        F.array_join("fired.line", "\n").alias("text"),
+    )
+
+
 def alert_context(series: DataFrame, checks: DataFrame, keys: Sequence[str] = ("source", "metric")) -> DataFrame:
     """The window's series rows of every metric that fired, as chart data."""
     fired = checks.where("is_anomaly").select(*keys)

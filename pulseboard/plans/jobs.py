@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.functions.time import utc_date
-from pulseboard.operators import anomaly, buckets, daily, points, reports, users
+from pulseboard.operators import anomaly, buckets, causes, daily, detectors, points, reports, users
 from pulseboard.operators.periods import run_id_for_day, run_id_for_tick
-from pulseboard.sources.sinks import read_table, write_run
+from pulseboard.sources.sinks import read_table, write_run, written
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, MONITOR_SPEC, POINT_SPEC, conform
 
 S, L, D, TS, DT, B = (
@@ -218,6 +218,37 @@ def run_alert_backfill(
     return read_table(spark, path, ANOMALIES).drop("tick_date")
 
 
+def run_alert_causes(
+    spark: SparkSession, feed: DataFrame, messages: DataFrame, monitors: DataFrame, out: str, bucket_minutes: int = 15
+) -> DataFrame:
+    """For every alert of the monitors' history: what moved, by platform and channel.
+
+    The bucket metrics, whole and split, are written first, since later steps read them again.
+    """
+    feed, messages = conform(feed, FEED_SPEC), conform(messages, MESSAGE_SPEC)
+    series = written(alert_series_history(feed, messages, bucket_minutes), os.path.join(out, "series"))
+    segments = written(causes.segment_series(feed, messages, bucket_minutes), os.path.join(out, "segments"))
+    alerts = causes.monitor_alerts(series, conform(monitors, MONITOR_SPEC), bucket_minutes)
+    alerts = written(alerts, os.path.join(out, "alerts"))
+    return written(causes.alert_causes(alerts, segments, bucket_minutes), os.path.join(out, "causes"))
+
+
+def run_fitted_alerts(spark: SparkSession, feed: DataFrame, messages: DataFrame, out: str) -> DataFrame:
+    """Choose a detector for each monitored metric and judge all its history with it.
+
+    Writes the study with the choices (``detectors``), every judged bucket (``checks``) and
+    one text per anomaly (``messages``); returns the judged buckets.
+    """
+    series = written(
+        alert_series_history(conform(feed, FEED_SPEC), conform(messages, MESSAGE_SPEC)), os.path.join(out, "series")
+    )
+    bands = written(detectors.candidate_bands(series), os.path.join(out, "bands"))
+    study = written(detectors.study_detectors(bands), os.path.join(out, "detectors"))
+    checks = written(detectors.fitted_checks(bands, study), os.path.join(out, "checks"))
+    written(detectors.fitted_alert_messages(checks), os.path.join(out, "messages"))
+    return checks
+
+
 def run_points_alerts(
     spark: SparkSession, metric_points: DataFrame, monitors: DataFrame, as_of, out: str,
     k: float = 3.0, bucket_minutes: int = 15, lookback_minutes: int = 1440,

@@ -22,6 +22,7 @@ from pulseboard.operators import (
     approx,
     buckets,
     daily,
+    growth,
     peek,
     points,
     reports,
@@ -35,6 +36,7 @@ from pulseboard.sources import ingest
 from pulseboard.sources.sinks import read_table
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, POINT_SPEC, Tables
 from pulseboard.streaming import continuous as stream
+from pulseboard.streaming import today
 
 # Default evaluation instants (UTC): a daily report run and an alert run.
 REPORT_AS_OF = "2026-10-20 10:58:00"
@@ -273,6 +275,12 @@ def seasonal_sigma_check(spark: SparkSession, folder: str, as_of=ALERT_AS_OF) ->
     return seasonal_check(series, as_of)
 
 
+def app_growth_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """New, staying, returning and lost users of the whole app per week."""
+    t = Tables(spark, folder)
+    return growth.app_growth_weekly(t.feed(), t.messages())
+
+
 # Backtests over all history
 
 
@@ -281,6 +289,11 @@ def sigma_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return anomaly.sigma_backtest(alert_series_history(spark, folder))
 
 
+def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """One combined message for each tick of history at which any metric fired."""
+    return reports.alert_digest(sigma_backtest(spark, folder), Tables(spark, folder).monitors())
+
+
 def alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per monitored series, fresh and stale alerts over all history."""
     return anomaly.alert_counts(sigma_backtest(spark, folder))
@@ -320,6 +333,11 @@ def points_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return points.points_backtest(Tables(spark, folder).points())
 
 
+def points_seasonal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every segmented point against the same time of day on the seven days before."""
+    return points.points_seasonal_backtest(Tables(spark, folder).points())
+
+
 def points_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per segmented series, fresh and stale alerts over all history."""
     return points.points_alert_counts(Tables(spark, folder).points())
@@ -373,6 +391,18 @@ def alert_backfill_job(spark: SparkSession, folder: str, out: str | None = None)
     return jobs.run_alert_backfill(spark, t.feed(), t.messages(), out)
 
 
+def alert_causes_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For every alert of the monitors' history, the platforms and channels that moved."""
+    t = Tables(spark, folder)
+    return jobs.run_alert_causes(spark, t.feed(), t.messages(), t.monitors(), out or fresh_dir(spark, "alert_causes"))
+
+
+def fitted_alert_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Choose a detector per monitored metric and judge every bucket of history with it."""
+    t = Tables(spark, folder)
+    return jobs.run_fitted_alerts(spark, t.feed(), t.messages(), out or fresh_dir(spark, "fitted_alerts"))
+
+
 def points_alert_job(spark: SparkSession, folder: str, as_of=ALERT_AS_OF, out: str | None = None) -> DataFrame:
     """Run one alert tick over every segmented series and write its alerts."""
     t = Tables(spark, folder)
@@ -472,3 +502,11 @@ def stream_feed_daily_metrics(spark: SparkSession, folder: str, base: str | None
     base = base or fresh_dir(spark, "stream_feed_daily")
     feed, _ = _streams(spark, folder)
     return _drain(spark, stream.feed_daily_stream(feed), base, "feed_daily")
+
+
+def live_today_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Today's feed and messenger figures so far, beside the same stretch a week before."""
+    base = base or fresh_dir(spark, "live_today")
+    for source, events in zip(("feed", "messenger"), _streams(spark, folder), strict=True):
+        today.land(events, source, base)
+    return today.today_board(spark, base)

@@ -52,3 +52,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 def with_columns_first(df: DataFrame, **literals) -> DataFrame:
     """Prefix ``df`` with literal string columns such as ``job`` and ``run_id``."""
     return df.select(*[F.lit(v).cast("string").alias(k) for k, v in literals.items()], "*")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a whole table, in place of an earlier one, and read back."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

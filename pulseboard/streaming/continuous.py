@@ -192,6 +192,7 @@ def run_to_parquet(
     available_now: bool = True,
     name: str | None = None,
     state_partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ):
     """Append a stream to a Parquet folder; process what is available and stop.
 
@@ -206,6 +207,8 @@ def run_to_parquet(
     """
     spark = df.sparkSession
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

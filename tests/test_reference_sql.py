@@ -13,6 +13,7 @@ from pulseboard.operators import (
     anomaly,
     buckets,
     daily,
+    growth,
     peek,
     points,
     reports,
@@ -22,7 +23,7 @@ from pulseboard.operators import (
 )
 from pulseboard.plans import jobs, on_tables
 from pulseboard.sources import ingest
-from pulseboard.streaming import continuous
+from pulseboard.streaming import continuous, today
 from tests.helpers import assert_same, duck
 
 R = on_tables.REPORT_AS_OF
@@ -89,6 +90,9 @@ CASES = [
     (on_tables.alert_stream_job, continuous.ALERT_STREAM_JOB_SQL),
     (on_tables.stream_points_sigma_check, continuous.STREAM_POINTS_SIGMA_CHECK_SQL),
     (on_tables.stream_feed_daily_metrics, continuous.STREAM_FEED_DAILY_METRICS_SQL),
+    (on_tables.app_growth_weekly, growth.APP_GROWTH_WEEKLY_SQL),
+    (on_tables.points_seasonal_backtest, points.POINTS_SEASONAL_BACKTEST_SQL),
+    (on_tables.live_today_job, today.TODAY_BOARD_SQL),
 ]
 
 IDS = [fn.__name__ for fn, _ in CASES]
