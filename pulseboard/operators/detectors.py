@@ -27,7 +27,7 @@ from pulseboard.operators import anomaly
 from pulseboard.operators.reports import value_text
 
 KEYS = anomaly.DEFAULT_KEYS
-WIDTHS = (2.5, 3.0, 4.0, 5.0, 6.0, 8.0)
+WIDTHS = tuple(quarters / 4 for quarters in range(10, 25))
 SCALES = {"same_time_share": 1.0, "same_time_root": 0.5}
 
 
