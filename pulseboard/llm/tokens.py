@@ -63,6 +63,13 @@ class WordSplitter:
                 raise ValueError(f"unknown split: {splitter}")
             pattern = parts[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
         self.find = regex.compile(pattern).findall
+        #: What stays of the space before a word that is one part: letters always are.
+        self.space = self(" a")[0][:-1]
+        self.lowers = self("A") == ["a"]
+
+    def letters(self, word: str) -> str:
+        """The only part of a space and the ASCII letters of ``word``."""
+        return self.space + (word.lower() if self.lowers else word)
 
     def __call__(self, word: str) -> list[str]:
         for step in self.clean_up:
@@ -95,7 +102,8 @@ class TextEncoder:
     def part_ids(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            tokens = self.merge(part.encode().decode("latin-1").translate(self.symbols))
+            latin = part if part.isascii() else part.encode().decode("latin-1")
+            tokens = self.merge(latin.translate(self.symbols))
             ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
             self.left -= len(part) + len(ids)
         return ids
@@ -113,7 +121,9 @@ class TextEncoder:
         split = [WORD_START.split(text) for text in texts]
         heads = [self.word_ids(parts.pop(0)) for parts in split]
         for word in set(chain.from_iterable(split)).difference(self.words):
-            ids = self.words[word] = self.word_ids(f" {word}")
+            letters = word.isascii() and word.isalpha()
+            ids = self.part_ids(self.split.letters(word)) if letters else self.word_ids(f" {word}")
+            self.words[word] = ids
             self.left -= len(word) + len(ids)
         return [
             self.whole_ids(text) if any(s in text for s in self.special) else head + b"".join(map(self.words.__getitem__, parts))
