@@ -1,10 +1,13 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join with templates.
 
-A line of text matches a template if it holds at least ``threshold`` of the template's
-distinct words. With the words of every template in order of their frequency in the
-corpus, rarest first, such a line must hold one of the first few words (prefix filter),
-have enough words (length filter), and have enough words left from the first shared one
-on (positional filter). Only lines that pass are compared in full.
+A passage matches a template if it is hardly longer and holds at least ``threshold`` of
+the template's distinct words. Notices are often wrapped, so a passage can run over line
+breaks.
+
+Texts that can hold such a passage are searched by their sets of words. With the words of
+every template in order of their frequency in the corpus, rarest first, such a text must
+hold one of the first few words (prefix filter) and have enough words left from the first
+shared one on (positional filter). Only in texts that pass are passages compared.
 """
 
 from __future__ import annotations
@@ -61,37 +64,54 @@ def phrase_places(words: Column, phrase: str) -> Column:
     ))
 
 
-def template_matches(spark: SparkSession, docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """doc_id, label and containment of every line that matches a template."""
-    sets = [(i, label, sorted(set(words_of(text)))) for i, (label, text) in enumerate(templates)]
+def template_matches(
+    spark: SparkSession, docs: DataFrame, templates: list[tuple[str, str]], threshold: float, slack: int = 4
+) -> DataFrame:
+    """doc_id, label and containment of every passage that matches a template.
+
+    Passages have up to ``slack`` words more than the template.
+    """
+    sets = [(i, label, words_of(text)) for i, (label, text) in enumerate(templates)]
     vocabulary = F.array(*(F.lit(w) for w in sorted({w for *_, words in sets for w in words})))
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select(
-        "doc_id", F.array_distinct(F.split(F.trim(spaced(F.col("line"))), " ")).alias("words")
+    known = docs.select("doc_id", spaced(F.col("text")).alias("text")).select(
+        "doc_id", "text", F.array_intersect(F.split("text", " "), vocabulary).alias("known")
     )
-    known = lines.select("doc_id", F.size("words").alias("n_words"), F.array_intersect("words", vocabulary).alias("known"))
     # The templates bound the vocabulary, and so this list.
     seen = {r["word"]: r["count"] for r in known.select(F.explode("known").alias("word")).groupBy("word").count().collect()}
     prefixes, whole = [], []
-    for i, label, words in sets:
-        words = sorted(words, key=lambda w: (seen.get(w, 0), w))
+    for i, label, text in sets:
+        words = sorted(set(text), key=lambda w: (seen.get(w, 0), w))
         least = -int(-threshold * len(words) // 1)
-        whole.append((i, label, words, least))
+        whole.append((i, label, words, least, len(text) + slack))
         prefixes += [(word, place, i) for place, word in enumerate(words[: len(words) - least + 1])]
     prefix = F.broadcast(spark.createDataFrame(prefixes, "word string, place int, template int"))
-    full = F.broadcast(spark.createDataFrame(whole, "template int, label string, template_words array<string>, least int"))
+    full = F.broadcast(spark.createDataFrame(
+        whole, "template int, label string, template_words array<string>, least int, span int"
+    ))
     rare = F.array(*(F.lit(w) for w in sorted({word for word, *_ in prefixes})))
     first_shared = F.col("place") == F.array_position("in_order", True) - 1
-    return (
-        known.filter(F.arrays_overlap("known", rare))
-        .withColumn("word", F.explode(F.array_intersect("known", rare)))
+    candidates = (
+        known.withColumn("word", F.explode(F.array_intersect("known", rare)))
         .join(prefix, "word")
         .join(full, "template")
-        .filter("n_words >= least and size(known) >= least and size(template_words) - place >= least")
+        .filter("size(known) >= least and size(template_words) - place >= least")
         .withColumn("in_order", F.transform("template_words", lambda w: F.array_contains("known", w)))
-        .filter(first_shared)  # each line and template once
-        .withColumn("containment", F.size(F.filter("in_order", lambda x: x)) / F.size("template_words"))
-        .filter(F.col("containment") * F.size("template_words") >= F.col("least"))
-        .select("doc_id", "label", "containment")
+        .filter(first_shared)  # each text and template once
+        .filter(F.size(F.filter("in_order", lambda x: x)) >= F.col("least"))
+    )
+    # The template's words in the text, with their places.
+    placed = F.filter(
+        F.transform(F.split("text", " "), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+        lambda p: F.array_contains("template_words", p["word"]),
+    )
+    passages = F.transform("placed", lambda p, i: F.array_distinct(F.transform(
+        F.filter(F.slice("placed", i + 1, F.col("span")), lambda q: q["at"] < p["at"] + F.col("span")), lambda q: q["word"]
+    )))
+    named = F.filter(passages, lambda words: F.size(words) >= F.col("least"))
+    return (
+        candidates.withColumn("placed", placed)
+        .withColumn("passage", F.explode(named))
+        .select("doc_id", "label", (F.size("passage") / F.size("template_words")).alias("containment"))
     )
 
 
@@ -107,7 +127,7 @@ def license_scan(
     Returns doc_id, n_words, n_base (places where a phrase of ``phrases`` stands),
     first_word and last_word (its smallest and largest start, in words from 0),
     base_labels, labels (with those of matching ``templates``), and score: 1 with a
-    phrase, else the largest share of a template's words in a line, 0 without a match.
+    phrase, else the largest share of a template's words in a passage, 0 without a match.
     Labels are distinct, sorted and comma-joined, empty without any. A null text has no
     words. Every row gives one row; rows that share a doc_id share template labels.
     """

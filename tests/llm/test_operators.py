@@ -165,6 +165,21 @@ def test_license_phrases_and_templates(spark):
     }
 
 
+def template_labels(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_scan(spark, rows, phrases={"no such phrase": "none"}).collect()}
+    return [got[i] for i in range(len(texts))]
+
+
+def test_license_notices_wrapped_over_lines(spark):
+    texts = [
+        "x = 1\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not\n * distributed",
+        "Permission is hereby granted, free of charge, to any\nperson obtaining a copy\nof this software and associated files",
+    ]
+    assert template_labels(spark, texts) == ["bsd", "mpl-2", "mit"]
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up events: a streamed answer that is regenerated, and an edited question.
     events = [
