@@ -1,8 +1,8 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join with templates.
 
-A passage matches a template if it is hardly longer and holds at least ``threshold`` of
-the template's distinct words. Notices are often wrapped, so a passage can run over line
-breaks.
+A passage matches a template if it is hardly longer, holds at least ``threshold`` of the
+template's distinct words, and names the same license. Notices are often wrapped, so a
+passage can run over line breaks.
 
 Texts that can hold such a passage are searched by their sets of words. With the words of
 every template in order of their frequency in the corpus, rarest first, such a text must
@@ -32,6 +32,13 @@ TEMPLATES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 ]
+#: Words that tell licenses apart. A passage must hold all of them that its template has.
+NAMES = ["mit", "apache", "gnu", "mozilla", "creative", "attribution", "sharealike", "cc", "nc", "2", "3"]
+#: Words that turn a notice into that of another license, if its template doesn't have them.
+VARIANTS = [
+    "affero", "lesser", "library", "organization", "nc", "nd", "sa",
+    "noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike",
+]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 
@@ -82,11 +89,12 @@ def template_matches(
     for i, label, text in sets:
         words = sorted(set(text), key=lambda w: (seen.get(w, 0), w))
         least = -int(-threshold * len(words) // 1)
-        whole.append((i, label, words, least, len(text) + slack))
+        others = f" (?:{'|'.join(w for w in VARIANTS if w not in words)})(?= )"
+        whole.append((i, label, words, least, len(text) + slack, [w for w in NAMES if w in words], others))
         prefixes += [(word, place, i) for place, word in enumerate(words[: len(words) - least + 1])]
     prefix = F.broadcast(spark.createDataFrame(prefixes, "word string, place int, template int"))
     full = F.broadcast(spark.createDataFrame(
-        whole, "template int, label string, template_words array<string>, least int, span int"
+        whole, "template int, label string, template_words array<string>, least int, span int, names array<string>, others string"
     ))
     rare = F.array(*(F.lit(w) for w in sorted({word for word, *_ in prefixes})))
     first_shared = F.col("place") == F.array_position("in_order", True) - 1
@@ -94,22 +102,23 @@ def template_matches(
         known.withColumn("word", F.explode(F.array_intersect("known", rare)))
         .join(prefix, "word")
         .join(full, "template")
-        .filter("size(known) >= least and size(template_words) - place >= least")
+        .filter("size(known) >= least and size(template_words) - place >= least and size(array_except(names, known)) = 0")
         .withColumn("in_order", F.transform("template_words", lambda w: F.array_contains("known", w)))
         .filter(first_shared)  # each text and template once
         .filter(F.size(F.filter("in_order", lambda x: x)) >= F.col("least"))
     )
-    # The template's words in the text, with their places.
+    # The template's words in the text, with their places. No passage reaches over a variant's word.
     placed = F.filter(
-        F.transform(F.split("text", " "), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+        F.transform(F.split("part", " "), lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
         lambda p: F.array_contains("template_words", p["word"]),
     )
     passages = F.transform("placed", lambda p, i: F.array_distinct(F.transform(
         F.filter(F.slice("placed", i + 1, F.col("span")), lambda q: q["at"] < p["at"] + F.col("span")), lambda q: q["word"]
     )))
-    named = F.filter(passages, lambda words: F.size(words) >= F.col("least"))
+    named = F.filter(passages, lambda words: (F.size(words) >= F.col("least")) & (F.size(F.array_except("names", words)) == 0))
     return (
-        candidates.withColumn("placed", placed)
+        candidates.withColumn("part", F.explode(F.split("text", F.col("others"))))
+        .withColumn("placed", placed)
         .withColumn("passage", F.explode(named))
         .select("doc_id", "label", (F.size("passage") / F.size("template_words")).alias("containment"))
     )

@@ -180,6 +180,19 @@ def test_license_notices_wrapped_over_lines(spark):
     assert template_labels(spark, texts) == ["bsd", "mpl-2", "mit"]
 
 
+def test_license_notices_name_their_license(spark):
+    notice = "This work is licensed under "
+    texts = {
+        "Licensed under CC BY 4.0.": "", "Licensed under the Eclipse Public License, Version 2.0": "",
+        "Released under the Apache license": "", "released " + "and so on " * 9 + "under the stars " + "and so on " * 9 + "mit license": "",
+        notice + "the GNU General Public License, version 2.": "", notice + "the GNU Lesser General Public License, version 3.": "",
+        notice + "a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        notice + "a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Released under the terms of the MIT License. Licensed under the Apache License, Version 2.0": "apache-2,mit",
+    }
+    assert template_labels(spark, texts) == list(texts.values())
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up events: a streamed answer that is regenerated, and an edited question.
     events = [
