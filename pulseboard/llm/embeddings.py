@@ -45,20 +45,18 @@ def vector_links(
     per_cell: int = 400,
     most_cells: int = 2048,
     sample_rows: int = 200_000,
-    spread: float = 5.0,
     crowd: int = 2000,
 ) -> DataFrame:
     """Links between distinct vectors: a, b and n, the copies that a was found linked with.
 
-    ``vectors`` has id, embedding and copies. A vector visits a cell if a neighbour at
-    exactly ``threshold`` could be nearer to that cell's centre, where the neighbour's
-    direction may deviate by ``spread`` standard deviations of a random direction (the
-    square root of the dimension makes the search exact). Cells with more than ``crowd``
-    vectors are dealt into parts, so that no task compares more than that at a time.
+    ``vectors`` has id, embedding and copies. A vector visits every cell whose centre a
+    neighbour at ``threshold`` could be nearer to, in whatever direction it lies, so no
+    link is missed. Cells with more than ``crowd`` vectors are dealt into parts, so that
+    no task compares more than that at a time.
     """
     n = vectors.count()
     centres = cell_centres(vectors, n, per_cell, most_cells, sample_rows)
-    tangent = np.sqrt(1 - threshold**2) / threshold
+    sine = np.sqrt(1 - threshold**2)  # of the angle between neighbours
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -79,7 +77,7 @@ def vector_links(
                 some = batch.iloc[at : at + 2000].reset_index(drop=True)
                 x, cell = units(some["embedding"]), some["cell"].to_numpy()
                 near = x @ centres.T
-                reach = spread / np.sqrt(x.shape[1]) * tangent * apart[cell]
+                reach = sine * apart[cell] + 1e-9
                 visits = near >= near[np.arange(len(x)), cell][:, None] - reach
                 visits &= np.arange(len(centres)) < cell[:, None]
                 row, to = np.nonzero(visits)

@@ -152,6 +152,18 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+def test_vector_links_of_unevenly_spread_vectors(spark):
+    rng = np.random.default_rng(8)
+    scale = np.r_[np.ones(3), np.full(253, 0.01)]
+    base = rng.normal(size=(1500, 256)) * scale
+    x = np.vstack([base, base + rng.normal(size=base.shape) * scale * 0.15])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "id long, embedding array<double>, copies long")
+    links = embeddings.vector_links(spark, rows, 0.995, per_cell=60).groupBy("a").agg(F.sum("n").alias("n")).collect()
+    got = {r["a"]: r["n"] for r in links}
+    assert [got.get(i, 0) for i in range(len(x))] == ((x @ x.T >= 0.995).sum(axis=1) - 1).tolist()
+
+
 def test_license_phrases_and_templates(spark):
     rows = [
         (0, "Released under the MIT License. under the mit license"), (1, None), (2, "x CC BY-NC 4.0, cc by nc"),
