@@ -119,22 +119,23 @@ def duplicate_vectors(spark: SparkSession, embeddings: DataFrame, threshold: flo
     """Near duplicates among all vectors by cosine, one kept of each group.
 
     Returns vec_id, n_links (other vectors at ``threshold`` or above), component_id (the
-    smallest vec_id reachable) and kept. Vectors that are null, zero, hold a null or
-    non-finite component, or have another length than most link with nothing and are
-    kept. Equal vectors are compared once. Rows that repeat a vec_id count as vectors.
+    smallest vec_id reachable) and kept. Vectors of each length are compared with each
+    other. Vectors that are null, zero, or hold a null or non-finite component link with
+    nothing and are kept. Equal vectors are compared once. Rows that repeat a vec_id
+    count as vectors.
     """
-    sizes = embeddings.groupBy(F.size("embedding").alias("size")).count().filter("size > 0")
-    usual = sizes.orderBy(F.desc("count"), "size").first()
     rows = embeddings.select("vec_id", "embedding").withColumn("usable", F.coalesce(
-        (F.size("embedding") == (usual["size"] if usual else 0))
-        & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+        F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
         & F.exists("embedding", lambda v: v != 0)
         & F.col("vec_id").isNotNull(),
         F.lit(False),
     ))
     usable = rows.filter("usable").select("vec_id", "embedding")
     distinct = written(spark, usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    links = vector_links(spark, distinct, threshold)
+    length = F.size("embedding")
+    links = spark.createDataFrame([], "a long, b long, n long")
+    for size, _ in distinct.groupBy(length).count().filter("count > 1").collect():
+        links = links.unionByName(vector_links(spark, distinct.filter(length == size), threshold))
     found = written(
         spark,
         distinct.join(components(spark, links.select("a", "b")), "id", "left")

@@ -164,6 +164,12 @@ def test_vector_links_of_unevenly_spread_vectors(spark):
     assert [got.get(i, 0) for i in range(len(x))] == ((x @ x.T >= 0.995).sum(axis=1) - 1).tolist()
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.1]), (6, [1.0])]
+    got = embeddings.duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_license_phrases_and_templates(spark):
     rows = [
         (0, "Released under the MIT License. under the mit license"), (1, None), (2, "x CC BY-NC 4.0, cc by nc"),
