@@ -259,3 +259,14 @@ def test_decontamination_finds_copies_and_paraphrases(spark):
     got = decontamination.benchmark_leaks(spark, docs, bench, block=3).collect()
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(30, 0), (31, 1)}
     assert decontamination.benchmark_leaks(spark, docs.limit(0), bench).count() == 0
+
+
+def test_decontamination_finds_copies_without_the_answer(spark):
+    rng = np.random.default_rng(9)
+    words = [f"{a}{b}{c}" for a in "kmnprst" for b in "aeiou" for c in "lmnrstv"]
+    short, long, around = words[:25], words[25:85], words[85:]
+    paraphrase = [w for k, w in enumerate(long[:-5]) if k % 5]
+    texts = [[*rng.choice(around, 50), *some, *rng.choice(around, 50)] for some in (short[:-5], long[:-5], paraphrase, [])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(short)), (8, " ".join(long))], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(spark, docs, bench).collect()} == {(0, 7), (1, 8)}
