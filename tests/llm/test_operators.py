@@ -270,3 +270,13 @@ def test_decontamination_finds_copies_without_the_answer(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     bench = spark.createDataFrame([(7, " ".join(short)), (8, " ".join(long))], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(spark, docs, bench).collect()} == {(0, 7), (1, 8)}
+
+
+def test_decontamination_finds_long_items(spark):
+    common = [f"w{i}" for i in range(400)]
+    rare = [f"r{i}" for i in range(16)]  # too far apart for three in a passage
+    item = [rare[i // 60] if i % 60 == 0 else common[i * 7 % 400] for i in range(960)]
+    others = [" ".join(common[i * 5 : i * 5 + 40]) for i in range(72)]
+    docs = spark.createDataFrame(list(enumerate([" ".join(item), *others])), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r["doc_id"], r["overlap"]) for r in decontamination.benchmark_leaks(spark, docs, bench).collect()] == [(0, 1.0)]
