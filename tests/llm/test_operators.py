@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pulseboard.llm import chat, decontamination, embeddings, licenses, packing, quality, sequence_files, sharding, simhash, token_counts
 
 DOCS = "doc_id long, text string, lang string, source string, length int"
@@ -280,3 +281,14 @@ def test_decontamination_finds_long_items(spark):
     docs = spark.createDataFrame(list(enumerate([" ".join(item), *others])), "doc_id long, text string")
     bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     assert [(r["doc_id"], r["overlap"]) for r in decontamination.benchmark_leaks(spark, docs, bench).collect()] == [(0, 1.0)]
+
+
+def test_pipeline_removes_rows_and_not_ids(spark, scratch):
+    copied, other, item = ("".join(f"{a}{i} " for i in range(40)) for a in ("copied", "other", "item"))
+    rows = [(1, copied), (2, copied), (2, other), (3, item), (3, "plain words"), (None, copied), (None, item), (4, "again"), (4, "again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.simhash_near_dedup(spark, docs, scratch).collect()
+    assert sorted(map(tuple, kept)) == [(1, copied), (2, other), (3, item), (3, "plain words"), (4, "again")]
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.benchmark_decontamination(spark, docs, scratch).collect()
+    assert sorted(r["text"] for r in clean) == sorted(text for _, text in rows if text != item)
