@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.llm.common import read, written
 from pulseboard.llm.decontamination import benchmark_leaks
 from pulseboard.llm.embeddings import duplicate_vectors
+from pulseboard.llm.fragments import encoded_digests
 from pulseboard.llm.licenses import license_scan
 from pulseboard.llm.packing import best_fit_packing, token_pieces
 from pulseboard.llm.quality import quality_scores
@@ -71,3 +72,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return benchmark_leaks(spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    return encoded_digests(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
