@@ -24,15 +24,18 @@ from tokenizers.models import BPE
 from pulseboard.llm.common import by_size
 from pulseboard.llm.tokens import WORD_START, WordSplitter, byte_symbols
 
+#: Bytes that a remembered word takes beside its characters.
+ENTRY = 280
+
 
 class FragmentCodec:
     """Encodes and decodes with a byte-level BPE file of the ``tokenizers`` library.
 
-    ``room`` bounds the memory for words in characters and ids; beyond it the memory
-    starts anew.
+    ``room`` bounds the memory for words and fragments in bytes, as estimated; beyond it
+    the memory starts anew.
     """
 
-    def __init__(self, path: str, room: int = 40_000_000):
+    def __init__(self, path: str, room: int = 200_000_000):
         tokenizer = Tokenizer.from_file(path)
         spec = json.loads(tokenizer.to_str())
         model, decoder = spec["model"], spec["decoder"]
@@ -67,7 +70,7 @@ class FragmentCodec:
             tokens = (self.encode_last if last else self.encode_inner)(symbols)
             known = array("I", [t.id for t in tokens]).tobytes(), self.between.join(t.value for t in tokens)
             self.fragments[symbols, last] = known
-            self.left -= 2 * len(symbols) + 2 * len(tokens)
+            self.left -= ENTRY + 2 * len(symbols) + len(known[0]) + len(known[1])
         return known
 
     def word(self, word: str) -> tuple[bytes, str]:
@@ -104,7 +107,7 @@ class FragmentCodec:
             special = self.special.get(word)
             known = self.word(word) if special is None else (array("I", [special]).tobytes(), word)
             self.words[word] = known
-            self.left -= 2 * len(word) + len(known[0])
+            self.left -= ENTRY + 2 * len(word) + len(known[0]) + len(known[1])
         coded = [[self.words[word] for word in words] for words in split]
         return (
             [b"".join([ids for ids, _ in words]) for words in coded],
