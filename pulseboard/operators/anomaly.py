@@ -15,11 +15,8 @@ series and evaluation tick ``T`` the baseline is every bucket in
 * ``is_stale`` marks a latest bucket older than the last closed bucket.
 
 One ``groupBy`` computes every series at once. The backtest evaluates every
-tick of history in a single batch: each bucket row is copied to the
-``lookback / step`` ticks whose window holds it, and the copies are grouped
-by (tick, series). The partial aggregate runs before the shuffle, so
-neighbouring buckets of one series collapse map-side, and the shuffle key
-includes the tick, so a long or dense series spreads over many tasks.
+tick of history in a single batch, from running moments that merge (see
+``moments``).
 """
 
 from __future__ import annotations
@@ -30,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import deviation_pct
-from pulseboard.functions.time import MINUTE_MICROS, bucket_start
 from pulseboard.operators.buckets import ALERT_SERIES_HISTORY_SQL, ALERT_SERIES_SQL
+from pulseboard.operators.moments import sliding_moments
 from pulseboard.operators.periods import alert_window, tick
 
 DEFAULT_KEYS = ("source", "metric")
@@ -138,21 +135,6 @@ def sigma_check(
     )
 
 
-def tick_copies(series: DataFrame, bucket_minutes: int = 15, lookback_minutes: int | Column = 1440) -> DataFrame:
-    """Each bucket row once for every tick whose window ``[tick - lookback, tick)`` holds it.
-
-    ``lookback_minutes`` may be a column, for series with windows of their own.
-    """
-    step = bucket_minutes * MINUTE_MICROS
-    span = lookback_minutes * MINUTE_MICROS
-    b = F.unix_micros("bucket")
-    first = F.unix_micros(bucket_start("bucket", bucket_minutes)) + F.lit(step)
-    last = b + F.lit(span)
-    last = last - F.pmod(last, F.lit(step))
-    copies = series.withColumn("_tick", F.explode(F.sequence(first, last, F.lit(step))))
-    return copies.withColumn("tick", F.timestamp_micros("_tick")).drop("_tick")
-
-
 def backtest_stats(
     series: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -160,7 +142,7 @@ def backtest_stats(
     lookback_minutes: int | Column = 1440,
 ) -> DataFrame:
     """Profile of every series at every tick of history, with ``is_stale``."""
-    stats = _stats(["tick", *keys], tick_copies(series, bucket_minutes, lookback_minutes))
+    stats = sliding_moments(series, keys, bucket_minutes, lookback_minutes)
     stale = F.col("bucket") < F.col("tick") - F.expr(f"INTERVAL {bucket_minutes} MINUTES")
     return _finish(stats).withColumn("is_stale", stale)
 

@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.functions.time import utc_date
-from pulseboard.operators import anomaly, buckets, causes, daily, detectors, points, reports, users
+from pulseboard.operators import anomaly, audiences, buckets, causes, daily, detectors, points, reports, shifts, users
 from pulseboard.operators.periods import run_id_for_day, run_id_for_tick
-from pulseboard.sources.sinks import read_table, write_run, written
+from pulseboard.sources.sinks import read_table, write_partitions, write_run, written
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, MONITOR_SPEC, POINT_SPEC, conform
 
 S, L, D, TS, DT, B = (
@@ -249,6 +249,29 @@ def run_fitted_alerts(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     return checks
 
 
+def run_lasting_shifts(spark: SparkSession, feed: DataFrame, messages: DataFrame, out: str) -> DataFrame:
+    """Find the lasting shifts of the monitored series; write them and one text for each."""
+    series = written(
+        alert_series_history(conform(feed, FEED_SPEC), conform(messages, MESSAGE_SPEC)), os.path.join(out, "series")
+    )
+    found = written(shifts.lasting_shifts(series), os.path.join(out, "shifts"))
+    written(shifts.shift_messages(found), os.path.join(out, "messages"))
+    return found
+
+
+def run_audience_periods(spark: SparkSession, feed: DataFrame, messages: DataFrame, out: str) -> DataFrame:
+    """Keep each day's users as a summary, replacing the dates given, and answer all periods from it.
+
+    Late rows of a date need that date's whole input again.
+    """
+    path = os.path.join(out, "daily_audiences")
+    days = audiences.daily_audiences(conform(feed, FEED_SPEC), "feed").unionByName(
+        audiences.daily_audiences(conform(messages, MESSAGE_SPEC), "messenger")
+    )
+    write_partitions(days.repartition("date"), path, ["date"])
+    return audiences.period_audiences(spark.read.schema(audiences.SUMMARY).parquet(path))
+
+
 def run_points_alerts(
     spark: SparkSession, metric_points: DataFrame, monitors: DataFrame, as_of, out: str,
     k: float = 3.0, bucket_minutes: int = 15, lookback_minutes: int = 1440,

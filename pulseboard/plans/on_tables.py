@@ -23,10 +23,14 @@ from pulseboard.operators import (
     buckets,
     daily,
     growth,
+    lifetimes,
+    mix,
     peek,
     points,
+    posts,
     reports,
     segments,
+    sessions,
     users,
 )
 from pulseboard.operators.selection import method_selection, seasonal_check, study_series
@@ -36,7 +40,7 @@ from pulseboard.sources import ingest
 from pulseboard.sources.sinks import read_table
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, POINT_SPEC, Tables
 from pulseboard.streaming import continuous as stream
-from pulseboard.streaming import today
+from pulseboard.streaming import incidents, today
 
 # Default evaluation instants (UTC): a daily report run and an alert run.
 REPORT_AS_OF = "2026-10-20 10:58:00"
@@ -281,6 +285,27 @@ def app_growth_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return growth.app_growth_weekly(t.feed(), t.messages())
 
 
+def app_sessions_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits to the app per day: how many, how long, and which products they touch."""
+    t = Tables(spark, folder)
+    return sessions.app_sessions_daily(t.feed(), t.messages())
+
+
+def top_posts_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most viewed posts of each week."""
+    return posts.top_posts_weekly(Tables(spark, folder).feed())
+
+
+def user_lifetime_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """How long feed users stay, per acquisition channel, as a survival estimate."""
+    return lifetimes.user_lifetimes(Tables(spark, folder).feed())
+
+
+def ctr_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's change in click-through rate, split by segment into mix and rate."""
+    return mix.ctr_changes(Tables(spark, folder).feed())
+
+
 # Backtests over all history
 
 
@@ -403,6 +428,18 @@ def fitted_alert_job(spark: SparkSession, folder: str, out: str | None = None) -
     return jobs.run_fitted_alerts(spark, t.feed(), t.messages(), out or fresh_dir(spark, "fitted_alerts"))
 
 
+def lasting_shift_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """When monitored metrics moved to a lasting new level, and by how much."""
+    t = Tables(spark, folder)
+    return jobs.run_lasting_shifts(spark, t.feed(), t.messages(), out or fresh_dir(spark, "lasting_shifts"))
+
+
+def audience_periods_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Active users of every day, week and month from kept daily summaries."""
+    t = Tables(spark, folder)
+    return jobs.run_audience_periods(spark, t.feed(), t.messages(), out or fresh_dir(spark, "audiences"))
+
+
 def points_alert_job(spark: SparkSession, folder: str, as_of=ALERT_AS_OF, out: str | None = None) -> DataFrame:
     """Run one alert tick over every segmented series and write its alerts."""
     t = Tables(spark, folder)
@@ -510,3 +547,10 @@ def live_today_job(spark: SparkSession, folder: str, base: str | None = None) ->
     for source, events in zip(("feed", "messenger"), _streams(spark, folder), strict=True):
         today.land(events, source, base)
     return today.today_board(spark, base)
+
+
+def incident_stream_job(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Alerts and silences grouped into incidents by one stream over both action tables."""
+    log = incidents.IncidentLog(spark, base or fresh_dir(spark, "incidents"))
+    incidents.incident_stream(*_streams(spark, folder), log)
+    return log.incidents()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.operators import anomaly, buckets, daily, users
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, conform
-from tests.helpers import SERIES_SCHEMA, feed_rows, message_rows, utc
+from tests.helpers import SERIES_SCHEMA, assert_same, feed_rows, message_rows, utc
 
 AS_OF = "2024-01-10 10:58:00"
 
@@ -188,9 +188,9 @@ def test_stale_latest_bucket(spark):
 def test_backtest_tick_equals_check_at_that_instant(spark):
     series = _series(spark, BASE + [116.0])
     tick = utc("2024-01-10 10:45:00")
-    bt = anomaly.sigma_backtest(series).where(F.col("tick") == F.lit(tick)).drop("tick").collect()
-    one = anomaly.sigma_check(series, "2024-01-10 10:45:00").collect()
-    assert [tuple(r) for r in bt] == [tuple(r) for r in one]
+    bt = anomaly.sigma_backtest(series).where(F.col("tick") == F.lit(tick)).drop("tick")
+    assert bt.count() == 1
+    assert_same(bt, anomaly.sigma_check(series, "2024-01-10 10:45:00").toPandas())
 
 
 @pytest.mark.parametrize(

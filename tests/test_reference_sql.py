@@ -11,14 +11,20 @@ import pytest
 from pulseboard.functions.sql import bind
 from pulseboard.operators import (
     anomaly,
+    audiences,
     buckets,
     daily,
     growth,
+    lifetimes,
+    mix,
     peek,
     points,
+    posts,
     reports,
     segments,
     selection,
+    sessions,
+    shifts,
     users,
 )
 from pulseboard.plans import jobs, on_tables
@@ -55,6 +61,12 @@ CASES = [
     (on_tables.user_active_days, users.USER_ACTIVE_DAYS_SQL),
     (on_tables.stickiness_daily, users.STICKINESS_DAILY_SQL),
     (on_tables.silent_buckets, buckets.SILENT_BUCKETS_SQL),
+    (on_tables.app_sessions_daily, sessions.APP_SESSIONS_DAILY_SQL),
+    (on_tables.top_posts_weekly, posts.TOP_POSTS_WEEKLY_SQL),
+    (on_tables.user_lifetime_by_channel, lifetimes.USER_LIFETIMES_SQL),
+    (on_tables.audience_periods_job, audiences.PERIOD_AUDIENCES_SQL),
+    (on_tables.ctr_change_job, mix.CTR_CHANGES_SQL),
+    (on_tables.lasting_shift_job, shifts.LASTING_SHIFTS_SQL),
     (on_tables.feed_bucket_metrics, bind(buckets.FEED_BUCKET_METRICS_SQL, as_of=A)),
     (on_tables.messenger_bucket_metrics, bind(buckets.MESSENGER_BUCKET_METRICS_SQL, as_of=A)),
     (on_tables.feed_bucket_by_segment, bind(buckets.FEED_BUCKET_BY_SEGMENT_SQL, as_of=A)),
