@@ -31,17 +31,19 @@ WIDTHS = tuple(quarters / 4 for quarters in range(10, 25))
 SCALES = {"same_time_share": 1.0, "same_time_root": 0.5}
 
 
-def candidate_bands(series: DataFrame, widths: Sequence[float] = WIDTHS, days: int = 7, least: int = 3) -> DataFrame:
-    """Each non-null value of a (source, metric) series with the band of every candidate.
+def candidate_bands(
+    series: DataFrame, widths: Sequence[float] = WIDTHS, days: int = 7, least: int = 3, keys: Sequence[str] = KEYS
+) -> DataFrame:
+    """Each non-null value of each series with the band of every candidate.
 
     The pooled distance takes one ordered window per series; its rows are bounded by the
     calendar (96 buckets a day), not by the number of events.
     """
-    standard = anomaly.sigma_backtest(series).where("NOT is_stale AND value IS NOT NULL")
-    rows = standard.select(*KEYS, "bucket", "value", "lower", "upper").withColumn("at", F.unix_micros("bucket"))
+    standard = anomaly.sigma_backtest(series, keys).where("NOT is_stale AND value IS NOT NULL")
+    rows = standard.select(*keys, "bucket", "value", "lower", "upper").withColumn("at", F.unix_micros("bucket"))
     week = (-days * DAY_MICROS, -1)
-    same_time = Window.partitionBy(*KEYS, F.pmod("at", F.lit(DAY_MICROS))).orderBy("at").rangeBetween(*week)
-    before = Window.partitionBy(*KEYS).orderBy("at").rangeBetween(*week)
+    same_time = Window.partitionBy(*keys, F.pmod("at", F.lit(DAY_MICROS))).orderBy("at").rangeBetween(*week)
+    before = Window.partitionBy(*keys).orderBy("at").rangeBetween(*week)
     rows = rows.withColumn("level", F.when(F.count("value").over(same_time) >= least, F.avg("value").over(same_time)))
     options = [_option("rolling_24h", 3.0, F.col("lower"), F.col("upper"))]
     for method, power in SCALES.items():
@@ -55,8 +57,8 @@ def candidate_bands(series: DataFrame, widths: Sequence[float] = WIDTHS, days: i
             options.append(_option(
                 method, k, F.coalesce(F.col("level") - reach, "lower"), F.coalesce(F.col("level") + reach, "upper")
             ))
-    return rows.select(*KEYS, "bucket", "value", F.explode(F.array(*options)).alias("o")).select(
-        *KEYS, "bucket", "value", "o.*"
+    return rows.select(*keys, "bucket", "value", F.explode(F.array(*options)).alias("o")).select(
+        *keys, "bucket", "value", "o.*"
     )
 
 
@@ -69,14 +71,14 @@ def outside(value: Column) -> Column:
     return F.coalesce((value < F.col("lower")) | (value > F.col("upper")), F.lit(False))
 
 
-def study_detectors(bands: DataFrame) -> DataFrame:
+def study_detectors(bands: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per series, method and width: alerts and catches over all history, and the choice."""
     value = F.col("value")
-    tried = bands.groupBy(*KEYS, "method", "k").agg(
+    tried = bands.groupBy(*keys, "method", "k").agg(
         F.count(F.lit(1)).alias("buckets"), F.count_if(outside(value)).alias("alerts"),
         (F.count_if(outside(value / 2)) + F.count_if(outside(value * 2))).alias("catches"),
     )
-    series = Window.partitionBy(*KEYS)  # one row per candidate
+    series = Window.partitionBy(*keys)  # one row per candidate
     allowed = F.max(F.when(F.col("method") == "rolling_24h", F.col("alerts"))).over(series)
     rank = F.struct((F.col("alerts") <= allowed).alias("fits"), "catches", (-F.col("alerts")).alias("calm"), "method", "k")
     return tried.withColumn("rank", rank).withColumn("chosen", F.col("rank") == F.max("rank").over(series)).drop("rank")

@@ -1,35 +1,14 @@
-"""Choosing an anomaly method per metric from its own history.
+"""The same-time-of-day check at one tick, and one long table of all series for studies.
 
-The rolling three-sigma band treats the last 24 hours as one distribution.
-Product metrics follow a daily cycle, so for them a band built from the
-same time of day on previous days is tighter and alerts on what is unusual
-*for that hour*. This study backtests both detectors over all history for
-every series (the six monitored series and every segmented series) and
-several band widths, measures how much of each series' variance the time of
-day explains, and picks per series the tightest band whose fresh alert rate
-stays within a paging budget (one alert every four days by default).
-
-``seasonal_check`` runs the same-time-of-day detector at one evaluation
-instant, for alerting on the series where the study prefers it.
-
-Detectors, evaluated for each bucket when it is the newest closed bucket:
-
-* ``rolling_24h``: the standard check (``anomaly.backtest_stats``), its
-  fresh rows.
-* ``same_time_7d``: mean and sample deviation of the values at the same
-  bucket on each of the previous seven days (at least three present),
-  built by copying each bucket to the seven later days and grouping by
-  (series, target bucket); then an equi-join with the bucket's own value.
-
-All steps are grouped aggregates and equi-joins keyed by (series, bucket)
-or (series, tick), so no series is gathered in one task.
+``seasonal_check`` compares a series' latest bucket with the same bucket on each of the
+previous seven days, for metrics whose daily cycle makes the rolling band too wide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import deviation_pct
@@ -62,121 +41,6 @@ def study_series(monitored: DataFrame, metric_points: DataFrame | None = None) -
     return mon.unionByName(pts)
 
 
-def _hits(value: Column, mean: Column, std: Column, k: float) -> Column:
-    kk = F.lit(float(k))
-    return F.coalesce((value > mean + kk * std) | (value < mean - kk * std), F.lit(False))
-
-
-def _spread() -> Column:
-    """Median relative spread ``std / |mean|`` of a detector's baselines."""
-    rel = F.try_divide(F.col("std"), F.abs(F.col("mean")))
-    return F.percentile_approx(rel, 0.5, 1000).alias("spread")
-
-
-def _rolling(series: DataFrame, ks: Sequence[float]) -> DataFrame:
-    stats = anomaly.backtest_stats(series.select("series", "bucket", "value"), ["series"])
-    fresh = stats.where(~F.col("is_stale"))
-    return fresh.groupBy("series").agg(
-        F.count(F.lit(1)).alias("ticks"),
-        _spread(),
-        *[F.count_if(_hits(F.col("value"), F.col("mean"), F.col("std"), k)).alias(f"a{i}") for i, k in enumerate(ks)],
-    ).withColumn("method", F.lit("rolling_24h"))
-
-
-def _seasonal(series: DataFrame, ks: Sequence[float]) -> DataFrame:
-    day = 24 * 60 * MINUTE_MICROS
-    base = series.select("series", "bucket", "value").where(F.col("value").isNotNull())
-    copies = base.select(
-        "series",
-        F.explode(F.sequence(F.lit(1), F.lit(SEASON_DAYS))).alias("d"),
-        "value",
-        F.unix_micros("bucket").alias("b"),
-    ).select(
-        "series", F.timestamp_micros(F.col("b") + F.col("d") * F.lit(day)).alias("bucket"), "value"
-    )
-    baseline = copies.groupBy("series", "bucket").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
-    ).where(F.col("n") >= MIN_SEASON_POINTS)
-    tested = series.select("series", "bucket", "value").join(baseline, ["series", "bucket"], "inner")
-    return tested.groupBy("series").agg(
-        F.count(F.lit(1)).alias("ticks"),
-        _spread(),
-        *[F.count_if(_hits(F.col("value"), F.col("mean"), F.col("std"), k)).alias(f"a{i}") for i, k in enumerate(ks)],
-    ).withColumn("method", F.lit("same_time_7d"))
-
-
-def _cycle_strength(series: DataFrame, bucket_minutes: int = 15) -> DataFrame:
-    slot = F.pmod(F.unix_micros("bucket"), F.lit(24 * 60 * MINUTE_MICROS))
-    per_slot = (
-        series.where(F.col("value").isNotNull())
-        .groupBy("series", slot.alias("slot"))
-        .agg(F.var_pop("value").alias("v"), F.count("value").alias("c"))
-    )
-    within = per_slot.groupBy("series").agg(
-        (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("within_var")
-    )
-    total = series.groupBy("series").agg(F.var_pop("value").alias("total_var"))
-    return within.join(total, "series").select(
-        "series",
-        F.when(F.col("total_var") > 0, F.lit(1.0) - F.col("within_var") / F.col("total_var")).alias(
-            "cycle_strength"
-        ),
-    )
-
-
-def method_selection(
-    series: DataFrame,
-    ks: Sequence[float] = anomaly.K_SWEEP,
-    alerts_per_day: float = 0.25,
-    bucket_minutes: int = 15,
-) -> DataFrame:
-    """One row per (series, method, k) with its backtest alert rate; ``chosen`` marks the pick.
-
-    ``series`` is the output of ``study_series``; it is read several times
-    (two backtests, the cycle strength and the attributes), so pass a
-    written table rather than a plan over the raw events.
-
-    ``band`` is ``k`` times the detector's median relative spread: how wide
-    the band typically is, as a share of the baseline mean. The pick is the
-    tightest band whose fresh alert rate stays within the budget
-    (``alerts_per_day`` per 96 tested buckets, one every four days by
-    default): the most sensitive setting that does not page too often. If
-    no candidate fits, the one with the fewest alerts is chosen.
-    """
-    attrs = (
-        series.select("series", "source", "metric", "segment").distinct()
-        .groupBy("series").agg(*[F.max(c).alias(c) for c in ("source", "metric", "segment")])
-    )
-    per_day = 24 * 60 // bucket_minutes
-    cells = F.array(
-        *[F.struct(F.lit(float(k)).alias("k"), F.col(f"a{i}").alias("alerts")) for i, k in enumerate(ks)]
-    )
-    cands = (
-        _rolling(series, ks).unionByName(_seasonal(series, ks))
-        .select("series", "method", "ticks", "spread", F.explode(cells).alias("c"))
-        .select("series", "method", "ticks", "spread", "c.k", "c.alerts")
-        .join(_cycle_strength(series, bucket_minutes), "series", "left")
-        .withColumn("alerts_per_day", F.col("alerts") * F.lit(float(per_day)) / F.col("ticks"))
-        .withColumn("band", F.col("k") * F.col("spread"))
-    )
-    fits = F.col("alerts_per_day") <= F.lit(float(alerts_per_day))
-    # Larger is better: fitting first, then the narrower band, then fewer alerts.
-    score = F.struct(
-        fits.alias("fits"),
-        F.when(fits, -F.coalesce(F.col("band"), F.lit(float("inf")))).otherwise(F.lit(0.0)).alias("b"),
-        (-F.col("alerts")).alias("a"),
-        F.col("method").alias("m"),
-        F.col("k").alias("k"),
-    )
-    scored = cands.withColumn("score", score)
-    best = scored.groupBy("series").agg(F.max("score").alias("best"))
-    picked = scored.join(best, "series").withColumn("chosen", F.col("score") == F.col("best"))
-    return picked.join(attrs, "series").select(
-        "series", "source", "metric", "segment", "cycle_strength", "method", "k", "band",
-        "ticks", "alerts", "alerts_per_day", "chosen",
-    )
-
-
 def seasonal_check(
     series: DataFrame,
     as_of,

@@ -33,11 +33,12 @@ from pulseboard.operators import (
     sessions,
     users,
 )
-from pulseboard.operators.selection import method_selection, seasonal_check, study_series
+from pulseboard.operators.detectors import candidate_bands, study_detectors
+from pulseboard.operators.selection import seasonal_check, study_series
 from pulseboard.plans import jobs
 from pulseboard.session import fresh_dir
 from pulseboard.sources import ingest
-from pulseboard.sources.sinks import read_table
+from pulseboard.sources.sinks import read_table, written
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, POINT_SPEC, Tables
 from pulseboard.streaming import continuous as stream
 from pulseboard.streaming import incidents, today
@@ -374,16 +375,17 @@ def points_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_method_selection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Backtest both detectors on every series and pick one per series.
+    """Try every detector on every series' history and choose the one that catches most.
 
-    The study series (the six monitored series and every segmented series)
-    is written once under the shared folder and read back, since the study
-    reads it several times.
+    Series are the monitored ones (``source/metric``) and every segmented one
+    (``points/series_id``). They are written first, since the study reads them several times.
     """
     t = Tables(spark, folder)
     path = out or fresh_dir(spark, "method_study")
-    study_series(jobs.alert_series_history(t.feed(), t.messages()), t.points()).write.parquet(path)
-    return method_selection(spark.read.parquet(path))
+    series = written(study_series(jobs.alert_series_history(t.feed(), t.messages()), t.points()), path)
+    study = study_detectors(candidate_bands(series, keys=["series"]), ["series"])
+    about = series.groupBy("series").agg(*[F.max(c).alias(c) for c in ("source", "metric", "segment")])
+    return study.join(about, "series").select("series", "source", "metric", "segment", "method", "k", "buckets", "alerts", "catches", "chosen")
 
 
 # Jobs and sinks

@@ -48,3 +48,40 @@ def test_causes_add_up_to_the_alert(spark, data_root):
     both = alerts.join(sums, ["tick", "source", "metric"]).collect()
     assert both
     assert all(math.isclose(r["value"], r["now"]) and math.isclose(r["mean"], r["usual"]) for r in both)
+
+
+def test_every_series_gets_one_detector_no_noisier_than_the_standard_band(spark, data_root):
+    study = on_tables.anomaly_method_selection(spark, os.path.join(data_root, "sf0.001")).toPandas()
+    for series, tried in study.groupby("series"):
+        chosen, standard = tried[tried["chosen"]], tried[tried["method"] == "rolling_24h"]
+        assert len(chosen) == len(standard) == 1, series
+        assert chosen["alerts"].item() <= standard["alerts"].item() and chosen["catches"].item() >= standard["catches"].item()
+    assert "feed/views" in set(study["series"]) and study["series"].str.startswith("points/").any()
+
+
+def test_fitted_alerts_catch_no_less_than_the_standard_band(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    fitted = on_tables.fitted_alert_job(spark, folder)
+    standard = on_tables.sigma_backtest(spark, folder).where("NOT is_stale AND value IS NOT NULL")
+
+    def counts(bands):
+        def outside(value):
+            return F.count_if(F.coalesce(F.expr(f"{value} < lower OR {value} > upper"), F.lit(False)))
+
+        found = bands.groupBy("source", "metric").agg(outside("value"), outside("value / 2") + outside("value * 2"), F.count("value"))
+        return {(r[0], r[1]): tuple(r[2:]) for r in found.collect()}
+
+    own, usual = counts(fitted), counts(standard)
+    assert own.keys() == usual.keys()
+    for key, (alerts, catches, values) in own.items():
+        assert alerts <= usual[key][0] and catches >= usual[key][1] and values == usual[key][2], key
+
+
+def test_outbox_holds_each_run_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    outbox = on_tables.outbox_write(spark, folder)
+    expected = {("2026-10-19 19:15", r["source"], r["metric"]) for r in on_tables.alert_messages(spark, folder).collect()}
+    later = on_tables.alert_messages(spark, folder, on_tables.LATER_ALERT_AS_OF).collect()
+    expected |= {("2026-10-24 14:00", r["source"], r["metric"]) for r in later}
+    got = [(r["run_id"], r["source"], r["metric"]) for r in outbox.collect()]
+    assert len(got) == len(set(got)) and {g[1:] for g in got} == {e[1:] for e in expected} and len(got) == len(expected)
