@@ -1,8 +1,8 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
 Every vector lives in the cell of its nearest centre and visits the other cells in
-which a vector within the threshold may live. Cosines are computed within cells,
-block by block.
+which a vector within the threshold may live. Vectors travel to a cell in packed blocks,
+and cosines are computed there block by block.
 """
 
 from __future__ import annotations
@@ -20,12 +20,16 @@ from pulseboard.llm.common import written
 from pulseboard.llm.components import components, local_components
 
 
-def units(vectors: pd.Series) -> np.ndarray:
-    x = np.stack(vectors.to_numpy()).astype(np.float64)
-    x /= np.abs(x).max(axis=1, keepdims=True)
+def scaled(x: np.ndarray) -> np.ndarray:
+    """The rows as unit vectors in double precision."""
+    x = x / np.abs(x).max(axis=1, keepdims=True).astype(np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def units(vectors: pd.Series) -> np.ndarray:
+    return scaled(np.stack(vectors.to_numpy()))
+
+
 def cell_centres(vectors: DataFrame, n: int, per_cell: int, most_cells: int, sample_rows: int) -> np.ndarray:
     """Spherical k-means centres, fitted on about ``sample_rows`` vectors at most."""
     k = min(most_cells, n // per_cell)
@@ -38,6 +42,43 @@ def cell_centres(vectors: DataFrame, n: int, per_cell: int, most_cells: int, sam
     return units(pd.Series(model.clusterCenters()))
 
 
+class Cell:
+    """The vectors at home in one part of a cell, with what its visitors were found linked with."""
+
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+        self.ids, self.copies = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.vectors, self.links = np.zeros((0, 0)), np.zeros(0, dtype=np.int64)
+
+    def compare(self, ids: np.ndarray, copies: np.ndarray, x: np.ndarray, home: bool) -> pd.DataFrame:
+        """Links (a, b, n) of a block of vectors with those at home, which it then joins if ``home``.
+
+        ``b`` is the smallest id that ``a`` reaches by them, ``n`` the copies that ``a`` is linked with.
+        """
+        if home:
+            self.ids, self.copies = np.r_[self.ids, ids], np.r_[self.copies, copies]
+            self.vectors = np.vstack([self.vectors, x]) if self.vectors.size else x
+        n, own = len(ids), len(self.ids)
+        close = x @ self.vectors.T >= self.threshold
+        if home:  # each pair of vectors that live here once
+            close &= np.arange(own) < np.arange(own - n, own)[:, None]
+        row, col = np.nonzero(close)
+        if not len(row):
+            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
+        every = np.r_[self.ids, ids]
+        links = np.zeros(len(every), dtype=np.int64)
+        np.add.at(links, own + row, self.copies[col])
+        np.add.at(links, col, copies[row])
+        order = np.argsort(every, kind="stable")  # so that the smallest position is the smallest id
+        place = np.empty(len(every), dtype=int)
+        place[order] = np.arange(len(every))
+        if home:  # the block stands in both halves
+            place[own:] = place[own - n : own]
+        reached = local_components(len(every), place[own + row], place[col])
+        found = pd.DataFrame({"a": every, "b": every[order][reached[place]], "n": links})
+        return found[found["n"] > 0]
+
+
 def vector_links(
     spark: SparkSession,
     vectors: DataFrame,
@@ -46,73 +87,71 @@ def vector_links(
     most_cells: int = 2048,
     sample_rows: int = 200_000,
     crowd: int = 2000,
+    pack: int = 16_000_000,
 ) -> DataFrame:
-    """Links between distinct vectors: a, b and n, the copies that a was found linked with.
+    """Links between distinct vectors: a, b and n, copies that a was found linked with.
 
-    ``vectors`` has id, embedding and copies. A vector visits every cell whose centre a
-    neighbour at ``threshold`` could be nearer to, in whatever direction it lies, so no
-    link is missed. Cells with more than ``crowd`` vectors are dealt into parts, so that
-    no task compares more than that at a time.
+    ``vectors`` has id, embedding (all of one length) and copies. A vector visits every cell
+    in which a neighbour at ``threshold`` may live: one whose centre that neighbour could be
+    nearer to, and whose farthest vector is near enough. So no link is missed. Vectors
+    travel in blocks of ``pack`` bytes at most. Cells with more than ``crowd`` vectors are
+    dealt into parts; a task holds one part and one block of visitors at a time.
     """
     n = vectors.count()
     centres = cell_centres(vectors, n, per_cell, most_cells, sample_rows)
     sine = np.sqrt(1 - threshold**2)  # of the angle between neighbours
+    size = centres.shape[1]
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cells = [int(i) for part in np.array_split(units(batch["embedding"]), len(batch) // 2000 + 1) for i in (part @ centres.T).argmax(axis=1)]
-            yield batch.assign(cell=pd.Series(cells, dtype="int32"))
+            near = [part @ centres.T for part in np.array_split(units(batch["embedding"]), len(batch) // 2000 + 1)]
+            cells, cosines = (np.concatenate([f(part, axis=1) for part in near]) for f in (np.argmax, np.max))
+            yield batch.assign(cell=cells.astype(np.int32), cosine=cosines)
 
     kind = dict(vectors.dtypes)["embedding"]
-    columns = f"id long, embedding {kind}, copies long"
-    settled = written(spark, vectors.select("id", "embedding", "copies").mapInPandas(settle, f"{columns}, cell int"), "cells")
-    parts = np.ones(max(1, len(centres)), dtype=int)
-    for cell, size in settled.groupBy("cell").count().collect():
-        parts[cell] = -(-size // crowd)
+    columns = f"id long, embedding {kind}, copies long, cell int, cosine double"
+    settled = written(spark, vectors.select("id", "embedding", "copies").mapInPandas(settle, columns), "cells")
+    parts, farthest = np.ones(max(1, len(centres)), dtype=int), np.ones(max(1, len(centres)))
+    for cell, in_cell, cosine in settled.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
+        parts[cell], farthest[cell] = -(-in_cell // crowd), cosine
+    reached = np.cos(np.minimum(np.pi, np.arccos(np.clip(farthest, -1, 1)) + np.arccos(threshold))) - 1e-9
+    number = np.float32 if kind == "array<float>" else np.float64
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                some = batch.iloc[at : at + 2000].reset_index(drop=True)
-                x, cell = units(some["embedding"]), some["cell"].to_numpy()
-                near = x @ centres.T
-                reach = sine * apart[cell] + 1e-9
-                visits = near >= near[np.arange(len(x)), cell][:, None] - reach
-                visits &= np.arange(len(centres)) < cell[:, None]
-                row, to = np.nonzero(visits)
-                row, to = np.r_[row, np.arange(len(x))], np.r_[to, cell]
-                own = some["id"].to_numpy() % parts[cell]
-                stops = np.where(to == cell[row], own[row] + 1, parts[to])
-                part = np.arange(stops.sum()) - np.repeat(np.cumsum(stops) - stops, stops)
-                row, to = np.repeat(row, stops), np.repeat(to, stops)
-                out = some.iloc[row][["id", "embedding", "copies"]]
-                yield out.assign(cell=to.astype(np.int32), part=part.astype(np.int32), home=(to == cell[row]) & (part == own[row]))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["home", "id"], ascending=[False, True])
-        ids, copies, x = group["id"].to_numpy(), group["copies"].to_numpy(), units(group["embedding"])
-        homes = int(group["home"].sum())
-        links, a, b = np.zeros(len(ids), dtype=np.int64), [], []
-        for at in range(0, len(ids), 1000):
-            close = x[at : at + 1000] @ x[:homes].T >= threshold
-            close &= np.arange(homes) < np.arange(at, at + len(close))[:, None]
-            row, col = np.nonzero(close)
-            np.add.at(links, row + at, copies[col])
-            np.add.at(links, col, copies[row + at])
-            reached = local_components(len(ids), row + at, col)
-            linked = np.flatnonzero(reached != np.arange(len(ids)))
-            a.append(linked)
-            b.append(reached[linked])
-        order = np.argsort(ids, kind="stable")  # so that the smallest position is the smallest id
-        place = np.empty(len(ids), dtype=int)
-        place[order] = np.arange(len(ids))
-        reached = local_components(len(ids), place[np.concatenate(a)], place[np.concatenate(b)])
-        out = pd.DataFrame({"a": ids[order], "b": ids[order][reached], "n": links[order]})
-        return out[out["n"] > 0]
-
-    visits = settled.mapInPandas(visit, f"{columns}, cell int, part int, home boolean")
-    return written(spark, visits.groupBy("cell", "part").applyInPandas(compare, "a long, b long, n long"), "vector-links")
+            step = max(1, pack // (size * np.dtype(number).itemsize))
+            for at in range(0, len(batch), step):
+                some = batch.iloc[at : at + step]
+                ids, copies, cell = (some[c].to_numpy() for c in ("id", "copies", "cell"))
+                data = np.stack(some["embedding"].to_numpy()).astype(number)
+                near = units(some["embedding"]) @ centres.T
+                visits = near >= near[np.arange(len(some)), cell][:, None] - sine * apart[cell] - 1e-9
+                visits &= (near >= reached) & (np.arange(len(centres)) < cell[:, None])
+                own, blocks = ids % parts[cell], []
+                for to in range(len(centres)):
+                    lives = cell == to
+                    for part in range(parts[to]):
+                        for home, rows in ((True, lives & (own == part)), (False, visits[:, to] | (lives & (own > part)))):
+                            if rows.any():
+                                blocks.append((to, part, home, ids[rows].tobytes(), copies[rows].tobytes(), data[rows].tobytes()))
+                yield pd.DataFrame(blocks, columns=["cell", "part", "home", "ids", "copies", "vectors"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        here, cell = None, Cell(threshold)
+        for batch in batches:
+            for block in batch.itertuples(index=False):
+                if (block.cell, block.part) != here:
+                    here, cell = (block.cell, block.part), Cell(threshold)
+                ids, copies = np.frombuffer(block.ids, np.int64), np.frombuffer(block.copies, np.int64)
+                x = scaled(np.frombuffer(block.vectors, number).reshape(len(ids), size))
+                for at in range(0, len(ids), crowd):
+                    some = slice(at, at + crowd)
+                    yield cell.compare(ids[some], copies[some], x[some], block.home)
+
+    blocks = settled.mapInPandas(visit, "cell int, part int, home boolean, ids binary, copies binary, vectors binary")
+    blocks = blocks.repartition("cell", "part").sortWithinPartitions("cell", "part", F.desc("home"))
+    return written(spark, blocks.mapInPandas(compare, "a long, b long, n long"), "vector-links")
 
 
 def duplicate_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -121,8 +160,8 @@ def duplicate_vectors(spark: SparkSession, embeddings: DataFrame, threshold: flo
     Returns vec_id, n_links (other vectors at ``threshold`` or above), component_id (the
     smallest vec_id reachable) and kept. Vectors of each length are compared with each
     other. Vectors that are null, zero, or hold a null or non-finite component link with
-    nothing and are kept. Equal vectors are compared once. Rows that repeat a vec_id
-    count as vectors.
+    nothing and are kept. Equal vectors are compared once. Every row
+    counts as a vector, also one that repeats a vec_id; no rows give none.
     """
     rows = embeddings.select("vec_id", "embedding").withColumn("usable", F.coalesce(
         F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
@@ -131,17 +170,22 @@ def duplicate_vectors(spark: SparkSession, embeddings: DataFrame, threshold: flo
         F.lit(False),
     ))
     usable = rows.filter("usable").select("vec_id", "embedding")
-    distinct = written(spark, usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    # A key for each distinct vector, since different ones may share a vec_id.
+    distinct = written(spark, distinct.withColumn("id", F.monotonically_increasing_id()), "vectors")
     length = F.size("embedding")
     links = spark.createDataFrame([], "a long, b long, n long")
     for size, _ in distinct.groupBy(length).count().filter("count > 1").collect():
         links = links.unionByName(vector_links(spark, distinct.filter(length == size), threshold))
-    found = written(
-        spark,
-        distinct.join(components(spark, links.select("a", "b")), "id", "left")
+    groups = written(
+        spark, distinct.select("id", "vec_id").join(components(spark, links.select("a", "b")), "id", "left")
+        .withColumn("component", F.coalesce("component_id", "id")), "vector-groups",
+    )
+    smallest = groups.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    found = (
+        distinct.select("id", "embedding", "copies").join(groups.select("id", "component").join(smallest, "component"), "id")
         .join(links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id", "left")
-        .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")),
-        "vector-groups",
+        .select("embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     )
     alone = rows.filter("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return usable.join(found, "embedding").select("vec_id", "n_links", "component_id").unionByName(alone).withColumn(

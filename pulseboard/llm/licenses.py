@@ -138,31 +138,35 @@ def license_scan(
     base_labels, labels (with those of matching ``templates``), and score: 1 with a
     phrase, else the largest share of a template's words in a passage, 0 without a match.
     Labels are distinct, sorted and comma-joined, empty without any. A null text has no
-    words. Every row gives one row; rows that share a doc_id share template labels.
+    words. Every row gives one row, those with a repeated or null doc_id too, and no rows
+    give none; other columns are left out.
     """
     phrases = PHRASES if phrases is None else phrases
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = template_matches(spark, docs, TEMPLATES if templates is None else templates, threshold).groupBy("doc_id").agg(
+    text = F.coalesce("text", F.lit(""))
+    row = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text))  # ids may be missing or stand on several texts
+    docs = docs.select("doc_id", text.alias("text"), row.alias("row"))
+    keyed = docs.select(F.col("row").alias("doc_id"), "text")
+    found = template_matches(spark, keyed, TEMPLATES if templates is None else templates, threshold).groupBy(F.col("doc_id").alias("row")).agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment")
     )
-    words = docs.select("doc_id", spaced(F.col("text")).alias("words"))
+    words = docs.select("doc_id", "row", spaced(F.col("text")).alias("words"))
     named = F.array_compact(F.array(*(
         F.when(F.col(f"_{i}").isNotNull(), F.lit(label)) for i, label in enumerate(phrases.values())
     )))
     places = [F.col(f"_{i}") for i in range(len(phrases))]
     base = words.select(
-        "doc_id",
+        "doc_id", "row",
         F.when(F.col("words") == "  ", 0).otherwise(n_spaces(F.col("words")) - 1).cast("long").alias("n_words"),
         *(phrase_places(F.col("words"), phrase).alias(f"_{i}") for i, phrase in enumerate(phrases)),
     ).select(
-        "doc_id", "n_words",
+        "doc_id", "row", "n_words",
         sum((F.coalesce(p["n"], F.lit(0)) for p in places), F.lit(0)).cast("long").alias("n_base"),
         F.array_min(F.array(*(p["first"] for p in places))).alias("first_word"),
         F.array_max(F.array(*(p["last"] for p in places))).alias("last_word"),
         F.array_sort(F.array_distinct(named)).alias("base"),
     )
     both = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
-    return base.join(found, "doc_id", "left").select(
+    return base.join(found, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join("base", ",").alias("base_labels"),
         F.array_join(both, ",").alias("labels"),

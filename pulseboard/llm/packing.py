@@ -23,20 +23,23 @@ from pulseboard.llm.common import by_size, written
 from pulseboard.llm.tokens import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-GENES = f"block long, island int, {PIECES}, bin long, offset long, n_bins long, done boolean"
+#: Ids travel through pandas as text, which keeps them whole beside a null.
+GENES = f"block long, island int, {PIECES.replace('doc_id long', 'doc_id string')}, bin long, offset long, n_bins long, done boolean"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """One row per piece of at most ``size`` ids of each document with its end id.
 
-    Only documents longer than ``size`` are cut; all their pieces but the first are full.
+    Only documents longer than ``size`` are cut; all their pieces but the first are full. A
+    null text counts as empty and gives the end id alone; columns beside doc_id and text
+    are left out.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in batches:
             texts, rows = batch["text"].tolist(), []
-            doc_ids = batch["doc_id"].tolist()
+            doc_ids = [doc_id and int(doc_id) for doc_id in batch["doc_id"]]
             for part in by_size(texts):
                 for doc_id, ids in zip(doc_ids[part], encode(texts[part]), strict=True):
                     ids += end
@@ -45,9 +48,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
                     for piece, stop in enumerate(stops):
                         rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
                         start = stop
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            found = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"], dtype=object)
+            yield found.astype("Int64")
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECES)
 
 
 class Packings:
@@ -137,7 +141,7 @@ def best_fit_packing(
     full = pieces.filter(F.col("length") == size).withColumns({
         "sequence_id": 2 * F.monotonically_increasing_id() + 1, "offset": F.lit(0).cast("long"),
     })
-    rest = pieces.filter(F.col("length") < size)
+    rest = pieces.filter(F.col("length") < size).withColumn("doc_id", F.col("doc_id").cast("string"))
     blocks = rest.count() // block + 1
 
     def island(rows: pd.DataFrame) -> pd.DataFrame:
@@ -155,7 +159,7 @@ def best_fit_packing(
         return out.assign(n_bins=len(best), done=len(best) <= packings.least)
 
     population = rest.select(
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("doc_id", "piece", "length", "ids_crc32"), F.lit(blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"),
         *pieces.columns, F.lit(-1).cast("long").alias("bin"), F.lit(0).alias("origin"),
     )
@@ -169,7 +173,9 @@ def best_fit_packing(
         found = found.join(elite, "block")
         chosen = found.filter("settled and island = elite")
         sequence = 2 * (F.col("block") * 2**32 + F.col("bin"))
-        packed = packed.unionByName(chosen.withColumn("sequence_id", sequence.cast("long")).select(columns))
+        packed = packed.unionByName(chosen.withColumns({
+            "sequence_id": sequence.cast("long"), "doc_id": F.col("doc_id").cast("long"),
+        }).select(columns))
         going_on = found.filter("not settled")
         if going_on.isEmpty():
             break

@@ -108,12 +108,12 @@ def write_sequences(
         kind = np.min_scalar_type(max(encode.tokenizer.get_vocab_size() - 1, end_id))
         file, out = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.arrow", None
         for batch in batches:
-            texts, doc_ids = batch["text"].tolist(), batch["doc_id"].astype("Int64").tolist()
+            texts, doc_ids = batch["text"].tolist(), [doc_id and int(doc_id) for doc_id in batch["doc_id"]]
             for some in by_size(texts):
                 for doc_id, ids in zip(doc_ids[some], encode(texts[some]), strict=True):
                     out = out or SequenceWriter(file, kind, length)
                     ids = np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(end_id))
-                    out.add(None if doc_id is pd.NA else doc_id, ids)
+                    out.add(doc_id, ids)
                     n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)
         if out:
             out.close()
@@ -123,6 +123,7 @@ def write_sequences(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
+        .select(F.col("doc_id").cast("string"), "text")  # text keeps ids whole beside a null
     )
     files = written(spark, ordered.mapInPandas(write, "file string, part int, n_docs long, n_tokens long"), "sequence-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,8 +151,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                     rows.append((doc_id, start, len(own) // 4, zlib.crc32(own)))
                     start, at, open_ids = start + len(own) // 4, stop, b""
                 open_ids += ids[at:held].tobytes()
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-                yield out.astype({"doc_id": "Int64"})
+                out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"], dtype=object)
+                yield out.astype("Int64")
 
     one_each = files.select("file", "start").repartition(max(1, files.count()))
     return one_each.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -14,6 +14,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -39,12 +40,12 @@ def fingerprint(text: str, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id and its fingerprint as a signed 64-bit number; a null text counts as empty."""
 
-    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
+            prints = np.array([fingerprint(text.as_py(), shingle) for text in batch["text"]], dtype=np.uint64)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(take, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(take, "doc_id long, print long")
 
 
 def trie_links(tries: np.ndarray, home: np.ndarray, prints: np.ndarray, distance: int, top: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ class MergeCounter:
     def __init__(self, path: str, room: int = 24_000_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        split = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or spec["model"].get("end_of_word_suffix") or any(split.get(k, v) != v for k, v in plain.items()):
+            raise ValueError(f"{path} cleans up or splits texts in a way of its own")
         vocab = spec["model"]["vocab"]
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
         self.of_byte = np.zeros(256, dtype=np.int64)
@@ -115,18 +119,13 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     left out.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = counter(tokenizer)
         for batch in batches:
-            texts = batch["text"].tolist()
-            n = [c for part in by_size(texts) for c in tokens(texts[part])]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "n_bytes": batch["n_bytes"],
-                "n_tokens": pd.Series(n, dtype="int64"),
-                "over_limit": pd.Series(n, dtype="int64") > limit,
-            })
+            texts = batch["text"].to_pylist()
+            n = np.array([c for part in by_size(texts) for c in tokens(texts[part])], dtype=np.int64)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": n, "over_limit": n > limit})
 
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    return rows.mapInPandas(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
+    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
