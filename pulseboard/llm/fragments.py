@@ -2,7 +2,8 @@
 
 Merging only ever builds tokens of the vocabulary. Two neighbouring bytes that stand
 side by side in none of them therefore never merge, and a word can be cut between them:
-its fragments are encoded one by one, each distinct one once, and put together again.
+its fragments are encoded one by one and put together again. Distinct words and
+fragments are encoded once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ class FragmentCodec:
     the memory starts anew.
     """
 
-    def __init__(self, path: str, room: int = 200_000_000):
+    def __init__(self, path: str, room: int = 300_000_000):
         tokenizer = Tokenizer.from_file(path)
         spec = json.loads(tokenizer.to_str())
         model, decoder = spec["model"], spec["decoder"]
@@ -50,6 +52,8 @@ class FragmentCodec:
         #: All pairs of bytes that stand side by side in a token.
         self.joined = {a + b for token in model["vocab"] for a, b in pairwise(token.removesuffix(end))}
         self.split = WordSplitter(spec)
+        #: A word keeps the space before it only where the split does.
+        self.lead = " " if self.split(" a") != self.split("a") else ""
         self.symbols = byte_symbols()  # a byte's number is that of its Latin-1 character
         self.bytes = {ord(symbol): byte for byte, symbol in self.symbols.items()} if decoder else None
         self.between = "" if decoder else " "
@@ -64,23 +68,31 @@ class FragmentCodec:
         cuts = [i for i in range(1, len(part)) if part[i - 1 : i + 1] not in self.joined]
         return [part[a:b] for a, b in pairwise([0, *cuts, len(part)])]
 
+    def tokens(self, symbols: str, last: bool = True) -> tuple[bytes, str]:
+        """Ids (32-bit) and token texts of what no merge can leave."""
+        tokens = (self.encode_last if last else self.encode_inner)(symbols)
+        return array("I", [t.id for t in tokens]).tobytes(), self.between.join([t.value for t in tokens])
+
     def fragment(self, symbols: str, last: bool = False) -> tuple[bytes, str]:
         known = self.fragments.get((symbols, last))
         if known is None:
-            tokens = (self.encode_last if last else self.encode_inner)(symbols)
-            known = array("I", [t.id for t in tokens]).tobytes(), self.between.join(t.value for t in tokens)
-            self.fragments[symbols, last] = known
-            self.left -= ENTRY + 2 * len(symbols) + len(known[0]) + len(known[1])
+            known = self.fragments[symbols, last] = self.tokens(symbols, last)
+            self.left -= ENTRY + len(symbols) + len(known[0]) + len(known[1])
         return known
 
     def word(self, word: str) -> tuple[bytes, str]:
-        """Ids (32-bit) and decoded text of what stands between two starts of words."""
+        """Ids and decoded text of what stands between two starts of words."""
         found = []
-        for part in self.split(word):
+        letters = word.isascii() and word.isalpha()
+        for part in [word.lower() if self.split.lowers else word] if letters else self.split(word):
             latin = part if part.isascii() else part.encode().decode("latin-1")
-            *inner, last = self.cut(latin.translate(self.symbols))
-            found += map(self.fragment, inner)
-            found.append(self.fragment(last, True))
+            symbols = part if letters else latin.translate(self.symbols)
+            if self.joined.issuperset(map(add, symbols, symbols[1:])):
+                found.append(self.tokens(symbols))
+            else:
+                *inner, last = self.cut(symbols)
+                found += map(self.fragment, inner)
+                found.append(self.fragment(last, True))
         if len(found) == 1 and not self.bytes:
             return found[0]
         text = self.between.join([text for _, text in found])
@@ -101,13 +113,13 @@ class FragmentCodec:
                     words.append(piece)
                 else:
                     head, *rest = WORD_START.split(piece)
-                    words += [head, *[f" {word}" for word in rest]]
+                    words += [head, *([f" {word}" for word in rest] if self.lead else rest)]
             split.append(words)
         for word in set(chain.from_iterable(split)).difference(self.words):
             special = self.special.get(word)
             known = self.word(word) if special is None else (array("I", [special]).tobytes(), word)
             self.words[word] = known
-            self.left -= ENTRY + 2 * len(word) + len(known[0]) + len(known[1])
+            self.left -= ENTRY + len(word) + len(known[0]) + len(known[1])
         coded = [[self.words[word] for word in words] for words in split]
         return (
             [b"".join([ids for ids, _ in words]) for words in coded],
