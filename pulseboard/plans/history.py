@@ -5,7 +5,7 @@ delivered again replaces only itself and the order of the batches doesn't matter
 
     feed_days/batch=.../date=...      one row per user: views and likes
     message_days/batch=.../date=...   one row per sender and receiver: messages
-    first_days/batch=...              each user's first day within the batch
+    first_days/batch=...              first days that the batch brought or moved back
     feed_history/date=...             daily metrics over all batches
     message_history/date=...
 
@@ -35,7 +35,8 @@ FIRST_DAYS = "user_id long, first_day date"
 
 
 def _replace_batch(df: DataFrame, path: str, batch: str, by: Sequence[str] = ()) -> None:
-    own = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Writes a batch's rows; each date's go to one file, or to several if it is a large date."""
+    own = (df.hint("rebalance", *by) if by else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
     own.partitionBy(*by).parquet(run_folder(path, batch=batch))
 
 
@@ -61,7 +62,7 @@ def update_history(spark: SparkSession, feed: DataFrame, messages: DataFrame, ba
     )
     _replace_batch(users, os.path.join(out, "feed_days"), batch, ["date"])
     _replace_batch(pairs, os.path.join(out, "message_days"), batch, ["date"])
-    _replace_batch(first_seen(feed), os.path.join(out, "first_days"), batch)
+    _replace_batch(_earlier_days(spark, first_seen(feed), batch, out), os.path.join(out, "first_days"), batch)
     feed_days = _touched(spark, out, "feed_days", FEED_DAYS, batch).groupBy("date").agg(
         F.count_distinct("user_id").alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes")
     ).withColumn("ctr", safe_ratio("likes", "views"))
@@ -74,8 +75,17 @@ def update_history(spark: SparkSession, feed: DataFrame, messages: DataFrame, ba
     return read_history(spark, out)
 
 
+def _earlier_days(spark: SparkSession, found: DataFrame, batch: str, out: str) -> DataFrame:
+    """First days in ``batch`` that no other batch knows, so that users aren't kept again with every batch."""
+    path = os.path.join(out, "first_days")
+    spark.createDataFrame([], FIRST_DAYS).write.mode("append").parquet(run_folder(path, batch=batch))  # a first batch finds a table
+    others = spark.read.schema(f"{FIRST_DAYS}, batch string").parquet(path).where(F.col("batch") != batch)
+    known = others.groupBy("user_id").agg(F.min("first_day").alias("known"))
+    return found.join(known, "user_id", "left").where("known IS NULL OR first_day < known").drop("known")
+
+
 def first_days(spark: SparkSession, out: str) -> DataFrame:
-    """Each user's first day over all batches so far."""
+    """Each user's first day over all batches so far; few users stand in more than one."""
     found = spark.read.schema(FIRST_DAYS).parquet(os.path.join(out, "first_days"))
     return found.groupBy("user_id").agg(F.min("first_day").alias("first_day"))
 
