@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.functions.time import utc_date
-from pulseboard.operators import anomaly, audiences, buckets, causes, daily, detectors, points, reports, shifts, users
+from pulseboard.operators import anomaly, audiences, buckets, causes, daily, detectors, points, reports, shifts, sketches, users
 from pulseboard.operators.periods import run_id_for_day, run_id_for_tick
 from pulseboard.sources.sinks import read_table, write_partitions, write_run, written
 from pulseboard.sources.tables import FEED_SPEC, MESSAGE_SPEC, MONITOR_SPEC, POINT_SPEC, conform
@@ -272,6 +272,20 @@ def run_audience_periods(spark: SparkSession, feed: DataFrame, messages: DataFra
     return audiences.period_audiences(spark.read.schema(audiences.SUMMARY).parquet(path))
 
 
+def keep_daily_sketches(spark: SparkSession, feed: DataFrame, messages: DataFrame, out: str) -> DataFrame:
+    """Replace the summaries of the dates given, and return those of all dates kept so far.
+
+    ``sketches.shared_audiences`` and ``sketches.activity_quantiles`` answer from them. Late
+    rows of a date need that date's whole input again.
+    """
+    path = os.path.join(out, "daily_sketches")
+    days = sketches.daily_sketches(conform(feed, FEED_SPEC), "feed").unionByName(
+        sketches.daily_sketches(conform(messages, MESSAGE_SPEC), "messenger")
+    )
+    write_partitions(days, path, ["product", "date"])
+    return spark.read.schema(sketches.SUMMARY).parquet(path)
+
+
 def run_points_alerts(
     spark: SparkSession, metric_points: DataFrame, monitors: DataFrame, as_of, out: str,
     k: float = 3.0, bucket_minutes: int = 15, lookback_minutes: int = 1440,

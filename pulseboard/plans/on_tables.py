@@ -31,6 +31,7 @@ from pulseboard.operators import (
     reports,
     segments,
     sessions,
+    sketches,
     users,
 )
 from pulseboard.operators.detectors import candidate_bands, study_detectors
@@ -442,6 +443,18 @@ def audience_periods_job(spark: SparkSession, folder: str, out: str | None = Non
     return jobs.run_audience_periods(spark, t.feed(), t.messages(), out or fresh_dir(spark, "audiences"))
 
 
+def shared_audience_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Users that any two days within four weeks have in common, from kept daily sketches."""
+    t = Tables(spark, folder)
+    return sketches.shared_audiences(jobs.keep_daily_sketches(spark, t.feed(), t.messages(), out or fresh_dir(spark, "sketches")))
+
+
+def user_activity_quantiles_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Actions per user and day over every day, week and month, from kept daily sketches."""
+    t = Tables(spark, folder)
+    return sketches.activity_quantiles(jobs.keep_daily_sketches(spark, t.feed(), t.messages(), out or fresh_dir(spark, "sketches")))
+
+
 def points_alert_job(spark: SparkSession, folder: str, as_of=ALERT_AS_OF, out: str | None = None) -> DataFrame:
     """Run one alert tick over every segmented series and write its alerts."""
     t = Tables(spark, folder)

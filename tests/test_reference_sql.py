@@ -25,6 +25,7 @@ from pulseboard.operators import (
     selection,
     sessions,
     shifts,
+    sketches,
     users,
 )
 from pulseboard.plans import jobs, on_tables
@@ -65,6 +66,7 @@ CASES = [
     (on_tables.top_posts_weekly, posts.TOP_POSTS_WEEKLY_SQL),
     (on_tables.user_lifetime_by_channel, lifetimes.USER_LIFETIMES_SQL),
     (on_tables.audience_periods_job, audiences.PERIOD_AUDIENCES_SQL),
+    (on_tables.shared_audience_job, sketches.SHARED_AUDIENCES_SQL),
     (on_tables.ctr_change_job, mix.CTR_CHANGES_SQL),
     (on_tables.lasting_shift_job, shifts.LASTING_SHIFTS_SQL),
     (on_tables.feed_bucket_metrics, bind(buckets.FEED_BUCKET_METRICS_SQL, as_of=A)),
