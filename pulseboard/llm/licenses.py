@@ -31,10 +31,17 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("lgpl", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
 ]
 #: Words that tell licenses apart. A passage must hold all of them that its template has.
-NAMES = ["mit", "apache", "gnu", "mozilla", "creative", "attribution", "sharealike", "cc", "nc", "2", "3"]
+NAMES = ["mit", "apache", "gnu", "mozilla", "creative", "attribution", "cc", "2", "3"]
 #: Words that turn a notice into that of another license, if its template doesn't have them.
+#: A passage must hold those that its template has.
 VARIANTS = [
     "affero", "lesser", "library", "organization", "nc", "nd", "sa",
     "noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike",
@@ -90,7 +97,7 @@ def template_matches(
         words = sorted(set(text), key=lambda w: (seen.get(w, 0), w))
         least = -int(-threshold * len(words) // 1)
         others = f" (?:{'|'.join(w for w in VARIANTS if w not in words)})(?= )"
-        whole.append((i, label, words, least, len(text) + slack, [w for w in NAMES if w in words], others))
+        whole.append((i, label, words, least, len(text) + slack, [w for w in NAMES + VARIANTS if w in words], others))
         prefixes += [(word, place, i) for place, word in enumerate(words[: len(words) - least + 1])]
     prefix = F.broadcast(spark.createDataFrame(prefixes, "word string, place int, template int"))
     full = F.broadcast(spark.createDataFrame(
