@@ -105,6 +105,14 @@ def test_shards_have_no_gaps(spark, docs, law):
         assert by.size().max() - by.size().min() <= 1
 
 
+def test_shards_tell_long_texts_apart(spark):
+    rows = [(i, "x" * (i % 7), f"https://example.org/{i % 8}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    got = sharding.hilbert_shards(spark, docs, 8, dimensions=("source",)).join(docs, "doc_id")
+    assert got.groupBy("shard").agg(F.countDistinct("source").alias("n")).where("n > 1").count() == 0
+    assert sharding.hilbert_shards(spark, docs.limit(0), 8, dimensions=("source", "size")).count() == 0
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space(spark):
     cells = spark.range(512).select(*(F.floor(F.col("id") / 8**i % 8).alias(c) for i, c in enumerate("xyz")))
     rows = sharding.with_hilbert_index(cells, [F.col(c) for c in "xyz"], 3).orderBy("curve").collect()
@@ -207,6 +215,13 @@ def test_license_notices_name_their_license(spark):
         notice + "the GNU General Public License, version 2.": "", notice + "the GNU Lesser General Public License, version 3.": "",
         notice + "a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
         notice + "a Creative Commons Attribution 4.0 International License": "cc-by",
+        notice + "a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        notice + "a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+        notice + "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        notice + "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "lgpl",
+        "modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation": "agpl",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl",
         "Released under the terms of the MIT License. Licensed under the Apache License, Version 2.0": "apache-2,mit",
     }
     assert template_labels(spark, texts) == list(texts.values())
