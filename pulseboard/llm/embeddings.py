@@ -1,8 +1,8 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
 Every vector lives in the cell of its nearest centre and visits the other cells in
-which a vector within the threshold may live. Vectors travel to a cell in packed blocks,
-and cosines are computed there block by block.
+which a vector within the threshold may live. Cosines are computed there, many vectors at
+a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -43,40 +44,58 @@ def cell_centres(vectors: DataFrame, n: int, per_cell: int, most_cells: int, sam
 
 
 class Cell:
-    """The vectors at home in one part of a cell, with what its visitors were found linked with."""
+    """The vectors at home in one part of a cell, with which others are compared."""
 
-    def __init__(self, threshold: float):
+    def __init__(self, threshold: float, size: int):
         self.threshold = threshold
         self.ids, self.copies = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self.vectors, self.links = np.zeros((0, 0)), np.zeros(0, dtype=np.int64)
+        self.vectors, self.short = np.zeros((0, size)), np.zeros((0, size), dtype=np.float32)
+        self.error = (size + 4) * float(np.finfo(np.float32).eps)  # of a cosine in single precision, at most
 
-    def compare(self, ids: np.ndarray, copies: np.ndarray, x: np.ndarray, home: bool) -> pd.DataFrame:
-        """Links (a, b, n) of a block of vectors with those at home, which it then joins if ``home``.
+    def close(self, x: np.ndarray, stop: int) -> np.ndarray:
+        """Which vectors of ``x`` reach the threshold with which of the first ``stop`` at home.
+
+        Single precision decides where it can, double precision the rest.
+        """
+        cosines = x.astype(np.float32) @ self.short[:stop].T
+        close = cosines >= self.threshold + self.error
+        row, col = np.nonzero(~close & (cosines >= self.threshold - self.error))
+        for at in range(0, len(row), 10_000):
+            r, c = row[at : at + 10_000], col[at : at + 10_000]
+            close[r, c] = (x[r] * self.vectors[c]).sum(axis=1) >= self.threshold
+        return close
+
+    def compare(self, ids: np.ndarray, copies: np.ndarray, x: np.ndarray, home: bool, pairs: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+        """Links (a, b, n) of some vectors with those at home, which they join first if ``home``.
 
         ``b`` is the smallest id that ``a`` reaches by them, ``n`` the copies that ``a`` is linked with.
+        About ``pairs`` pairs are compared at a time.
         """
+        before = len(self.ids)
         if home:
             self.ids, self.copies = np.r_[self.ids, ids], np.r_[self.copies, copies]
-            self.vectors = np.vstack([self.vectors, x]) if self.vectors.size else x
-        n, own = len(ids), len(self.ids)
-        close = x @ self.vectors.T >= self.threshold
-        if home:  # each pair of vectors that live here once
-            close &= np.arange(own) < np.arange(own - n, own)[:, None]
-        row, col = np.nonzero(close)
-        if not len(row):
-            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
-        every = np.r_[self.ids, ids]
-        links = np.zeros(len(every), dtype=np.int64)
-        np.add.at(links, own + row, self.copies[col])
-        np.add.at(links, col, copies[row])
-        order = np.argsort(every, kind="stable")  # so that the smallest position is the smallest id
-        place = np.empty(len(every), dtype=int)
-        place[order] = np.arange(len(every))
-        if home:  # the block stands in both halves
-            place[own:] = place[own - n : own]
-        reached = local_components(len(every), place[own + row], place[col])
-        found = pd.DataFrame({"a": every, "b": every[order][reached[place]], "n": links})
-        return found[found["n"] > 0]
+            self.vectors, self.short = np.vstack([self.vectors, x]), np.vstack([self.short, x.astype(np.float32)])
+        step = max(1, pairs // max(1, len(self.ids)))
+        for at in range(0, len(ids), step):
+            some = slice(at, at + step)
+            stop = before + min(at + step, len(ids)) if home else before
+            close = self.close(x[some], stop)
+            if home:  # each pair of vectors that live here once
+                close &= np.arange(stop) < np.arange(before + at, stop)[:, None]
+            if not close.any():
+                continue
+            row, col = np.nonzero(close)
+            nodes = np.unique(np.r_[ids[some][close.any(axis=1)], self.ids[:stop][close.any(axis=0)]])
+            a, b = np.searchsorted(nodes, ids[some])[row], np.searchsorted(nodes, self.ids[:stop])[col]
+            links = np.zeros(len(nodes), dtype=np.int64)
+            np.add.at(links, a, self.copies[col])
+            np.add.at(links, b, copies[some][row])
+            yield pa.record_batch({"a": nodes, "b": nodes[local_components(len(nodes), a, b)], "n": links})
+
+
+def visitor(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """Whether ``a`` visits ``b``: one of any two different numbers does, and each visits about half of the others."""
+    return (a != b) & ((a > b) ^ ((a + b) % 2 == 1))
 
 
 def vector_links(
@@ -84,18 +103,18 @@ def vector_links(
     vectors: DataFrame,
     threshold: float,
     per_cell: int = 400,
-    most_cells: int = 2048,
+    most_cells: int = 32,
     sample_rows: int = 200_000,
-    crowd: int = 2000,
-    pack: int = 16_000_000,
+    home_bytes: int = 32_000_000,
 ) -> DataFrame:
     """Links between distinct vectors: a, b and n, copies that a was found linked with.
 
     ``vectors`` has id, embedding (all of one length) and copies. A vector visits every cell
     in which a neighbour at ``threshold`` may live: one whose centre that neighbour could be
-    nearer to, and whose farthest vector is near enough. So no link is missed. Vectors
-    travel in blocks of ``pack`` bytes at most. Cells with more than ``crowd`` vectors are
-    dealt into parts; a task holds one part and one block of visitors at a time.
+    nearer to, and whose farthest vector is near enough. So no link is missed. Of two cells
+    one visits the other. A vector is sent to at most half the cells, whose number is bounded,
+    so what is sent grows with the input until cells hold more than ``home_bytes`` of vectors
+    and are dealt into parts. A task holds the vectors of one part and a batch of visitors.
     """
     n = vectors.count()
     centres = cell_centres(vectors, n, per_cell, most_cells, sample_rows)
@@ -111,47 +130,51 @@ def vector_links(
     kind = dict(vectors.dtypes)["embedding"]
     columns = f"id long, embedding {kind}, copies long, cell int, cosine double"
     settled = written(spark, vectors.select("id", "embedding", "copies").mapInPandas(settle, columns), "cells")
+    crowd = max(1, home_bytes // max(1, size * 8))
     parts, farthest = np.ones(max(1, len(centres)), dtype=int), np.ones(max(1, len(centres)))
     for cell, in_cell, cosine in settled.groupBy("cell").agg(F.count("*"), F.min("cosine")).collect():
         parts[cell], farthest[cell] = -(-in_cell // crowd), cosine
     reached = np.cos(np.minimum(np.pi, np.arccos(np.clip(farthest, -1, 1)) + np.arccos(threshold))) - 1e-9
     number = np.float32 if kind == "array<float>" else np.float64
+    width = size * np.dtype(number).itemsize
 
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
         for batch in batches:
-            step = max(1, pack // (size * np.dtype(number).itemsize))
-            for at in range(0, len(batch), step):
-                some = batch.iloc[at : at + step]
-                ids, copies, cell = (some[c].to_numpy() for c in ("id", "copies", "cell"))
-                data = np.stack(some["embedding"].to_numpy()).astype(number)
-                near = units(some["embedding"]) @ centres.T
-                visits = near >= near[np.arange(len(some)), cell][:, None] - sine * apart[cell] - 1e-9
-                visits &= (near >= reached) & (np.arange(len(centres)) < cell[:, None])
-                own, blocks = ids % parts[cell], []
-                for to in range(len(centres)):
-                    lives = cell == to
-                    for part in range(parts[to]):
-                        for home, rows in ((True, lives & (own == part)), (False, visits[:, to] | (lives & (own > part)))):
-                            if rows.any():
-                                blocks.append((to, part, home, ids[rows].tobytes(), copies[rows].tobytes(), data[rows].tobytes()))
-                yield pd.DataFrame(blocks, columns=["cell", "part", "home", "ids", "copies", "vectors"])
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        here, cell = None, Cell(threshold)
+            ids, copies, cell = (batch[c].to_numpy() for c in ("id", "copies", "cell"))
+            data = batch["embedding"].flatten().to_numpy().astype(number).reshape(len(ids), size)
+            near = scaled(data) @ centres.T
+            visits = near >= near[np.arange(len(ids)), cell][:, None] - sine * apart[cell] - 1e-9
+            visits &= (near >= reached) & visitor(cell[:, None], np.arange(len(centres)))
+            own = ids % parts[cell]
+            for to in range(len(centres)):
+                lives = cell == to
+                for part in range(parts[to]):
+                    for home, chosen in ((True, lives & (own == part)), (False, visits[:, to] | (lives & visitor(own, part)))):
+                        if rows := int(chosen.sum()):
+                            stops = pa.py_buffer(np.arange(rows + 1, dtype=np.int32) * np.int32(width))
+                            packed = pa.Array.from_buffers(pa.binary(), rows, [None, stops, pa.py_buffer(data[chosen].tobytes())])
+                            yield pa.record_batch({
+                                "cell": np.full(rows, to, np.int32), "part": np.full(rows, part, np.int32), "home": pa.array([home] * rows),
+                                "id": ids[chosen], "copies": copies[chosen], "vector": packed,
+                            })
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, cell = None, Cell(threshold, size)
         for batch in batches:
-            for block in batch.itertuples(index=False):
-                if (block.cell, block.part) != here:
-                    here, cell = (block.cell, block.part), Cell(threshold)
-                ids, copies = np.frombuffer(block.ids, np.int64), np.frombuffer(block.copies, np.int64)
-                x = scaled(np.frombuffer(block.vectors, number).reshape(len(ids), size))
-                for at in range(0, len(ids), crowd):
-                    some = slice(at, at + crowd)
-                    yield cell.compare(ids[some], copies[some], x[some], block.home)
-
-    blocks = settled.mapInPandas(visit, "cell int, part int, home boolean, ids binary, copies binary, vectors binary")
-    blocks = blocks.repartition("cell", "part").sortWithinPartitions("cell", "part", F.desc("home"))
-    return written(spark, blocks.mapInPandas(compare, "a long, b long, n long"), "vector-links")
+            place = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("cell", "part", "home")], axis=1)
+            ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
+            x = scaled(np.frombuffer(b"".join(batch["vector"].to_pylist()), number).reshape(len(ids), size))
+            starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(axis=1)])
+            for some in map(slice, starts, [*starts[1:], len(ids)]):
+                to, part, home = place[some.start].tolist()
+                if (to, part) != here:
+                    here, cell = (to, part), Cell(threshold, size)
+                yield from cell.compare(ids[some], copies[some], x[some], bool(home))
+
+    sent = settled.mapInArrow(visit, "cell int, part int, home boolean, id long, copies long, vector binary")
+    sent = sent.repartition(4 * int(parts.sum()), "cell", "part").sortWithinPartitions("cell", "part", F.desc("home"))
+    return written(spark, sent.mapInArrow(compare, "a long, b long, n long"), "vector-links")
 
 
 def duplicate_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -173,6 +174,26 @@ def test_vector_links_of_unevenly_spread_vectors(spark):
     assert [got.get(i, 0) for i in range(len(x))] == ((x @ x.T >= 0.995).sum(axis=1) - 1).tolist()
 
 
+@pytest.mark.parametrize("home_bytes", [32_000_000, 40_000])
+def test_vector_links_in_parts_of_cells(spark, home_bytes):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 24)).astype(np.float32)
+    x[2000:] = x[:1000] + rng.normal(size=(1000, 24)) * 0.3
+    table = pd.DataFrame({"id": range(len(x)), "embedding": x.tolist(), "copies": 1})
+    rows = spark.createDataFrame(table, "id long, embedding array<float>, copies long")
+    links = embeddings.vector_links(spark, rows, 0.95, home_bytes=home_bytes).groupBy("a").agg(F.sum("n").alias("n")).collect()
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    got = {r["a"]: r["n"] for r in links}
+    assert [got.get(i, 0) for i in range(len(x))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
+def test_each_vector_is_sent_to_half_the_cells_at_most():
+    cells = np.arange(32)
+    visits = embeddings.visitor(cells[:, None], cells)
+    assert (visits ^ visits.T)[~np.eye(32, dtype=bool)].all() and not visits.diagonal().any()
+    assert visits.sum(axis=0).max() <= 16 and visits.sum(axis=1).max() <= 16
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.1]), (6, [1.0])]
     got = embeddings.duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
