@@ -123,3 +123,17 @@ def test_state_is_evicted_behind_the_watermark(spark, data_root, scratch):
     # at most a day of sliding windows for the four metrics.
     assert sum(held) < 0.05 * rows_in
     assert max(held) <= 4 * 97 + 1000
+
+
+def test_state_of_a_replay_lies_on_disk_in_enough_partitions(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001", "feed_actions.parquet")
+    rows, cores = spark.read.parquet(src).count(), spark.sparkContext.defaultParallelism
+    assert stream.partitions_for(spark, src) == cores
+    assert stream.partitions_for(spark, src, rows=rows // (3 * cores)) >= 3 * cores
+    data, checkpoint = stream.stream_folders(scratch, "state")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    feed = stream.read_stream(spark, src, FEED_SPEC)
+    query = stream.run_to_parquet(stream.feed_daily_stream(feed), data, checkpoint, state_partitions=3)
+    stores = [s for p in query.recentProgress for s in p.stateOperators]
+    assert stores and all(s.numShufflePartitions == 3 and any(m.startswith("rocksdb") for m in s.customMetrics) for s in stores)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
