@@ -13,13 +13,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def written(spark: SparkSession, df: DataFrame, name: str, *folders: str) -> DataFrame:
     """``df`` written as a table in the session's shared folder and read back.
 
+    ``folders`` are columns of which each value gets its own folder.
+
     Later steps then start from files that outlive a lost executor.
     """
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ from pulseboard.llm.licenses import license_scan
 from pulseboard.llm.packing import best_fit_packing, token_pieces
 from pulseboard.llm.quality import quality_scores
 from pulseboard.llm.sequence_files import read_documents, write_sequences
-from pulseboard.llm.sharding import hilbert_shards
+from pulseboard.llm.sharding import hilbert_shards, shard_places
 from pulseboard.llm.simhash import simhash_groups
 from pulseboard.llm.token_counts import token_counts
 from pulseboard.session import fresh_dir
@@ -45,7 +45,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """24 shards of equally many documents, each narrow in language, source and size."""
-    return hilbert_shards(spark, read(spark, folder, "documents"), shards=24, law="rows")
+    return shard_places(hilbert_shards(spark, read(spark, folder, "documents"), shards=24, law="rows"), "rows")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ minimum and maximum values in all dimensions at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -75,24 +76,28 @@ def hilbert_shards(
     law: str = "rows",
     dimensions: tuple[str, ...] = ("lang", "source", "size"),
     bits: int = 5,
+    piece_bytes: int = 64_000_000,
 ) -> DataFrame:
-    """Deals all documents into ``shards`` runs of the curve.
+    """Writes all documents into ``shards`` runs of the curve, and returns them as read back.
 
     With the law ``rows`` the shards' row counts differ by one at most, with ``bytes``
     their sizes are nearly equal. ``dimensions`` are columns of ``docs``, or size: the
-    text's UTF-8 bytes plus 8. Each is cut into at most 2 ** ``bits`` steps. Returns
-    doc_id, size, text_crc32, law, shard and slot, the row's place in its shard from 0.
+    text's UTF-8 bytes plus 8. Each is cut into at most 2 ** ``bits`` steps.
     Nulls come first in every dimension; a null text has size 8 and the checksum of an
     empty one. Rows that are alike in all dimensions lie in order of doc_id, and
-    repeated rows each get a slot.
+    repeated rows each get a slot. ``docs`` is read twice and has to give the same rows.
+
+    Returns shard, slot (the row's place in its shard from 0) and document, the whole row.
+    Each shard is a folder of files with about ``piece_bytes`` of text.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    crc = F.crc32(F.encode(F.coalesce("text", F.lit("")), "utf-8"))
-    keys = docs.withColumn("size", size)
-    texts = {f"_{i}" for i, d in enumerate(dimensions) if dict(keys.dtypes)[d] == "string"}
-    rows = written(spark, keys.select(
-        "doc_id", "size", crc.alias("text_crc32"), *(F.col(d).cast("string" if f"_{i}" in texts else "double").alias(f"_{i}") for i, d in enumerate(dimensions))
-    ), "shard-keys")
+    kinds = dict(docs.withColumn("size", size).dtypes)
+    texts = {f"_{i}" for i, d in enumerate(dimensions) if kinds[d] == "string"}
+    keyed = docs.select(
+        F.struct("*").alias("document"), "doc_id", size.alias("size"), text_checksum("text").alias("text_crc32"),
+        *((size if d == "size" else F.col(d)).cast("string" if f"_{i}" in texts else "double").alias(f"_{i}") for i, d in enumerate(dimensions)),
+    )
+    rows = written(spark, keyed.drop("document"), "shard-keys")
 
     names = [f"_{i}" for i in range(len(dimensions))]
     quantiles = [i / 2**bits for i in range(1, 2**bits)]
@@ -113,22 +118,51 @@ def hilbert_shards(
     weight = F.lit(1) if law == "rows" else F.col("size")
     before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    runs = placed.groupBy("run").agg(F.count("*").alias("n"), F.sum(weight).alias("weight")).select(
+    runs = placed.groupBy("run").agg(F.count("*").alias("n"), F.sum(weight).alias("weight"), F.sum("size").alias("bytes")).select(
         "run",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"),
         F.coalesce(F.sum("weight").over(before), F.lit(0)).alias("weight_before"),
         F.sum("weight").over(everything).alias("total"),
+        F.ceil(F.sum("n").over(everything) * piece_bytes / F.sum("bytes").over(everything)).alias("piece_rows"),
     )
-    so_far = Window.partitionBy("run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_run = Window.partitionBy("run").orderBy(*order)
+    so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dealt = (
-        placed.withColumns({"place": F.count("*").over(so_far), "reached": F.sum(weight).over(so_far)})
+        placed.withColumns({"nth": F.count("*").over(so_far), "first": F.rank().over(in_run), "reached": F.sum(weight).over(so_far)})
         .join(F.broadcast(runs), "run")
-        .withColumn("place", F.col("rows_before") + F.col("place") - 1)
+        .withColumns({c: F.col("rows_before") + F.col(c) - 1 for c in ("nth", "first")})
         .withColumn("shard", F.expr(f"int((weight_before + reached - {'1' if law == 'rows' else 'size'}) * {shards} div total)"))
     )
-    dealt = written(spark, dealt.select("doc_id", "size", "text_crc32", "shard", "place"), "shards")
-    starts = dealt.groupBy("shard").agg(F.min("place").alias("first"))
-    return dealt.join(F.broadcast(starts), "shard").select(
-        "doc_id", "size", "text_crc32", F.lit(law).alias("law"), "shard",
-        (F.col("place") - F.col("first")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    dealt = written(spark, dealt.select(F.struct(order).alias("key"), "shard", "nth", "first", "piece_rows"), "shard-places")
+    starts = dealt.groupBy("shard").agg(F.min("nth").alias("first"))
+    # Pieces of the curve, a few for each shard. Each begins with the first row of its key.
+    pieces = written(spark, dealt.where("nth % piece_rows = 0").select("first", "key").distinct(), "shard-pieces")
+
+    def last(items: str, begun: Callable[[Column], Column]) -> Column:
+        return F.array_max(F.filter(items, begun))
+
+    own = Window.partitionBy("piece").orderBy("key")
+    filled = (
+        with_hilbert_index(keyed, steps, bits).select("document", F.struct(order).alias("key"))
+        .crossJoin(F.broadcast(pieces.agg(F.collect_list(F.struct("first", "key")).alias("pieces"))))
+        .select("document", "key", last("pieces", lambda piece: piece["key"] <= F.col("key"))["first"].alias("piece"))
+        .repartition(max(1, pieces.count()), "piece")
+        .select("document", (F.col("piece") + F.row_number().over(own) - 1).alias("nth"))
+        .crossJoin(F.broadcast(starts.agg(F.collect_list(F.struct("first", "shard")).alias("starts"))))
+        .withColumn("start", last("starts", lambda start: start["first"] <= F.col("nth")))
+        .select("start.shard", (F.col("nth") - F.col("start.first")).alias("slot"), "document")
+    )
+    return written(spark, filled, "shards", "shard")
+
+
+def text_checksum(text: Column | str) -> Column:
+    return F.crc32(F.encode(F.coalesce(text, F.lit("")), "utf-8"))
+
+
+def shard_places(filled: DataFrame, law: str) -> DataFrame:
+    """doc_id, size, text_crc32, law, shard and slot of every document in written shards."""
+    text = F.col("document.text")
+    return filled.select(
+        "document.doc_id", (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8).alias("size"),
+        text_checksum(text).alias("text_crc32"), F.lit(law).alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

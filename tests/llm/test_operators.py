@@ -98,7 +98,7 @@ def test_sequence_files_read_back(spark, docs, scratch):
 
 @pytest.mark.parametrize("law", ["rows", "bytes"])
 def test_shards_have_no_gaps(spark, docs, law):
-    got = sharding.hilbert_shards(spark, docs, 5, law).toPandas()
+    got = sharding.shard_places(sharding.hilbert_shards(spark, docs, 5, law), law).toPandas()
     assert len(got) == docs.count()
     by = got.groupby("shard")
     assert (by["slot"].nunique() == by.size()).all() and (by["slot"].max() + 1 == by.size()).all()
@@ -106,10 +106,22 @@ def test_shards_have_no_gaps(spark, docs, law):
         assert by.size().max() - by.size().min() <= 1
 
 
+@pytest.mark.parametrize("piece_bytes", [2000, 64_000_000])
+def test_shards_hold_the_whole_documents(spark, docs, piece_bytes):
+    own = [tuple(r) for r in docs.collect()]
+    rows = spark.createDataFrame(own + own[:9] + [(None, *r[1:]) for r in own[:3]], DOCS).repartition(3)
+    got = sharding.hilbert_shards(spark, rows, 5, piece_bytes=piece_bytes)
+    assert sorted(map(repr, got.select("document.*").collect())) == sorted(map(repr, rows.collect()))
+    slots = got.groupBy("shard").agg(F.sort_array(F.collect_list("slot")).alias("slots")).collect()
+    assert len(slots) == 5 and all(r["slots"] == list(range(len(r["slots"]))) for r in slots)
+    assert max(len(r["slots"]) for r in slots) - min(len(r["slots"]) for r in slots) <= 1
+    assert all(os.path.basename(os.path.dirname(file)).startswith("shard=") for file in got.inputFiles())
+
+
 def test_shards_tell_long_texts_apart(spark):
     rows = [(i, "x" * (i % 7), f"https://example.org/{i % 8}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
-    got = sharding.hilbert_shards(spark, docs, 8, dimensions=("source",)).join(docs, "doc_id")
+    got = sharding.hilbert_shards(spark, docs, 8, dimensions=("source",)).select("shard", "document.source")
     assert got.groupBy("shard").agg(F.countDistinct("source").alias("n")).where("n > 1").count() == 0
     assert sharding.hilbert_shards(spark, docs.limit(0), 8, dimensions=("source", "size")).count() == 0
 
