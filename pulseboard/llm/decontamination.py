@@ -1,7 +1,7 @@
 """Benchmark passages in documents, copied or paraphrased, by latent semantic retrieval.
 
 Documents are read as overlapping passages of words. A randomised singular value
-decomposition of their TF-IDF weights, fitted on a bounded sample, gives a latent
+decomposition of their TF-IDF weights, fitted on all of them, gives a latent
 space in which passages with related words are close. Benchmark items look up passages
 there by cosine, long items part by part; passages without some of an item's rarest words,
 or with too few of its words around them to reach the overlap, are left out beforehand.
@@ -211,11 +211,9 @@ def slices(passage: np.ndarray, size: int = 32) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(passage)])
 
 
-def latent_basis(docs: DataFrame, space: Space, least: int, share: float, extra: int = 8) -> np.ndarray:
+def latent_basis(docs: DataFrame, space: Space, least: int, extra: int = 8) -> np.ndarray:
     """An orthonormal basis of the corpus' leading directions around the items.
 
-    It is fitted on a ``share`` of the documents.
-
     One step of a randomised subspace iteration: every passage with ``least`` of the
     space's words is projected on the start vectors (the items and ``extra`` random ones)
     and adds itself times that projection.
@@ -243,7 +241,7 @@ def latent_basis(docs: DataFrame, space: Space, least: int, share: float, extra:
         return sums.reset_index()
 
     schema = "word long, row array<double>"
-    sums = docs.sample(share, seed=5).mapInArrow(project, schema).groupBy((F.col("word") % 64).alias("_group")).applyInPandas(add, schema)
+    sums = docs.mapInArrow(project, schema).groupBy((F.col("word") % 64).alias("_group")).applyInPandas(add, schema)
     image = 1e-6 * start.astype(float)  # keeps the items' own directions where the corpus has nothing like them
     for word, row in sums.collect():  # one row per word of the items at most
         image[word] += row
@@ -253,7 +251,7 @@ def latent_basis(docs: DataFrame, space: Space, least: int, share: float, extra:
 
 def leaks_of_block(
     spark: SparkSession, docs: DataFrame, block: list[Row], terms: int, least: int, cosine: float, overlap: float, answer: int,
-    copy: float, sample_passages: int,
+    copy: float,
 ) -> DataFrame:
     texts = [words_of(item["text"]) for item in block]
     vocabulary = sorted({word for words in texts for word in words})
@@ -264,7 +262,7 @@ def leaks_of_block(
     owner = [j for j, _ in parts]
     counts, passages = passage_counts(docs, len(vocabulary))
     space = Space([part for _, part in parts], counts, passages, terms)
-    basis = latent_basis(docs, space, least, min(1.0, sample_passages / max(passages, 1)))
+    basis = latent_basis(docs, space, least)
     queries = space.items @ basis
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-12)
     basis, queries = basis.astype(np.float32), queries.astype(np.float32)
@@ -333,7 +331,6 @@ def benchmark_leaks(
     answer: int = 5,
     copy: float = 0.85,
     block: int = 256,
-    sample_passages: int = 500_000,
 ) -> DataFrame:
     """Every document and benchmark item of which it holds a copy or paraphrase.
 
@@ -342,9 +339,8 @@ def benchmark_leaks(
     found. The last ``answer`` words of an item may be missing if the document repeats at
     least ``copy`` of those before. Passages and items are compared by the ``terms`` rarest words of each part
     of an item, of which a passage needs ``least``. Items are worked off in blocks of ``block`` parts, each
-    against all documents, so memory doesn't grow with the benchmark. The latent space is fitted
-    on documents with about ``sample_passages`` passages at most; word counts and the search
-    cover all. Null texts count as empty;
+    against all documents, so memory doesn't grow with the benchmark. Word counts, the latent
+    space and the search cover all documents. Null texts count as empty;
     items with fewer than ``least`` distinct words match nothing. Repeated documents and
     items each give their rows.
     """
@@ -352,5 +348,5 @@ def benchmark_leaks(
     items = (r for r in benchmark.select("item_id", "text").toLocalIterator() if len(set(words_of(r["text"] or ""))) >= least)
     found = spark.createDataFrame([], LEAKS)
     for some in blocks(items, block):
-        found = found.unionByName(leaks_of_block(spark, docs, some, terms, least, cosine, overlap, answer, copy, sample_passages))
+        found = found.unionByName(leaks_of_block(spark, docs, some, terms, least, cosine, overlap, answer, copy))
     return written(spark, found, "leaks")

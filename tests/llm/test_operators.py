@@ -133,6 +133,25 @@ def test_neighbours_on_the_curve_are_neighbours_in_space(spark):
     assert all(sum(abs(a[c] - b[c]) for c in "xyz") == 1 for a, b in zip(rows, rows[1:], strict=False))
 
 
+def test_latent_basis_covers_every_document(spark):
+    rng = np.random.default_rng(6)
+    texts = [rng.choice(12, 9, replace=False).astype(np.int32) for _ in range(200)]  # one passage each
+    counts = np.bincount(np.concatenate(texts), minlength=12)
+    space = decontamination.Space([[0, 1, 2, 3], [4, 5, 6, 7]], counts, len(texts), terms=4)
+    rows = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(texts)], "doc_id long, words array<int>").repartition(7)
+    got = decontamination.latent_basis(rows, space, 3, extra=2)
+
+    found = np.zeros((len(texts), 8))
+    for row, text in zip(found, texts, strict=True):
+        own = space.number[text][space.number[text] >= 0]
+        if len(own) >= 3:
+            row[own] = space.weights[own]
+    found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
+    start = np.vstack([space.items, np.random.default_rng(5).normal(size=(2, 8))]).T
+    want = np.linalg.svd(found.T @ found @ start, full_matrices=False)[0]
+    assert np.allclose(got @ got.T, want @ want.T, atol=1e-3)
+
+
 def test_simhash_groups_match_all_pairs(spark, docs):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
