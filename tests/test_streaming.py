@@ -137,3 +137,11 @@ def test_state_of_a_replay_lies_on_disk_in_enough_partitions(spark, data_root, s
     stores = [s for p in query.recentProgress for s in p.stateOperators]
     assert stores and all(s.numShufflePartitions == 3 and any(m.startswith("rocksdb") for m in s.customMetrics) for s in stores)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_one_file_in_another_store_is_read_as_a_stream(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001", "feed_actions.parquet")
+    for i, path in enumerate([f"file://{src}", f"file:{src}", os.path.relpath(src)]):
+        data, checkpoint = stream.stream_folders(scratch, f"feed{i}")
+        stream.run_to_parquet(stream.read_stream(spark, path, FEED_SPEC), data, checkpoint)
+        assert spark.read.parquet(data).count() == spark.read.parquet(src).count()
