@@ -140,9 +140,10 @@ def backtest_stats(
     keys: Sequence[str] = DEFAULT_KEYS,
     bucket_minutes: int = 15,
     lookback_minutes: int | Column = 1440,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Profile of every series at every tick of history, with ``is_stale``."""
-    stats = sliding_moments(series, keys, bucket_minutes, lookback_minutes)
+    stats = sliding_moments(series, keys, bucket_minutes, lookback_minutes, partitions)
     stale = F.col("bucket") < F.col("tick") - F.expr(f"INTERVAL {bucket_minutes} MINUTES")
     return _finish(stats).withColumn("is_stale", stale)
 
