@@ -23,14 +23,25 @@ KEYS = ("series_id",)
 ATTRS = ("source", "metric", "segment")
 
 
-def clean_points(points: DataFrame) -> DataFrame:
+def tasks_for(points: DataFrame, rows: int = 500_000) -> int:
+    """Tasks for a whole table with about ``rows`` of its rows in each; Parquet files tell their number."""
+    return max(points.sparkSession.sparkContext.defaultParallelism, -(-points.count() // rows))
+
+
+def clean_points(points: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per point with NaN turned into NULL.
 
     ``dropDuplicates`` on (series_id, bucket) keeps its map-side partial
     stage; the key includes the bucket, so a hot series still spreads.
     Filter the period before calling this: a filter above the
     de-duplication is not pushed through it to the scan.
+
+    Points take few bytes in Parquet, so one task can scan very many, and its
+    partial stage would hold them all. For whole tables, ``partitions`` spreads
+    the rows first.
     """
+    if partitions:
+        points = points.repartition(partitions, "series_id", "bucket")
     return points.dropDuplicates(["series_id", "bucket"]).withColumn("value", clean_double("value"))
 
 
@@ -87,9 +98,10 @@ def points_histogram(
 
 
 def points_backtest_stats(points: DataFrame, bucket_minutes: int = 15, lookback_minutes: int = 1440) -> DataFrame:
+    partitions = tasks_for(points)
     return anomaly.backtest_stats(
-        clean_points(points).select("series_id", "bucket", "value"),
-        KEYS, bucket_minutes, lookback_minutes,
+        clean_points(points.select("series_id", "bucket", "value"), partitions),
+        KEYS, bucket_minutes, lookback_minutes, partitions,
     )
 
 
