@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.operators.mix import ctr_changes
+from pulseboard.operators import points
 from pulseboard.operators.moments import sliding_moments
+from pulseboard.sources.tables import Tables
 from pulseboard.operators.shifts import lasting_shifts, shift_messages
 from tests.helpers import FEED_SCHEMA, SERIES_SCHEMA, utc
 
@@ -67,3 +69,15 @@ def test_parts_add_up_and_the_planted_cause_is_greatest(spark):
     assert total == pytest.approx(change, abs=1e-8) and found.count() == 3
     first = found.orderBy(F.desc(F.abs(F.expr("mix + rate")))).first()
     assert (first["os"], first["source"]) == ("iOS", "ads") and abs(first["rate"]) > abs(first["mix"])
+
+
+def test_points_spread_over_more_tasks_as_their_number_grows(spark, data_root):
+    table = Tables(spark, f"{data_root}/odd").points()
+    few = points.tasks_for(table)
+    tasks = points.tasks_for(table, rows=table.count() // (3 * few))
+    assert tasks >= 3 * few
+    assert points.clean_points(table, tasks).rdd.getNumPartitions() == tasks
+    series = points.clean_points(table).select("series_id", "bucket", "value")
+    spread = sliding_moments(series, ["series_id"], partitions=tasks)
+    assert spread.rdd.getNumPartitions() == tasks  # ticks are not shuffled again
+    assert sorted(map(str, spread.collect())) == sorted(map(str, sliding_moments(series, ["series_id"]).collect()))
