@@ -36,22 +36,19 @@ def candidate_bands(
 ) -> DataFrame:
     """Each non-null value of each series with the band of every candidate.
 
-    The pooled distance takes one ordered window per series; its rows are bounded by the
-    calendar (96 buckets a day), not by the number of events.
+    The windows hold the rows of one series and time of day, or of one series and week.
     """
     standard = anomaly.sigma_backtest(series, keys).where("NOT is_stale AND value IS NOT NULL")
     rows = standard.select(*keys, "bucket", "value", "lower", "upper").withColumn("at", F.unix_micros("bucket"))
     week = (-days * DAY_MICROS, -1)
     same_time = Window.partitionBy(*keys, F.pmod("at", F.lit(DAY_MICROS))).orderBy("at").rangeBetween(*week)
-    before = Window.partitionBy(*keys).orderBy("at").rangeBetween(*week)
     rows = rows.withColumn("level", F.when(F.count("value").over(same_time) >= least, F.avg("value").over(same_time)))
+    units = {m: F.when(F.col("level") > 0, F.pow("level", F.lit(power))) for m, power in SCALES.items()}
+    away = {m: ((F.col("value") - F.col("level")) / unit) ** 2 for m, unit in units.items()}
+    rows = means_before(rows.withColumns(away), list(away), keys, days * DAY_MICROS, least=96)
     options = [_option("rolling_24h", 3.0, F.col("lower"), F.col("upper"))]
-    for method, power in SCALES.items():
-        unit = F.when(F.col("level") > 0, F.pow("level", F.lit(power)))
-        away = (F.col("value") - F.col("level")) / unit
-        rows = rows.withColumn(f"_{method}", away)
-        usual = F.when(F.count(f"_{method}").over(before) >= 96, F.sqrt(F.avg(F.col(f"_{method}") ** 2).over(before)))
-        rows = rows.withColumn(method, usual * unit)
+    for method, unit in units.items():
+        rows = rows.withColumn(method, F.sqrt(method) * unit)
         for k in widths:
             reach = k * F.col(method)
             options.append(_option(
@@ -62,6 +59,27 @@ def candidate_bands(
     )
 
 
+def means_before(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], span: int, least: int) -> DataFrame:
+    """``rows`` with each of ``columns`` replaced by its mean over the ``span`` before the row's ``at``.
+
+    It is NULL with fewer than ``least`` values. Time is cut into blocks of that span. Each row
+    goes to its block and the next, so that running sums from the start and towards the end of a
+    block make up every mean, instead of all values of each span.
+    """
+    both = rows.withColumn("newer", F.explode(F.array(F.lit(True), F.lit(False))))
+    both = both.withColumn("place", F.when(F.col("newer"), F.col("at")).otherwise(F.col("at") + span))
+    block = Window.partitionBy(*keys, F.expr(f"place - pmod(place, {span})"))
+    entered = block.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    leaving = block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    means = {}
+    for c in columns:
+        a, b = F.when(F.col("newer"), F.col(c)), F.when(~F.col("newer"), F.col(c))
+        n = F.count(a).over(entered) + F.count(b).over(leaving)
+        total = F.coalesce(F.sum(a).over(entered), F.lit(0.0)) + F.coalesce(F.sum(b).over(leaving), F.lit(0.0))
+        means[c] = F.when(n >= least, total / n)
+    return both.withColumns(means).where("newer").drop("newer", "place")
+
+
 def _option(method: str, k: float, lower: Column, upper: Column) -> Column:
     return F.struct(F.lit(method).alias("method"), F.lit(k).alias("k"), lower.alias("lower"), upper.alias("upper"))
 

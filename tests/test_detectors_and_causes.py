@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.operators import detectors
@@ -85,3 +86,13 @@ def test_outbox_holds_each_run_once(spark, data_root):
     expected |= {("2026-10-24 14:00", r["source"], r["metric"]) for r in later}
     got = [(r["run_id"], r["source"], r["metric"]) for r in outbox.collect()]
     assert len(got) == len(set(got)) and {g[1:] for g in got} == {e[1:] for e in expected} and len(got) == len(expected)
+
+
+def test_means_before_equal_those_of_all_values_in_the_span(spark):
+    values = [(s, at, None if at % 5 == 0 else float(at * at % 17)) for s in (1, 2) for at in range(s, 60, s + 1)]
+    rows = spark.createDataFrame(values, "series int, at long, x double")
+    got = detectors.means_before(rows, ["x"], ["series"], span=10, least=3)
+    for series, at, mean in got.select("series", "at", "x").collect():
+        known = [x for s, a, x in values if s == series and at - 10 <= a < at and x is not None]
+        assert mean == (pytest.approx(sum(known) / len(known)) if len(known) >= 3 else None)
+    assert got.count() == len(values)

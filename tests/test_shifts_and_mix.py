@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pulseboard.operators.mix import ctr_changes
 from pulseboard.operators import points
 from pulseboard.operators.moments import sliding_moments
-from pulseboard.sources.tables import Tables
 from pulseboard.operators.shifts import lasting_shifts, shift_messages
 from tests.helpers import FEED_SCHEMA, SERIES_SCHEMA, utc
 
@@ -71,8 +70,10 @@ def test_parts_add_up_and_the_planted_cause_is_greatest(spark):
     assert (first["os"], first["source"]) == ("iOS", "ads") and abs(first["rate"]) > abs(first["mix"])
 
 
-def test_points_spread_over_more_tasks_as_their_number_grows(spark, data_root):
-    table = Tables(spark, f"{data_root}/odd").points()
+def test_points_spread_over_more_tasks_as_their_number_grows(spark):
+    table = spark.range(600).selectExpr(
+        "id % 3 AS series_id", "timestamp_seconds(id DIV 6 * 900) AS bucket", "double(id DIV 6 % 7 + id % 3) AS value"
+    )  # each point twice
     few = points.tasks_for(table)
     tasks = points.tasks_for(table, rows=table.count() // (3 * few))
     assert tasks >= 3 * few

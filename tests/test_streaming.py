@@ -139,9 +139,13 @@ def test_state_of_a_replay_lies_on_disk_in_enough_partitions(spark, data_root, s
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
-def test_one_file_in_another_store_is_read_as_a_stream(spark, data_root, scratch):
-    src = os.path.join(data_root, "sf0.001", "feed_actions.parquet")
+def test_one_file_in_another_store_is_read_as_a_stream(spark, scratch):
+    from tests.helpers import feed_rows
+
+    rows = [(1, "view", "2024-01-09 12:00:00"), (2, "like", "2024-01-09 12:01:00")]
+    feed_rows(spark, rows).coalesce(1).write.parquet(f"{scratch}/table")
+    src = spark.read.parquet(f"{scratch}/table").inputFiles()[0].removeprefix("file://")
     for i, path in enumerate([f"file://{src}", f"file:{src}", os.path.relpath(src)]):
         data, checkpoint = stream.stream_folders(scratch, f"feed{i}")
         stream.run_to_parquet(stream.read_stream(spark, path, FEED_SPEC), data, checkpoint)
-        assert spark.read.parquet(data).count() == spark.read.parquet(src).count()
+        assert spark.read.parquet(data).count() == 2
