@@ -23,7 +23,7 @@ KEYS = ("series_id",)
 ATTRS = ("source", "metric", "segment")
 
 
-def tasks_for(points: DataFrame, rows: int = 500_000) -> int:
+def tasks_for(points: DataFrame, rows: int = 100_000) -> int:
     """Tasks for a whole table with about ``rows`` of its rows in each; Parquet files tell their number."""
     return max(points.sparkSession.sparkContext.defaultParallelism, -(-points.count() // rows))
 

@@ -82,3 +82,8 @@ def test_points_spread_over_more_tasks_as_their_number_grows(spark):
     spread = sliding_moments(series, ["series_id"], partitions=tasks)
     assert spread.rdd.getNumPartitions() == tasks  # ticks are not shuffled again
     assert sorted(map(str, spread.collect())) == sorted(map(str, sliding_moments(series, ["series_id"]).collect()))
+
+
+def test_tasks_of_a_whole_points_table_hold_a_hundred_thousand_rows(spark):
+    rows = 200_000 * spark.sparkContext.defaultParallelism
+    assert points.tasks_for(spark.range(rows)) == rows // 100_000
