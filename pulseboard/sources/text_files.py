@@ -64,9 +64,19 @@ def read_text_actions(spark: SparkSession, feed: str, messages: str) -> DataFram
     return both.select([c.split()[0] for c in ACTIONS.split(", ")])
 
 
-def ingest_text_actions(spark: SparkSession, feed: str, messages: str, out: str) -> DataFrame:
-    """Writes the exports' rows as one table by event date and returns it as read back."""
-    write_partitions(read_text_actions(spark, feed, messages), out, ["event_date"])
+def ingest_text_actions(spark: SparkSession, feed: str, messages: str, out: str, task_bytes: int = 16_000_000) -> DataFrame:
+    """Writes the exports' rows as one table by event date and returns it as read back.
+
+    Each task sorts its rows by date. It reads about ``task_bytes`` of text files, one file at
+    least, so that they fit in memory.
+    """
+    rows, setting = read_text_actions(spark, feed, messages), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(task_bytes))
+    try:
+        write_partitions(rows, out, ["event_date"])
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(ACTIONS).parquet(out)
 
 

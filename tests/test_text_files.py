@@ -47,3 +47,11 @@ def test_one_file_without_a_required_column_fails_before_writing(spark, scratch,
     with pytest.raises(SchemaError, match="lacks"):
         ingest_text_actions(spark, feed, messages, out)
     assert not os.path.exists(out)
+
+
+def test_small_files_are_not_packed_into_large_tasks(spark, scratch):
+    many = {f"feed_{i}": FEED for i in range(5 * spark.sparkContext.defaultParallelism)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = ingest_text_actions(spark, *exports(scratch, **many, messages_a=MESSAGES), task_bytes=1000)
+    assert len(rows.where("kind = 'feed'").inputFiles()) >= len(many) and rows.where("kind = 'feed'").count() == len(many)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
