@@ -149,3 +149,19 @@ def test_one_file_in_another_store_is_read_as_a_stream(spark, scratch):
         data, checkpoint = stream.stream_folders(scratch, f"feed{i}")
         stream.run_to_parquet(stream.read_stream(spark, path, FEED_SPEC), data, checkpoint)
         assert spark.read.parquet(data).count() == 2
+
+
+def test_state_of_a_bucket_holds_sets_of_users(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    users = spark.range(5000).select(
+        F.when(F.col("id") > 0, F.col("id")).alias("user_id"), F.lit("view").alias("action"), F.lit("2026-09-01 00:01:00").alias("time")
+    )
+    late = spark.createDataFrame([(1, "view", "2026-09-01 03:00:00")], users.schema)
+    rows = users.union(users).union(late).withColumn("time", F.to_timestamp("time"))
+    rows.write.parquet(src)
+    events = spark.readStream.schema(rows.schema).parquet(src)
+    data, checkpoint = stream.stream_folders(scratch, "out")
+    query = stream.run_to_parquet(stream.feed_bucket_stream(events), data, checkpoint)
+    assert [(r.active_users, r.views, r.likes) for r in spark.read.parquet(data).collect()] == [(4999, 9998, 0)]
+    written = [op["numRowsUpdated"] for p in query.recentProgress for op in p.stateOperators]
+    assert 0 < max(written) <= stream.USER_SHARES + 1
