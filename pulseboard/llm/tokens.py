@@ -6,8 +6,9 @@ import json
 import re
 import unicodedata
 from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
 from functools import lru_cache, partial
-from itertools import chain
 
 import regex
 from tokenizers import Tokenizer
@@ -15,6 +16,8 @@ from tokenizers import Tokenizer
 #: A single space before a visible character starts a new word for every tokenizer
 #: that splits at white space, so what stands between such places encodes alone.
 WORD_START = re.compile(r" (?=\S)")
+#: Without such a space, a text can be cut at every space, which is quicker.
+LOOSE_SPACE = re.compile(r" (?!\S)")
 
 
 #: How byte-level vocabularies split a text by default.
@@ -77,6 +80,18 @@ class WordSplitter:
         return self.find(word)
 
 
+class Remembered(dict):
+    """The results of a function of one argument, each found at its first use."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.find(key)
+        return found
+
+
 class TextEncoder:
     """Encodes texts with a byte-level ``tokenizers`` file, remembering the ids of words.
 
@@ -93,17 +108,16 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
         self.split = WordSplitter(json.loads(self.tokenizer.to_str()))
-        self.symbols = byte_symbols()  # a byte's number is that of its Latin-1 character
+        self.symbols = "".join(map(byte_symbols().__getitem__, range(256)))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.room = self.left = room
-        self.words: dict[str, bytes] = {}
+        self.words = Remembered(self.spaced_ids)
         self.parts: dict[str, bytes] = {}
 
     def part_ids(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            latin = part if part.isascii() else part.encode().decode("latin-1")
-            tokens = self.merge(latin.translate(self.symbols))
+            tokens = self.merge(charmap_decode(part.encode(), "strict", self.symbols)[0])
             ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
             self.left -= len(part) + len(ids)
         return ids
@@ -111,24 +125,29 @@ class TextEncoder:
     def word_ids(self, word: str) -> bytes:
         return b"".join(map(self.part_ids, self.split(word)))
 
+    def spaced_ids(self, word: str) -> bytes:
+        """The ids of a space and ``word``."""
+        letters = word.isascii() and word.isalpha()
+        ids = self.part_ids(self.split.letters(word)) if letters else self.word_ids(f" {word}")
+        self.left -= len(word) + len(ids)
+        return ids
+
     def whole_ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def text_ids(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return self.whole_ids(text)
+        head, *words = WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+        return self.word_ids(head) + b"".join(map(self.words.__getitem__, words))
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if self.left < 0:
-            self.words, self.parts, self.left = {}, {}, self.room
-        split = [WORD_START.split(text) for text in texts]
-        heads = [self.word_ids(parts.pop(0)) for parts in split]
-        for word in set(chain.from_iterable(split)).difference(self.words):
-            letters = word.isascii() and word.isalpha()
-            ids = self.part_ids(self.split.letters(word)) if letters else self.word_ids(f" {word}")
-            self.words[word] = ids
-            self.left -= len(word) + len(ids)
-        return [
-            self.whole_ids(text) if any(s in text for s in self.special) else head + b"".join(map(self.words.__getitem__, parts))
-            for text, head, parts in zip(texts, heads, split, strict=True)
-        ]
+            self.words.clear()
+            self.parts.clear()
+            self.left = self.room
+        return list(map(self.text_ids, texts))
 
 
 @lru_cache(maxsize=1)
